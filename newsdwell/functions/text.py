@@ -1,4 +1,4 @@
-"""Tolerant readers for numbers and times that arrive as text. Unreadable text gives null."""
+"""Tolerant readers for the numbers, times and words in text. Unreadable text gives null."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from newsdwell.functions.columns import ColumnOrName, as_column
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _DATE_AND_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
 def non_blank(text: ColumnOrName) -> Column:
@@ -44,3 +45,8 @@ def parse_duration(text: ColumnOrName) -> Column:
 def parse_timestamp(text: ColumnOrName) -> Column:
     """A zoneless timestamp from exactly ``yyyy-MM-dd HH:mm:ss``."""
     return _cast_if(as_column(text), _DATE_AND_TIME, "timestamp_ntz")
+
+
+def words(text: ColumnOrName) -> Column:
+    """All runs of letters, marks and digits in the text, lower-cased."""
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)

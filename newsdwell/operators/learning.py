@@ -4,18 +4,44 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Model
+from pyspark.ml import Model, Pipeline
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsdwell.operators.bounded import collect_bounded
 from newsdwell.sinks.scratch import checkpoint
 
 ROWS_PER_PARTITION = 100_000
 # Smaller training sets are still cut into this many partitions, to share the arithmetic.
 FEWEST_PARTITIONS = 8
+MAX_CLASSES = 1_000
+
+
+@dataclass(frozen=True)
+class Classes:
+    """The sorted values of a text column that is to be predicted, and the number of rows with one."""
+
+    column: str
+    names: list[str]
+    row_count: int
+
+    @classmethod
+    def of(cls, training: DataFrame, column: str) -> Classes:
+        counts = collect_bounded(training.groupBy(column).count(), MAX_CLASSES, f"values of {column}")
+        return cls(column, sorted(counts[column].to_pylist()), sum(counts["count"].to_pylist()))
+
+    def label(self) -> Column:
+        return F.array_position(F.lit(self.names), F.col(self.column)) - 1
+
+    def name_of(self, label: Column) -> Column:
+        """The class with this label, null if there is none."""
+        return F.get(F.lit(self.names).cast("array<string>"), label.cast("int"))
 
 
 def training_frame(rows: DataFrame, keys: Sequence[str], row_count: int, **columns: Column) -> DataFrame:
@@ -35,6 +61,13 @@ def with_prediction(rows: DataFrame, model: Model, features: str, prediction: Co
     return model.transform(packed).select("_row.*", prediction)
 
 
+def scaled_network(layers: Sequence[int], iterations: int, seed: int) -> Pipeline:
+    """A feed-forward classifier on standardised features. Stopping early is its only regularisation."""
+    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
+    network = MultilayerPerceptronClassifier(featuresCol="scaled", layers=list(layers), maxIter=iterations, seed=seed)
+    return Pipeline(stages=[scaler, network])
+
+
 def fit_kmeans(vectors: DataFrame, key: str, row_count: int, clusters: int, seed: int, iterations: int) -> KMeansModel:
     """Fit k-means with two or more clusters to the column ``embedding``."""
     training = training_frame(vectors, [key], row_count, features=array_to_vector("embedding"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdwell.operators.reshape import gather
@@ -32,6 +32,32 @@ def binary_metrics(rows: DataFrame, by: str) -> DataFrame:
     return matrix.withColumns(_precision_recall_f1())
 
 
+def roc_curve(rows: DataFrame, by: str, score: str, steps: int = 1_000) -> DataFrame:
+    """True and false positive rates from each occupied ``threshold`` of an even grid up, and their area.
+
+    Scores from 0 to 1 are counted per grid step, so only those counts are sorted.
+    """
+    counts = rows.groupBy(by, (F.floor(F.col(score) * steps) / steps).alias("threshold")).agg(
+        F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")
+    )
+    curve = Window.partitionBy(by)
+    so_far = curve.orderBy(F.desc("threshold"))
+
+    def share(count: Column, of: str) -> Column:
+        return F.try_divide(count, F.sum(of).over(curve))
+
+    found = F.sum("positives").over(so_far)
+    strip = share(F.col("negatives"), "negatives") * share(found - F.col("positives") / 2, "positives")
+    points = counts.select(
+        by,
+        "threshold",
+        share(found, "positives").alias("true_pos_rate"),
+        share(F.sum("negatives").over(so_far), "negatives").alias("false_pos_rate"),
+        strip.alias("area"),
+    )
+    return points.withColumn("area", F.sum("area").over(curve))
+
+
 def accuracy(rows: DataFrame, by: str, actual: str, predicted: str) -> DataFrame:
     right = F.count_if(F.col(actual) == F.col(predicted))
     return rows.groupBy(by).agg(F.count("*").alias("row_count"), (right / F.count("*")).alias("accuracy"))

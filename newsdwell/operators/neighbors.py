@@ -16,18 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdwell.functions.columns import COMPARED_DECIMALS
-from newsdwell.functions.draws import hash_bucket, random_order, uniform_draw
+from newsdwell.functions.draws import random_order, uniform_draw
 from newsdwell.functions.vectors import unit_vector
 from newsdwell.operators.kernels import largest_per_row, to_matrix, to_vectors, unit_rows
 from newsdwell.operators.learning import fit_kmeans
 from newsdwell.operators.ordering import top_per_group
 from newsdwell.operators.skew import attach
-from newsdwell.session import shuffle_partitions
+from newsdwell.operators.tiles import TILE_SIDE, map_tiles
 from newsdwell.sinks.scratch import materialize
 
-TILE = ("cell", "query_block", "candidate_block")
-TILE_SIDE = 2_000
-
 # The centres go to every task, so their number is bounded; cells just grow beyond that.
 MAX_CELLS = 16_384
 TRAINING_VECTORS_PER_CELL = 100
@@ -35,25 +32,6 @@ INDEX_ITERATIONS = 5
 CALIBRATION_QUERIES = 300
 
 
-def tile(queries: DataFrame, candidates: DataFrame, side: int = TILE_SIDE) -> tuple[DataFrame, DataFrame]:
-    """Copy both tables so that each query meets each candidate of its ``cell`` in exactly one tile.
-
-    A tile has about ``side`` rows of each table at most, however crowded its cell.
-    """
-
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / side).cast("int").alias(name))
-
-    def copy(rows: DataFrame, own: str, other: str) -> DataFrame:
-        placed = rows.join(grid, "cell").withColumn(own, hash_bucket("id", F.col(f"{own}s")))
-        copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-        # Tiles are small in bytes but heavy in work, so their partitions must not be coalesced.
-        return copies.drop(f"{own}s", f"{other}s").repartition(shuffle_partitions(rows.sparkSession), *TILE)
-
-    grid = blocks(queries, "query_blocks").join(blocks(candidates, "candidate_blocks"), "cell")
-    return copy(queries, "query_block", "candidate_block"), copy(candidates, "candidate_block", "query_block")
-
-
 def exact_neighbors(vectors: DataFrame, count: int, tile_side: int = TILE_SIDE) -> DataFrame:
     """Each vector's ``count`` nearest others as ``id``, ``neighbor_rank``, ``other_id`` and ``cosine``.
 
@@ -89,13 +67,11 @@ def _search(vectors: DataFrame, count: int, place: Callable[[DataFrame], DataFra
     copies = materialize(top_per_group(vectors, ["embedding"], ["id"], count + 1, "copy"))
     is_first = F.col("copy") == 1
     placed = place(copies)
-    queries, candidates = tile(
-        placed.where(is_first).select("id", "embedding", F.explode("cells").alias("cell")),
-        placed.select("id", "embedding", F.explode(F.slice("cells", 1, 1)).alias("cell")),
-        tile_side,
-    )
+    queries = placed.where(is_first).select("id", "embedding", F.explode("cells").alias("cell"))
+    candidates = placed.select("id", "embedding", F.explode(F.slice("cells", 1, 1)).alias("cell"))
     order = [F.desc("closeness"), "other_id"]
-    answers = top_per_group(_best_per_tile(queries, candidates, count + 1), ["asker"], order, count + 1, "place")
+    found = _best_per_tile(queries, candidates, count + 1, tile_side)
+    answers = top_per_group(found, ["asker"], order, count + 1, "place")
 
     firsts = copies.where(is_first).select("embedding", F.col("id").alias("asker"))
     matches = attach(attach(vectors, firsts, "embedding"), answers, "asker").where(F.col("id") != F.col("other_id"))
@@ -103,26 +79,23 @@ def _search(vectors: DataFrame, count: int, place: Callable[[DataFrame], DataFra
     return ranked.select("id", "neighbor_rank", "other_id", "cosine")
 
 
-def _best_per_tile(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+def _best_per_tile(queries: DataFrame, candidates: DataFrame, count: int, tile_side: int) -> DataFrame:
     def best(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        if not asking.num_rows or not offered.num_rows:
-            return pa.table({})
-        offered = offered.sort_by("other_id")
-        cosines = unit_rows(to_matrix(asking["embedding"])) @ unit_rows(to_matrix(offered["other_embedding"])).T
+        offered = offered.sort_by("id")
+        cosines = unit_rows(to_matrix(asking["embedding"])) @ unit_rows(to_matrix(offered["embedding"])).T
         closeness = cosines.round(COMPARED_DECIMALS)
         rows, columns = largest_per_row(closeness, count)
         return pa.table(
             {
                 "asker": asking["id"].take(rows),
-                "other_id": offered["other_id"].take(columns),
+                "other_id": offered["id"].take(columns),
                 "cosine": cosines[rows, columns],
                 "closeness": closeness[rows, columns],
             }
         )
 
-    others = candidates.withColumnsRenamed({"id": "other_id", "embedding": "other_embedding"})
-    tiles = queries.groupBy(*TILE).cogroup(others.groupBy(*TILE))
-    return tiles.applyInArrow(best, "asker string, other_id string, cosine double, closeness double")
+    schema = "asker string, other_id string, cosine double, closeness double"
+    return map_tiles(queries, candidates, best, schema, tile_side)
 
 
 def _fit_centres(vectors: DataFrame, count: int, seed: int) -> np.ndarray | None:
@@ -134,7 +107,8 @@ def _fit_centres(vectors: DataFrame, count: int, seed: int) -> np.ndarray | None
     training_size = min(size, cells * TRAINING_VECTORS_PER_CELL)
     training = vectors.where(uniform_draw("index", seed, "id") < training_size / size)
     training = training.withColumn("embedding", unit_vector("embedding"))
-    return unit_rows(np.array(fit_kmeans(training, "id", training_size, cells, seed, INDEX_ITERATIONS).clusterCenters()))
+    model = fit_kmeans(training, "id", training_size, cells, seed, INDEX_ITERATIONS)
+    return unit_rows(np.array(model.clusterCenters()))
 
 
 def _nearest_cells(centres: np.ndarray, probes: int) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdwell.functions.columns import all_of
-from newsdwell.session import set_unless_chosen
 
 HOT_GROUP_SETTING = "spark.newsdwell.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 250_000
@@ -28,10 +27,8 @@ def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str
     so both sides get that shuffle, and an aggregation after the join still combines map-side.
     Whether the lookup is small enough to broadcast is left to Spark's own size check.
 
-    Null keys match each other. Unless the session says otherwise, this lets Spark split a skewed
-    join even where that costs a later shuffle.
+    Null keys match each other, so drop them from a lookup in which they mean nothing.
     """
-    set_unless_chosen(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     renamed = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     same_keys = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return rows.join(lookup.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())

@@ -10,6 +10,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsdwell.functions.text import words
 from newsdwell.functions.vectors import norm, unit_vector, weighted_sum
 from newsdwell.operators.kernels import to_vectors, unit_rows
 from newsdwell.operators.projection import count_and_total
@@ -19,8 +20,6 @@ WINDOW_TOKENS = 512
 # A word's vector is drawn toward the mean as if this many more, average, texts contained it.
 WORD_PRIOR_TEXTS = 10
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
-
 
 def encode_with_model(
     texts: DataFrame, model_dir: str, dimensions: int, window_tokens: int = WINDOW_TOKENS
@@ -81,8 +80,8 @@ def encode_like_examples(texts: DataFrame, key: str, examples: DataFrame, dimens
 
     offsets = examples.select("text", F.zip_with("embedding", mean, lambda own, usual: own - usual).alias("offset"))
     shrunk = weighted_sum("offset", F.lit(1), dimensions, F.count("*") + WORD_PRIOR_TEXTS)
-    words = _distinct_words(offsets).groupBy("word").agg(shrunk.alias("offset"))
-    telling = words.withColumn("weight", norm("offset", dimensions) ** 2).where(F.col("weight") > 0)
+    vocabulary = _distinct_words(offsets).groupBy("word").agg(shrunk.alias("offset"))
+    telling = vocabulary.withColumn("weight", norm("offset", dimensions) ** 2).where(F.col("weight") > 0)
 
     blend = weighted_sum("offset", "weight", dimensions, F.sum("weight"))
     found = attach(_distinct_words(texts.select(key, "text")), telling, "word").groupBy(key).agg(blend.alias("offset"))
@@ -91,5 +90,4 @@ def encode_like_examples(texts: DataFrame, key: str, examples: DataFrame, dimens
 
 
 def _distinct_words(texts: DataFrame) -> DataFrame:
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
-    return texts.withColumn("word", F.explode(words)).drop("text")
+    return texts.withColumn("word", F.explode(F.array_distinct(words("text")))).drop("text")

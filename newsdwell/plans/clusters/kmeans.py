@@ -47,4 +47,5 @@ def device_kmeans(
     """Cluster the stored device vectors, and write each device's cluster and distance from its centre."""
     vectors = stored_device_vectors(Tables(spark, data_dir).device_store, run.dimensions)
     members = materialize(cluster_devices(vectors, run.seed, max_clusters))
-    return Outputs(spark, run).parquet("device_clusters", with_squared_distance(members, run.dimensions).drop("embedding"))
+    distances = with_squared_distance(members, run.dimensions).drop("embedding")
+    return Outputs(spark, run).parquet("device_clusters", distances)

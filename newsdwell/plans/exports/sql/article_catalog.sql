@@ -23,5 +23,5 @@ SELECT hash_id,
                                      WHEN 'VENDOR' THEN named || ['vendor'] END
             WHEN group_vendor <> 'HOUSE' THEN named || ['vendor']
             ELSE categories END AS categories,
-       epoch_ms(created_at) AS created_ms
+       epoch_us(created_at) // 1000 AS created_ms
 FROM written

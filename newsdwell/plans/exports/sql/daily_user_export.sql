@@ -19,8 +19,8 @@ WITH verdicts AS (
 )
 SELECT device_id, group_code, platform, tenant, os_version, device_model, network_type, sub_admin_area,
        coalesce(place, district) AS district,
-       epoch_ms(created_at) AS created_ms,
-       epoch_ms(last_active_at) AS last_active_ms,
+       epoch_us(created_at) // 1000 AS created_ms,
+       epoch_us(last_active_at) // 1000 AS last_active_ms,
        CASE WHEN regexp_full_match(app_updated_at, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
             THEN epoch_ms(try_strptime(app_updated_at, '%Y-%m-%d %H:%M:%S')) END AS app_updated_ms,
        red, yellow, green

@@ -88,3 +88,20 @@ def monthly_interest_matrix(spark: SparkSession, data_dir: str, run: Run = DEFAU
 def favorite_count_histogram(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Show, month by month, how many categories devices like best and least."""
     return count_favorites(monthly_panel(Tables(spark, data_dir).category_scores))
+
+
+def interest_rank_lists(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Each device's latest ranks as two parallel lists, strongest first, with the name of its favorites.
+
+    ``favorites`` joins the top-ranked categories with ``_``; devices that share it form a group.
+    """
+    latest = Tables(spark, data_dir).category_scores.where(F.col("score_month") == run.score_month)
+    rank = F.col("interest_rank")
+    entries = F.sort_array(F.collect_list(F.struct(-rank, "category", rank)))
+    favorites = F.filter(entries, lambda entry: entry.interest_rank == TOP_RANK)
+    lists = monthly_ranks(latest).groupBy(*DEVICE_MONTH)
+    return lists.agg(
+        entries.category.alias("categories"),
+        entries.interest_rank.alias("ranks"),
+        F.array_join(favorites.category, "_").alias("favorites"),
+    )

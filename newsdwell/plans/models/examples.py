@@ -1,4 +1,4 @@
-"""What the training sets of all models share."""
+"""What the training sets and reports of all models share."""
 
 from __future__ import annotations
 
@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdwell.functions.time import Days
+from newsdwell.operators.metrics import accuracy, per_class_metrics
 from newsdwell.plans.entities import stored_device_vectors, story_vectors, with_both_vectors
 from newsdwell.run import Run
+from newsdwell.session import side_by_side
+from newsdwell.sinks.outputs import Outputs
 from newsdwell.sources.tables import Tables
 
 
@@ -25,3 +28,12 @@ def with_features(pairs: DataFrame, tables: Tables, run: Run) -> DataFrame:
     devices = stored_device_vectors(tables.device_store, run.dimensions)
     paired = with_both_vectors(pairs, devices, story_vectors(tables.article_vectors, run.dimensions))
     return paired.select(*pairs.columns, F.concat("device_embedding", "story_embedding").alias("features"))
+
+
+def report_classes(outputs: Outputs, name: str, rows: DataFrame, actual: str, predicted: str) -> None:
+    """Report the accuracy per split, and precision, recall and F1 per split and class."""
+    side_by_side(
+        outputs.spark,
+        lambda: outputs.report(f"{name}_accuracy", accuracy(rows, "split_name", actual, predicted)),
+        lambda: outputs.report(f"{name}_by_class", per_class_metrics(rows, "split_name", actual, predicted)),
+    )

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import StandardScaler
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdwell.functions.draws import hash_bucket
 from newsdwell.functions.time import calendar_features
-from newsdwell.operators.bounded import collect_bounded
-from newsdwell.operators.learning import training_frame, with_prediction
-from newsdwell.operators.metrics import accuracy, per_class_metrics
+from newsdwell.operators.learning import Classes, scaled_network, training_frame, with_prediction
+from newsdwell.operators.metrics import accuracy
 from newsdwell.operators.ordering import number_all_rows
 from newsdwell.plans.entities import PAIR, story_events
-from newsdwell.plans.models.examples import with_features
+from newsdwell.plans.models.examples import report_classes, with_features
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.session import side_by_side
 from newsdwell.sinks.outputs import Outputs, sorted_for_folders
@@ -27,8 +26,9 @@ LABELLED_READ = (*PAIR, "event_timestamp", "interest_level")
 TIME_INPUTS = ("event_timestamp", "hour_of_day", "quarter_of_day", "day_of_week", "is_weekend")
 TRAIN_PERCENT = 70
 BUCKETS = 400
-HIDDEN_UNITS = 180
-MAX_LEVELS = 100
+# The widths of the hidden layers of the networks to choose from.
+NETWORKS = {"wide": (180,), "deep": (60, 60, 60)}
+ITERATIONS = 20
 
 
 def level_examples(tables: Tables, run: Run) -> DataFrame:
@@ -46,21 +46,21 @@ def level_examples(tables: Tables, run: Run) -> DataFrame:
     )
 
 
-def predict_levels(examples: DataFrame, training: DataFrame, run: Run, iterations: int) -> DataFrame:
+def predict_levels(
+    examples: DataFrame, training: DataFrame, run: Run, hidden_layers: Sequence[int], iterations: int
+) -> DataFrame:
     """Fit a network to ``training`` and add ``predicted_level`` to the examples; null without rows."""
-    counts = collect_bounded(training.groupBy("interest_level").count(), MAX_LEVELS, "levels of interest")
-    levels = sorted(counts["interest_level"].to_pylist())
-    if len(levels) < 2:
-        return examples.withColumn("predicted_level", F.lit(levels[0] if levels else None).cast("string"))
+    levels = Classes.of(training, "interest_level")
+    if len(levels.names) < 2:
+        return examples.withColumn("predicted_level", levels.name_of(F.lit(0)))
 
     inputs = F.concat("features", F.array(*TIME_INPUTS).cast("array<double>"))
-    label = F.array_position(F.lit(levels), F.col("interest_level")) - 1
-    row_count = sum(counts["count"].to_pylist())
-    frame = training_frame(training, LABELLED_READ, row_count, features=array_to_vector(inputs), label=label)
-    layers = [2 * run.dimensions + len(TIME_INPUTS), HIDDEN_UNITS, len(levels)]
-    network = MultilayerPerceptronClassifier(featuresCol="scaled", layers=layers, maxIter=iterations, seed=run.seed)
-    model = Pipeline(stages=[StandardScaler(inputCol="features", outputCol="scaled", withMean=True), network]).fit(frame)
-    predicted = F.lit(levels)[F.col("prediction").cast("int")].alias("predicted_level")
+    frame = training_frame(
+        training, LABELLED_READ, levels.row_count, features=array_to_vector(inputs), label=levels.label()
+    )
+    layers = [2 * run.dimensions + len(TIME_INPUTS), *hidden_layers, len(levels.names)]
+    model = scaled_network(layers, iterations, run.seed).fit(frame)
+    predicted = levels.name_of(F.col("prediction")).alias("predicted_level")
     return with_prediction(examples.withColumn("inputs", inputs), model, "inputs", predicted).drop("inputs")
 
 
@@ -78,16 +78,38 @@ def level_training_set(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
     return examples
 
 
-def level_classifier(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, iterations: int = 40) -> DataFrame:
+def level_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = DEFAULT_RUN,
+    hidden_layers: Sequence[int] = NETWORKS["wide"],
+    iterations: int = ITERATIONS,
+) -> DataFrame:
     """Predict each read's level with a network fitted to the earlier reads, and report its quality."""
-    outputs = Outputs(spark, run)
     examples = materialize(level_examples(Tables(spark, data_dir), run))
-    predicted = predict_levels(examples, examples.where(F.col("split_name") == "train"), run, iterations)
+    training = examples.where(F.col("split_name") == "train")
+    predicted = predict_levels(examples, training, run, hidden_layers, iterations)
     predicted = materialize(predicted.select(*LABELLED_READ, "split_name", "predicted_level"))
-    compared = (predicted, "split_name", "interest_level", "predicted_level")
-    side_by_side(
-        spark,
-        lambda: outputs.report("level_accuracy", accuracy(*compared)),
-        lambda: outputs.report("level_class_metrics", per_class_metrics(*compared)),
-    )
+    report_classes(Outputs(spark, run), "level", predicted, "interest_level", "predicted_level")
     return predicted
+
+
+def level_network_comparison(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, folds: int = 3, iterations: int = ITERATIONS
+) -> DataFrame:
+    """Cross-validate a wide and a deep network on the training reads, to choose the classifier's shape.
+
+    Folds are cut by device, so the accuracy is that on devices which the network has not seen.
+    """
+    training = level_examples(Tables(spark, data_dir), run).where(F.col("split_name") == "train")
+    examples = materialize(training.withColumn("fold", hash_bucket("device_id", folds)))
+
+    def validate(network: str, fold: int) -> DataFrame:
+        held_out, rest = examples.where(F.col("fold") == fold), examples.where(F.col("fold") != fold)
+        predicted = predict_levels(held_out, rest, run, NETWORKS[network], iterations)
+        return accuracy(predicted, "fold", "interest_level", "predicted_level").select(
+            F.lit(network).alias("network"), "*"
+        )
+
+    trials = (partial(validate, network, fold) for network in NETWORKS for fold in range(folds))
+    return reduce(DataFrame.unionByName, side_by_side(spark, *trials))

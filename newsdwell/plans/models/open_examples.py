@@ -58,10 +58,11 @@ def open_training_set(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
     """Write the labelled open examples of both periods, and report the devices lost without a vector."""
     tables, outputs = Tables(spark, data_dir), Outputs(spark, run)
     labels = materialize(open_labels(tables, run, example_days(run)))
+    with_vector = stored_device_vectors(tables.device_store, run.dimensions).withColumn("kept", F.lit(1))
     coverage = (
         labels.select("period_name", "device_id")
         .distinct()
-        .join(stored_device_vectors(tables.device_store, run.dimensions).withColumn("kept", F.lit(1)), "device_id", "left")
+        .join(with_vector, "device_id", "left")
         .groupBy("period_name")
         .agg(F.count("*").alias("devices"), F.count_if(F.col("kept").isNull()).alias("devices_without_vector"))
     )

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
-from pyspark.ml.feature import StandardScaler
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdwell.functions.columns import flag
-from newsdwell.operators.learning import training_frame, with_prediction
-from newsdwell.operators.metrics import binary_metrics
+from newsdwell.operators.learning import scaled_network, training_frame, with_prediction
+from newsdwell.operators.metrics import binary_metrics, roc_curve
 from newsdwell.plans.entities import PAIR
 from newsdwell.plans.models.examples import in_training_period
 from newsdwell.plans.models.open_examples import balance_labels, count_labels, open_examples
@@ -52,13 +53,24 @@ def open_logistic_model(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
     return _fit_and_report(spark, data_dir, run, "open_logistic_model", classifier)
 
 
-def open_neural_model(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, iterations: int = 20) -> DataFrame:
-    """Predict opens with one hidden layer as wide as the input, and report its quality per period."""
+def open_logistic_roc(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The logistic model's ROC curve and area per period, for choosing the score from which to notify."""
+    return roc_curve(open_logistic_model(spark, data_dir, run), "period_name", "open_score")
+
+
+def open_neural_model(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = DEFAULT_RUN,
+    hidden_layers: Sequence[int] | None = None,
+    iterations: int = 20,
+) -> DataFrame:
+    """Predict opens with a neural network, and report its quality per period.
+
+    By default the network has one hidden layer as wide as its input.
+    """
     width = 2 * run.dimensions
-    network = MultilayerPerceptronClassifier(
-        featuresCol="scaled", layers=[width, width, 2], maxIter=iterations, seed=run.seed
-    )
-    classifier = Pipeline(stages=[StandardScaler(inputCol="features", outputCol="scaled", withMean=True), network])
+    classifier = scaled_network([width, *(hidden_layers or [width]), 2], iterations, run.seed)
     return _fit_and_report(spark, data_dir, run, "open_neural_model", classifier)
 
 

@@ -7,7 +7,8 @@ WITH predicted AS (
 ), matrix AS (
     SELECT period_name,
            count(*) FILTER (expected AND opened) AS true_pos, count(*) FILTER (expected AND NOT opened) AS false_pos,
-           count(*) FILTER (opened AND NOT expected) AS false_neg, count(*) FILTER (NOT (expected OR opened)) AS true_neg
+           count(*) FILTER (opened AND NOT expected) AS false_neg,
+           count(*) FILTER (NOT (expected OR opened)) AS true_neg
     FROM predicted
     GROUP BY period_name
 )

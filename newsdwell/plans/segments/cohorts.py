@@ -21,12 +21,12 @@ from newsdwell.operators.skew import attach
 from newsdwell.plans.entities import master_rows
 from newsdwell.plans.interests.ranks import TOP_RANK, monthly_ranks
 from newsdwell.plans.interests.weights import weigh_interests
+from newsdwell.plans.segments.counters import LOYAL_DAYS
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.sinks.outputs import Outputs
 from newsdwell.sources.tables import Tables
 
 COHORT_DAYS = 30
-LOYAL_DAYS = 21
 NO_COHORT = "not_clustered_in_top10"
 TOTAL_POINTS = 10
 ENGAGEMENT_MEASURES = ("views", "seconds", "shown", "opened")

@@ -31,6 +31,8 @@ COUNTERS = (
 )
 # Devices with more views than this in a month are compared only with each other.
 HEAVY_READER_VIEWS = 50
+# A device that is active on this many days of a month is loyal.
+LOYAL_DAYS = 21
 # The power flag is not defined for older installs, which form a class of their own.
 POWER_FLAG_SINCE = datetime(2020, 4, 1)
 EARLY_INSTALL = "before_apr_2020"

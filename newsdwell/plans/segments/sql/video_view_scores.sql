@@ -6,7 +6,8 @@ WITH parsed AS (
 ), numbered AS (
     SELECT *, watched / video_length AS view_ratio,
            row_number() OVER (PARTITION BY device_id
-                              ORDER BY event_timestamp DESC NULLS LAST, hash_id NULLS LAST, watched, video_length) AS place
+                              ORDER BY event_timestamp DESC NULLS LAST, hash_id NULLS LAST,
+                                       watched, video_length) AS place
     FROM parsed
     WHERE video_length >= 5 AND watched <= 600 AND isfinite(video_length) AND isfinite(watched)
 )

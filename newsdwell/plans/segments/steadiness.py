@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from newsdwell.functions.columns import all_of, any_of, comparable, sum_where
 from newsdwell.functions.events import is_house_row
 from newsdwell.functions.time import Days
 from newsdwell.operators.bounded import collect_bounded
+from newsdwell.operators.ordering import top_per_group
 from newsdwell.plans.entities import with_master_columns
-from newsdwell.plans.segments.counters import DEVICE_CATEGORY, category_counters
+from newsdwell.plans.segments.counters import DEVICE_CATEGORY, LOYAL_DAYS, category_counters, viewing_days
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.sinks.outputs import Outputs
 from newsdwell.sinks.scratch import materialize
@@ -25,6 +28,7 @@ SMALL_CHANGE = 0.3
 
 POWER_FLAGS = ("power", "non-power")
 SIGNATURE_CATEGORIES = tuple(name for name in CORE_CATEGORIES if name != "science")
+COMPARED_CATEGORIES = ("national", "entertainment", "world", "sports")
 MAX_MATRIX_CATEGORIES = 2_000
 
 
@@ -32,6 +36,10 @@ def _ratio(numerator: Column, divisor: Column) -> Column:
     return F.try_divide(numerator, F.when(divisor > 0, divisor))
 
 
+def _change(earlier: str, later: str) -> Column:
+    return comparable(_ratio(F.abs(F.col(later) - F.col(earlier)), F.col(earlier)))
+
+
 def judge_steadiness(category_trend: DataFrame, run: Run) -> DataFrame:
     """Per device and category: time per view in three periods (``b1`` to ``b3``) and ``is_steady``."""
     third = run.last_full_days(PERIOD_DAYS)
@@ -42,13 +50,9 @@ def judge_steadiness(category_trend: DataFrame, run: Run) -> DataFrame:
         for name, days in {"b1": first, "b2": second, "b3": third}.items()
     )
     counters = category_counters(category_trend.where(is_house_row()), Days(first.first, third.last))
-    changes = [
-        comparable(_ratio(F.abs(F.col(later) - F.col(earlier)), F.col(earlier)))
-        for earlier, later in (("b1", "b2"), ("b1", "b3"), ("b2", "b3"))
-    ]
-    is_steady = all_of(change <= LARGEST_CHANGE for change in changes) & any_of(
-        change <= SMALL_CHANGE for change in changes
-    )
+    changes = [_change("b1", "b2"), _change("b1", "b3"), _change("b2", "b3")]
+    none_is_large = all_of(change <= LARGEST_CHANGE for change in changes)
+    is_steady = none_is_large & any_of(change <= SMALL_CHANGE for change in changes)
     return counters.groupBy(*DEVICE_CATEGORY).agg(*time_per_view).withColumn("is_steady", is_steady)
 
 
@@ -130,3 +134,24 @@ def interest_breadth(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
         .groupBy(F.coalesce("power_user_flg", F.lit("unknown")).alias("user_class"), "category_count")
         .agg(F.count("*").alias("device_count"))
     )
+
+
+def steady_category_regions(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, categories: Sequence[str] = COMPARED_CATEGORIES
+) -> DataFrame:
+    """Count the devices in each region of a Venn diagram of some categories' steady readers, per flag."""
+    steady = steady_interests(Tables(spark, data_dir), run).where(F.col("category").isin(*categories))
+    return steady_category_sets(steady).groupBy("power_user_flg", "categories").agg(F.count("*").alias("device_count"))
+
+
+def steadiest_categories(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, places: int = 3) -> DataFrame:
+    """For each loyal power user, the steady categories that changed least from the first period to the second."""
+    tables = Tables(spark, data_dir)
+    activity = viewing_days(tables.category_trend, run.last_full_days(3 * PERIOD_DAYS))
+    candidates = (
+        steady_interests(tables, run)
+        .where(F.col("power_user_flg") == "power")
+        .join(activity.where(F.col("days_active") >= LOYAL_DAYS), "device_id")
+        .select(*DEVICE_CATEGORY, "days_active", _change("b1", "b2").alias("change"), "geo_mean")
+    )
+    return top_per_group(candidates, ["device_id"], ["change", "category"], places, "place")

@@ -44,15 +44,22 @@ class StoryVectorStore:
     def append_new(self, vectors: DataFrame) -> DataFrame:
         """Store and return those of the vectors, one per story, whose story is not stored yet."""
         run_no = len(self._folders()) + 1
-        if run_no == 1 or not self._spark.catalog.tableExists(self._table):
-            declaration = files.empty_frame(self._spark, self.SCHEMA).write.partitionBy("run_no")
-            declaration.saveAsTable(self._table, "parquet", "overwrite" if run_no == 1 else "append", path=self._path)
+        self._declare_table(is_new_store=run_no == 1)
         new = vectors.select("story_id", "embed_date", "embedding").join(self.read(), "story_id", "left_anti")
         new.write.mode("overwrite").parquet(f"{self._path}/run_no={run_no}")
         partitions = " ".join(f"PARTITION (run_no = {number})" for number in range(1, run_no + 1))
         self._spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {partitions}")
         return self.read().where(F.col("run_no") == run_no)
 
+    def _declare_table(self, is_new_store: bool) -> None:
+        if is_new_store:
+            # Nothing is stored yet, so a table of this name can only point to some other store.
+            nothing = files.empty_frame(self._spark, self.SCHEMA)
+            nothing.write.saveAsTable(self._table, "parquet", "overwrite", "run_no", path=self._path)
+        else:
+            definition = f"{self._table} ({self.SCHEMA}) USING parquet PARTITIONED BY (run_no)"
+            self._spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION :path", {"path": self._path})
+
     def _folders(self) -> list[str]:
         return files.complete_folders(self._spark, f"{self._path}/run_no=*")
 
@@ -87,7 +94,8 @@ def vector_store_load(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
         lambda: outputs.csv("story_vectors_wide", wide, ["embed_date"]),
         lambda: outputs.write_parquet("story_vectors_rejected", judged.where(~is_valid)),
     )
-    read_back = read_wide_vectors(spark, outputs.path("story_vectors_wide"), "story_id", run.dimensions, "embed_date date")
+    folder = outputs.path("story_vectors_wide")
+    read_back = read_wide_vectors(spark, folder, "story_id", run.dimensions, "embed_date date")
     return judged.drop("embedding").join(read_back, ["story_id", "embed_date"], "left")
 
 

@@ -9,12 +9,23 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# What the plans rely on. These can change at run time, so jobs also apply them to foreign sessions.
+PLAN_SETTINGS = {
+    # Split a skewed join even where that costs a later shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash a lookup whose partitions all prove this small, instead of sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM interprets methods beyond 8,000 bytes, which makes vector arithmetic ten times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An application with one session needs no class loader per session, which slows code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -23,17 +34,20 @@ RECOMMENDED_SETTINGS = {
 def build_session(app_name: str = "newsdwell", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Cluster size and memory are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    set_unless_chosen(spark, PLAN_SETTINGS)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def set_unless_chosen(spark: SparkSession, setting: str, value: str) -> None:
-    """Give a setting that a job relies on a value, unless the session's owner has chosen one."""
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, value)
+def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings for which the session's owner has chosen no value."""
+    for setting, value in settings.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsdwell.session import PLAN_SETTINGS, set_unless_chosen
 from newsdwell.sources import files
 
 CATALOG_PREFIX = "catalog:"
@@ -67,12 +68,16 @@ class Tables:
     """The input tables at one location.
 
     ``location`` is a folder that holds a Parquet file or folder ``<table>.parquet`` per table, or
-    ``catalog:<database>`` for tables of the session's catalog.
+    ``catalog:<database>`` for tables of the session's catalog. Every job starts here, so this is
+    also where a session gets the plan settings that its owner has left open.
     """
 
     spark: SparkSession
     location: str
 
+    def __post_init__(self) -> None:
+        set_unless_chosen(self.spark, PLAN_SETTINGS)
+
     def read(self, name: str) -> DataFrame:
         if self.location.startswith(CATALOG_PREFIX):
             return self.spark.table(self._catalog_name(name))

@@ -41,7 +41,9 @@ def start_notification_counts(flat_lines: DataFrame, outputs: Outputs, progress:
     return start_updates(counts, notification_counts_table(outputs).upsert, progress)
 
 
-def start_open_rates(flat_lines: DataFrame, clusters: DataFrame, outputs: Outputs, progress: Progress) -> StreamingQuery:
+def start_open_rates(
+    flat_lines: DataFrame, clusters: DataFrame, outputs: Outputs, progress: Progress
+) -> StreamingQuery:
     """Keep counts per device and story, and sum anew the stories that a batch touches.
 
     Showings are raised to opens per device, so a story's totals cannot simply be incremented.

@@ -48,8 +48,7 @@ def start_updates(totals: DataFrame, upsert: Callable[[DataFrame], object], prog
     The rows hold running totals, so a batch that is replayed after a stop does no harm. The state
     lives in RocksDB unless the session names another store, since it can outgrow memory.
     """
-    for setting, value in _STATE_SETTINGS.items():
-        set_unless_chosen(totals.sparkSession, setting, value)
+    set_unless_chosen(totals.sparkSession, _STATE_SETTINGS)
 
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
         upsert(changed)
