@@ -61,7 +61,13 @@ def running_count_by_range(
     )
 
 
-def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def positions_in_one_task(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Like :func:`positions_by_range` for groups that fit a task, with each row as its own copy."""
+    numbered = _number_in_one_task(rows.select(*keys, value), keys, [value])
+    return numbered.withColumns({"copies": F.lit(1), "rows_before": F.col("row_no") - 1}).drop("row_no")
+
+
+def positions_by_range(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per distinct value of a few large groups: ``copies``, ``rows_before`` and ``group_size``."""
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
     return running_count_by_range(counts, keys, [value], F.col("copies"))
@@ -69,26 +75,27 @@ def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
 
 def number_all_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``row_no`` (from 1) over the whole table, in a unique order, and its ``group_size``."""
-    return _number_by_range(rows, [], order)
+    return _number_by_range(rows.withColumn("_table", F.lit(0)), ["_table"], order).drop("_table")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``row_no`` (from 1) within each group and the ``group_size``. Ties come in any order."""
 
-    def in_one_task(part: DataFrame) -> DataFrame:
-        group = Window.partitionBy(*keys).orderBy(*order)
-        whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return part.withColumns(
-            {"row_no": F.row_number().over(group).cast("long"), "group_size": F.count("*").over(whole_group)}
-        )
-
     def by_range(part: DataFrame) -> DataFrame:
         # An id lets even a mass of identical rows spread over several ranges. It is written down
         # first, since a retried task might otherwise hand out other ids.
         with_ids = materialize(part.withColumn("_id", F.monotonically_increasing_id()))
         return _number_by_range(with_ids, keys, [*order, "_id"]).drop("_id")
 
-    return by_group_size(rows, keys, in_one_task, by_range)
+    return by_group_size(rows, keys, lambda part: _number_in_one_task(part, keys, order), by_range)
+
+
+def _number_in_one_task(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*order)
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {"row_no": F.row_number().over(group).cast("long"), "group_size": F.count("*").over(whole_group)}
+    )
 
 
 def _number_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -104,7 +111,7 @@ def with_percent_rank(rows: DataFrame, keys: Sequence[str], value: Column, name:
 
     def by_range(part: DataFrame) -> DataFrame:
         rank = F.col("rows_before") / F.greatest(F.col("group_size") - 1, F.lit(1))
-        ranks = value_positions(part, keys, "_value").select(*keys, "_value", rank.alias(name))
+        ranks = positions_by_range(part, keys, "_value").select(*keys, "_value", rank.alias(name))
         return attach(part, ranks, [*keys, "_value"])
 
     return by_group_size(rows.withColumn("_value", value), keys, in_one_task, by_range).drop("_value")

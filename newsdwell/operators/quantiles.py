@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdwell.functions.columns import max_where
-from newsdwell.operators.ordering import value_positions
+from newsdwell.operators.ordering import positions_by_range
 from newsdwell.operators.skew import by_group_size
 
 
@@ -20,7 +20,7 @@ def exact_quantiles(
         rows.select(*keys, value).where(F.col(value).isNotNull()),
         keys,
         lambda part: _quantiles_in_one_task(part, keys, value, quantiles),
-        lambda part: quantiles_by_range(part, keys, value, quantiles),
+        lambda part: _quantiles_by_range(part, keys, value, quantiles),
     )
 
 
@@ -31,18 +31,17 @@ def _quantiles_in_one_task(
     return rows.groupBy(*keys).agg(*(found[index].alias(name) for index, name in enumerate(quantiles)))
 
 
-def quantiles_by_range(
+def _quantiles_by_range(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Quantiles of the non-null values of a few large groups, none of which is held by one task."""
-    positions = value_positions(rows, keys, value)
+    positions = positions_by_range(rows, keys, value)
     return positions.groupBy(*keys).agg(
         *(quantile_of_positions(value, share).alias(name) for name, share in quantiles.items())
     )
 
 
 def quantile_of_positions(value: str, share: float) -> Column:
-    """Aggregate over :func:`value_positions`: the quantile at ``share``."""
+    """Aggregate over :func:`positions_by_range`: the quantile at ``share``."""
     position = share * (F.col("group_size") - 1)
     below = max_where(F.col("rows_before") <= F.floor(position), value)
     above = max_where(F.col("rows_before") <= F.ceil(position), value)

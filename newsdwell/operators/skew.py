@@ -27,7 +27,8 @@ def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str
     so both sides get that shuffle, and an aggregation after the join still combines map-side.
     Whether the lookup is small enough to broadcast is left to Spark's own size check.
 
-    Null keys match each other, so drop them from a lookup in which they mean nothing.
+    Null keys match each other, so drop them from a lookup in which they mean nothing. Build the
+    lookup with plain joins: one that was itself attached on the same keys would skip its shuffle.
     """
     renamed = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     same_keys = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())

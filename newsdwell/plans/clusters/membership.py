@@ -75,7 +75,7 @@ def with_stable_ids(labels: DataFrame) -> DataFrame:
 def publish_memberships(store: KeyedTable, offered: DataFrame, outputs: Outputs, run: Run) -> DataFrame:
     """Write and return the offered devices whose ``cluster_id`` is not the stored one."""
     offered = offered.select("device_id", "cluster_id")
-    written = store.upsert(store.differing(offered).withColumn("updated_ms", F.lit(run.time_ms).cast("long")))
+    written = store.upsert(store.differing(offered).withColumn("updated_ms", run.stamp()))
     counts = offered.select(F.count("*").alias("offered"), written.select(F.count("*")).scalar().alias("written"))
     outputs.report("cluster_memberships", counts)
     return written

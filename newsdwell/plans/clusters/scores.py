@@ -19,7 +19,7 @@ from newsdwell.plans.entities import (
     served_clusters,
 )
 from newsdwell.plans.ingest.live_feeds import count_live_notifications, live_notifications
-from newsdwell.plans.reading.engagement import history_reads, keep_engaged
+from newsdwell.plans.reading.engagement import judged_history
 from newsdwell.plans.reading.notifications import count_notifications, stored_notifications
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.session import side_by_side
@@ -70,7 +70,7 @@ def story_documents(rows: DataFrame, value: Column) -> DataFrame:
 
 
 def _upsert_documents(outputs: Outputs, name: str, rows: DataFrame, value: Column, run: Run) -> None:
-    now = F.lit(run.time_ms).cast("long")
+    now = run.stamp()
     documents = story_documents(rows, value).withColumns({"created_ms": now, "updated_ms": now})
     store = KeyedTable(outputs.spark, outputs.path(name), ["story_id"], documents.schema)
     store.upsert(documents, only_on_insert=["created_ms"])
@@ -85,7 +85,7 @@ def _publish(rows: DataFrame, stores: dict[str, Column], outputs: Outputs, run:
 
 
 def publish_time_scores(tables: Tables, clusters: DataFrame, outputs: Outputs, run: Run) -> DataFrame:
-    totals = time_totals(keep_engaged(history_reads(tables, run)), clusters)
+    totals = time_totals(judged_history(tables, run).where("is_engaged"), clusters)
     stores = {"story_time_totals": F.struct("total_seconds", "read_count"), "story_time_scores": F.col("score")}
     return _publish(totals.withColumn("score", _rate("total_seconds", "read_count")), stores, outputs, run)
 

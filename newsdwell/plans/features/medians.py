@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdwell.operators.ordering import value_positions
+from newsdwell.operators.ordering import positions_by_range, positions_in_one_task
 from newsdwell.operators.quantiles import quantile_of_positions
 from newsdwell.operators.reshape import gather
 from newsdwell.operators.skew import attach, by_group_size
@@ -30,28 +30,35 @@ def _aggregate_by_grain(choices: Mapping[str, str], mean: Column, median: Column
     return F.when(F.col("grain").isin(by_median), median).otherwise(mean)
 
 
-def typical_times(reads: DataFrame, entity: str, run: Run, grains: Sequence[Grain] = DEFAULT_GRAINS) -> DataFrame:
-    """One row per entity, grain and slot: ``avg_median`` over its ``instances`` that have reads."""
+def typical_times(
+    reads: DataFrame, entity: str, run: Run, grains: Sequence[Grain] = DEFAULT_GRAINS, all_hot: bool = False
+) -> DataFrame:
+    """One row per entity, grain and slot: ``avg_median`` over its ``instances`` that have reads.
+
+    ``all_hot`` says that the entities are few and large, which saves looking for the hot ones.
+    """
     instance_keys = [entity, "grain", "instance"]
-    within = {grain.name: grain.within for grain in grains}
     instances = gather("grain", {grain.name: {"instance": grain.instance(run)} for grain in grains})
+    typical = _aggregate_by_grain(
+        {grain.name: grain.within for grain in grains},
+        mean=F.sum(F.col("seconds") * F.col("copies")) / F.sum("copies"),
+        median=quantile_of_positions("seconds", 0.5),
+    )
 
-    def per_instance(part: DataFrame) -> DataFrame:
-        return part.select(entity, "seconds", instances).where(F.col("instance").isNotNull())
-
-    def ordinary(part: DataFrame) -> DataFrame:
-        # Shuffling by entity before each read is copied per grain serves both aggregations.
-        typical = _aggregate_by_grain(within, F.avg("seconds"), F.median("seconds"))
-        by_instance = per_instance(part.repartition(entity)).groupBy(*instance_keys)
-        return _across_instances(by_instance.agg(typical.alias("typical")), entity, run, grains)
-
-    def hot(part: DataFrame) -> DataFrame:
-        mean = F.sum(F.col("seconds") * F.col("copies")) / F.sum("copies")
-        typical = _aggregate_by_grain(within, mean, quantile_of_positions("seconds", 0.5))
-        by_instance = value_positions(per_instance(part), instance_keys, "seconds").groupBy(*instance_keys)
+    def summarize(part: DataFrame, positions: Callable[..., DataFrame]) -> DataFrame:
+        tagged = part.select(entity, "seconds", instances).where(F.col("instance").isNotNull())
+        by_instance = positions(tagged, instance_keys, "seconds").groupBy(*instance_keys)
         return _across_instances(by_instance.agg(typical.alias("typical")), entity, run, grains)
 
-    return by_group_size(reads.select(entity, "seconds", "last_ms"), [entity], ordinary, hot)
+    if all_hot:
+        return summarize(reads, positions_by_range)
+    return by_group_size(
+        reads.select(entity, "seconds", "last_ms"),
+        [entity],
+        # One shuffle by entity, before each read is copied per grain, serves both aggregations.
+        ordinary=lambda part: summarize(part.repartition(entity), positions_in_one_task),
+        hot=lambda part: summarize(part, positions_by_range),
+    )
 
 
 def _across_instances(typical: DataFrame, entity: str, run: Run, grains: Sequence[Grain]) -> DataFrame:
@@ -94,4 +101,4 @@ def category_time_medians(spark: SparkSession, data_dir: str, run: Run = DEFAULT
     """Replace the table of each main category's typical reading time by time bucket."""
     tables = Tables(spark, data_dir)
     reads = reads_by_category(load_recent_reads(tables, run).week, tables.articles)
-    return Outputs(spark, run).table("category_time_medians", typical_times(reads, "category", run))
+    return Outputs(spark, run).table("category_time_medians", typical_times(reads, "category", run, all_hot=True))

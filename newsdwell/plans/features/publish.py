@@ -33,7 +33,7 @@ def replace_collection(latest: DataFrame, side: Side, vectors: DataFrame, output
         side.key,
         "embedding",
         F.array(*map(F.zeroifnull, side.columns)).alias("features"),
-        F.lit(run.time_ms).cast("long").alias("updated_ms"),
+        run.stamp().alias("updated_ms"),
     )
     return outputs.parquet(f"{side.name}_feature_publish", documents)
 

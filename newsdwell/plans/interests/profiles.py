@@ -60,7 +60,7 @@ def label_matrix(stability: DataFrame) -> DataFrame:
 def notification_profiles(tables: Tables, run: Run) -> DataFrame:
     """The labels of the devices that the notification service personalises."""
     scores = tables.category_scores.join(notifiable_devices(tables.devices), "device_id", "left_semi")
-    now = F.lit(run.time_ms).cast("long")
+    now = run.stamp()
     return label_matrix(stability_by_device(monthly_panel(scores))).select(
         "device_id",
         F.lit("active").alias("doc_status"),

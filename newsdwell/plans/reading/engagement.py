@@ -27,9 +27,8 @@ EXCESSIVE_READS = 9_630
 
 
 def history_reads(tables: Tables, run: Run) -> DataFrame:
-    """The English reads of eligible stories in the history period."""
-    views = english_story_events(tables.front_events.where(run.history.holds()))
-    return keep_stories(longest_views(views), eligible_story_ids(tables.articles))
+    """The English reads of the history period, of any story."""
+    return longest_views(english_story_events(tables.front_events.where(run.history.holds())))
 
 
 def story_priors(reads: DataFrame, *scope: str) -> DataFrame:
@@ -44,14 +43,20 @@ def prior_mean() -> Column:
     return (F.col("prior_seconds") / F.col("prior_count")).alias("prior_mean")
 
 
-def judge_engagement(reads: DataFrame, *scope: str) -> DataFrame:
-    """Add the story's priors and ``is_engaged``, which is null for a read without a time."""
+def judge_engagement(reads: DataFrame, stories: DataFrame, *scope: str) -> DataFrame:
+    """The reads of the given stories with their priors and ``is_engaged``, null for a read without a time.
+
+    The stories are picked among the priors, so that the far more numerous reads are joined only once.
+    """
+    story = [*scope, "story_id"]
+    priors = story_priors(reads, *scope).join(stories, story, "left_semi")
     is_engaged = F.col("seconds") * F.col("prior_count") > ENGAGEMENT_FACTOR * F.col("prior_seconds")
-    return attach(reads, story_priors(reads, *scope), [*scope, "story_id"]).withColumn("is_engaged", is_engaged)
+    return attach(reads, priors, story).withColumn("is_engaged", is_engaged)
 
 
-def keep_engaged(reads: DataFrame, *scope: str) -> DataFrame:
-    return judge_engagement(reads, *scope).where("is_engaged").select(*scope, *PAIR, "seconds", prior_mean())
+def judged_history(tables: Tables, run: Run) -> DataFrame:
+    """The history period's reads of eligible stories, each judged as engaged or not."""
+    return judge_engagement(history_reads(tables, run), eligible_story_ids(tables.articles))
 
 
 def with_idf(stories: DataFrame, devices: str, *scope: str) -> DataFrame:
@@ -66,14 +71,14 @@ def with_idf(stories: DataFrame, devices: str, *scope: str) -> DataFrame:
 
 def engaged_reads(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The history period's reads that lasted far longer than is usual for their story."""
-    return keep_engaged(history_reads(Tables(spark, data_dir), run))
+    return judged_history(Tables(spark, data_dir), run).where("is_engaged").select(*PAIR, "seconds", prior_mean())
 
 
 def story_popularity(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Store each eligible story's smoothed mean time and rarity, as of the end of the history."""
     tables = Tables(spark, data_dir)
     read_stories = materialize(
-        judge_engagement(history_reads(tables, run))
+        judged_history(tables, run)
         .groupBy("story_id", "prior_seconds", "prior_count")
         .agg(F.count_if("is_engaged").alias("engaged_devices"))
     )
@@ -88,7 +93,9 @@ def story_popularity(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
 
 def regular_readers(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Tell regular readers from occasional ones and from bots by how many stories they read."""
-    reads = history_reads(Tables(spark, data_dir), run).where(F.col("seconds") < IDLE_SECONDS)
+    tables = Tables(spark, data_dir)
+    attended = history_reads(tables, run).where(F.col("seconds") < IDLE_SECONDS)
+    reads = keep_stories(attended, eligible_story_ids(tables.articles))
     count = F.count("*")
     kind = F.when(count <= LIGHT_READS, "light").when(count >= EXCESSIVE_READS, "excessive").otherwise("regular")
     return reads.groupBy("device_id").agg(count.alias("read_count"), kind.alias("reader_class"))
@@ -101,11 +108,7 @@ def left_out_devices(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
     """
     tables = Tables(spark, data_dir)
     day = f"{run.day:%Y_%m_%d}"
-    readers = (
-        judge_engagement(history_reads(tables, run))
-        .groupBy("device_id")
-        .agg(F.count_if("is_engaged").alias("engaged"))
-    )
+    readers = judged_history(tables, run).groupBy("device_id").agg(F.count_if("is_engaged").alias("engaged"))
     left_out = materialize(
         tables.device_store.join(readers, "device_id", "left")
         .where(F.zeroifnull("engaged") == 0)

@@ -15,7 +15,7 @@ from newsdwell.operators.reshape import gather
 from newsdwell.operators.skew import attach
 from newsdwell.plans.entities import PAIR, eligible_articles, english_story_events, story_vectors
 from newsdwell.plans.ingest.live_feeds import live_reads
-from newsdwell.plans.reading.engagement import keep_engaged, with_idf
+from newsdwell.plans.reading.engagement import judge_engagement, with_idf
 from newsdwell.plans.reading.notifications import count_by_period
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.sinks.outputs import Outputs
@@ -41,8 +41,8 @@ def rarity_weighted_vectors(choices: DataFrame, vectors: DataFrame, dimensions:
     )
 
 
-def reads_as_of(tables: Tables, as_of_days: Sequence[date]) -> DataFrame:
-    """For each ``as_of`` day, the stored reads before it and its live reads, of stories then current.
+def engaged_reads_as_of(tables: Tables, as_of_days: Sequence[date]) -> DataFrame:
+    """For each ``as_of`` day, the engaged among its live reads and the stored ones before it.
 
     The days' windows overlap almost wholly, so the views are read and shuffled once for them all.
     """
@@ -64,14 +64,14 @@ def reads_as_of(tables: Tables, as_of_days: Sequence[date]) -> DataFrame:
         .drop("was_read")
     )
     lines = feeds.feed_lines(tables.raw_lines, feeds.BATCH_FEED).withColumnRenamed("folder_date", "as_of")
-    live = live_reads(lines.where(F.col("as_of").isin(*windows)), "as_of")
+    live = materialize(live_reads(lines.where(F.col("as_of").isin(*windows)), "as_of"))
 
     created_within = {
         day: {"is_current": strictly_between("created_at", midnight(days.first), midnight(day))}
         for day, days in windows.items()
     }
     current = eligible_articles(tables.articles).select("story_id", gather("as_of", created_within))
-    return attach(stored.unionByName(live), current.where("is_current"), ["as_of", "story_id"], "left_semi")
+    return judge_engagement(stored.unionByName(live), current.where("is_current"), "as_of").where("is_engaged")
 
 
 def notification_vectors(tables: Tables, run: Run) -> DataFrame:
@@ -90,7 +90,7 @@ def idf_device_vectors(
     """
     tables = Tables(spark, data_dir)
     days = days or list(Days.ending(run.day, 3))
-    engaged = keep_engaged(reads_as_of(tables, days), "as_of")
+    engaged = engaged_reads_as_of(tables, days)
     vectors = story_vectors(tables.article_vectors, run.dimensions)
     devices = rarity_weighted_vectors(engaged, vectors, run.dimensions, "as_of")
     return Outputs(spark, run).days(

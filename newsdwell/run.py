@@ -49,6 +49,10 @@ class Run:
     def time_ms(self) -> int:
         return epoch_ms(self.time)
 
+    def stamp(self) -> Column:
+        """The run time in epoch milliseconds, with which published documents are marked."""
+        return F.lit(self.time_ms).cast("long")
+
     @property
     def day(self) -> date:
         return self.time.date()

@@ -18,7 +18,7 @@ from newsdwell.plans.features.publish import feature_refresh_run
 from newsdwell.plans.interests.profiles import label_matrix, stability_by_device
 from newsdwell.plans.interests.weights import weigh_interests
 from newsdwell.plans.reading.audience import select_audience
-from newsdwell.plans.reading.engagement import keep_engaged, regular_readers
+from newsdwell.plans.reading.engagement import judge_engagement, regular_readers
 
 
 def test_a_read_at_exactly_the_threshold_is_not_engaged(spark):
@@ -26,7 +26,8 @@ def test_a_read_at_exactly_the_threshold_is_not_engaged(spark):
     reads = spark.createDataFrame(
         [*short, ("d", "equal", 10.0), ("d", "above", 10.5)], "device_id string, story_id string, seconds double"
     )
-    assert keep_engaged(reads).collect() == [("d", "above", 10.5, 4.1)]
+    engaged = judge_engagement(reads, reads.select("story_id").distinct()).where("is_engaged")
+    assert engaged.collect() == [("d", "above", 10.5, 20.5, 5, True)]
 
 
 def test_reader_classes_change_after_144_and_at_9630_reads(spark, tables_of):

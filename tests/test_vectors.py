@@ -15,7 +15,7 @@ from newsdwell.operators.neighbors import approximate_neighbors, exact_neighbors
 from newsdwell.operators.projection import principal_axes
 from newsdwell.plans.clusters import refresh
 from newsdwell.plans.serving import open_device_store
-from newsdwell.plans.stories.similarity import score_documents, similarity_strips
+from newsdwell.plans.stories.similarity import SimilarityMatrix
 from newsdwell.sinks.outputs import Outputs
 from tests.compare import assert_same_rows, run_spec
 
@@ -117,7 +117,7 @@ def test_similarity_documents_are_whole_across_tiles(spark):
     matrix = np.random.default_rng(5).random((60, 4))
     vectors = frame_of(spark, matrix).withColumnRenamed("id", "story_id")
     times = spark.createDataFrame([("v00000", 3.0)], "story_id string, mean_seconds double")
-    documents = sorted(score_documents(similarity_strips(vectors, times, 4, tile_side=7)).collect())
+    documents = sorted(SimilarityMatrix(vectors, times, 4, tile_side=7).documents().collect())
     found = [[score for _, score in sorted(json.loads(document.scores).items())] for document in documents]
     shares = cosines_of(matrix) / cosines_of(matrix).sum(axis=1, keepdims=True)
     np.testing.assert_allclose(found, shares * ([3] + [1] * 59))
