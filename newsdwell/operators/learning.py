@@ -11,7 +11,8 @@ from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.util import HasTrainingSummary
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdwell.operators.bounded import collect_bounded
@@ -57,10 +58,17 @@ def training_frame(rows: DataFrame, keys: Sequence[str], row_count: int, **colum
 
 def with_prediction(rows: DataFrame, model: Model, features: str, prediction: Column) -> DataFrame:
     """Apply the model to an array column and add one expression over the model's output columns."""
+    _drop_training_summary(model)
     packed = rows.select(F.struct(*rows.columns).alias("_row"), array_to_vector(features).alias("features"))
     return model.transform(packed).select("_row.*", prediction)
 
 
+def _drop_training_summary(model: Model) -> None:
+    """A summary drags the session into every task, which fails once the session has observed metrics."""
+    if isinstance(model, HasTrainingSummary):
+        model._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+
+
 def scaled_network(layers: Sequence[int], iterations: int, seed: int) -> Pipeline:
     """A feed-forward classifier on standardised features. Stopping early is its only regularisation."""
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)

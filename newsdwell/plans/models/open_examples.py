@@ -40,13 +40,13 @@ def count_labels(examples: DataFrame) -> tuple[int, int]:
     return ignored, opened
 
 
-def balance_labels(examples: DataFrame, seed: int) -> DataFrame:
-    """Keep every open and about as many of the ignored examples, with each label's ``class_weight``.
+def balance_labels(examples: DataFrame, seed: int, thin_out: bool = True) -> DataFrame:
+    """Add the ``class_weight`` that would balance the labels, and thin out the ignored examples.
 
-    The weights are those that would balance the examples before sampling.
+    Thinning keeps every open and about as many of the others. The weights are those before it.
     """
     ignored, opened = count_labels(examples)
-    one_in = max(1, ignored // opened) if opened else 1
+    one_in = max(1, ignored // opened) if opened and thin_out else 1
     is_open = F.col("label") == 1
     sample = examples.where(is_open | (uniform_draw("balance", seed, *PAIR) < 1 / one_in))
     labels = (ignored > 0) + (opened > 0)

@@ -21,6 +21,9 @@ from newsdwell.sinks.outputs import Outputs
 from newsdwell.sinks.scratch import materialize
 from newsdwell.sources.tables import Tables
 
+# The elements of a vector are strongly correlated; a light penalty keeps their coefficients stable.
+RIDGE_STRENGTH = 0.05
+
 
 def score_opens(examples: DataFrame, training: DataFrame, classifier: Estimator) -> DataFrame:
     """Fit the classifier to ``training`` and replace the examples' features by score and prediction.
@@ -29,9 +32,10 @@ def score_opens(examples: DataFrame, training: DataFrame, classifier: Estimator)
     """
     ignored, opened = count_labels(training)
     if ignored and opened:
-        frame = training_frame(
-            training, PAIR, ignored + opened, features=array_to_vector("features"), label=F.col("label")
-        )
+        columns = {"features": array_to_vector("features"), "label": F.col("label")}
+        if "class_weight" in training.columns:
+            columns["class_weight"] = F.col("class_weight")
+        frame = training_frame(training, PAIR, ignored + opened, **columns)
         open_score = vector_to_array(F.col("probability"))[1].alias("open_score")
         scored = with_prediction(examples, classifier.fit(frame), "features", open_score)
     else:
@@ -39,18 +43,26 @@ def score_opens(examples: DataFrame, training: DataFrame, classifier: Estimator)
     return scored.withColumn("prediction", flag(F.col("open_score") > 0.5)).drop("features")
 
 
-def _fit_and_report(spark: SparkSession, data_dir: str, run: Run, name: str, classifier: Estimator) -> DataFrame:
+def _fit_and_report(
+    spark: SparkSession, data_dir: str, run: Run, name: str, classifier: Estimator, thin_out: bool = True
+) -> DataFrame:
     examples = materialize(open_examples(Tables(spark, data_dir), run))
-    training = balance_labels(examples.where(in_training_period()), run.seed)
+    training = balance_labels(examples.where(in_training_period()), run.seed, thin_out)
     scored = materialize(score_opens(examples, training, classifier))
     Outputs(spark, run).report(name, binary_metrics(scored, "period_name"))
     return scored
 
 
-def open_logistic_model(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Predict opens with logistic regression, and report its quality per period."""
-    classifier = LogisticRegression(regParam=0.05, tol=1e-4)
-    return _fit_and_report(spark, data_dir, run, "open_logistic_model", classifier)
+def open_logistic_model(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, weigh_classes: bool = False
+) -> DataFrame:
+    """Predict opens with logistic regression, and report its quality per period.
+
+    With ``weigh_classes``, the labels are balanced by weights over all training rows instead of by sampling.
+    """
+    weights = {"weightCol": "class_weight"} if weigh_classes else {}
+    classifier = LogisticRegression(regParam=RIDGE_STRENGTH, tol=1e-4, **weights)
+    return _fit_and_report(spark, data_dir, run, "open_logistic_model", classifier, thin_out=not weigh_classes)
 
 
 def open_logistic_roc(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

@@ -19,7 +19,7 @@ class Run:
     repeated with the same result.
 
     Attributes:
-        time: Run time in UTC, without a zone.
+        time: Run time in UTC, without a zone. The default is where the sample tables end.
         output_root: Folder for everything the job writes. Without one, the job writes to a new
             folder under the session's checkpoint directory.
         database: Catalog database in which the job registers its tables.

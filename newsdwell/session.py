@@ -26,6 +26,7 @@ STARTUP_SETTINGS = {
     # An application with one session needs no class loader per session, which slows code generation.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from newsdwell.run import Run
@@ -69,14 +69,14 @@ class Outputs:
 
     def days(self, name: str, rows: DataFrame, day_column: str, days: Iterable[date]) -> DataFrame:
         """Replace the Parquet folders of the given days and leave all other days alone."""
-        days = set(days)
-        written = Observation()
-        observed = rows.observe(written, F.collect_set(day_column).alias("days"))
-        writer = _overwriter(observed, [day_column]).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name))
-        for empty_day in days - set(written.get["days"]):
-            self.write_parquet(f"{name}/{day_column}={empty_day}", rows.drop(day_column).limit(0))
-        return self._read_parquet(name, rows).where(F.col(day_column).isin(*days))
+        folders = {day: f"{name}/{day_column}={day}" for day in days}
+        old_files = {day: files.matching(self.spark, self.path(f"{folder}/part-*")) for day, folder in folders.items()}
+        _overwriter(rows, [day_column]).option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+        for day, old in old_files.items():
+            # The write passes over a day that has no rows this time.
+            if old and files.exists(self.spark, old[0]):
+                self.write_parquet(folders[day], rows.drop(day_column).limit(0))
+        return self._read_parquet(name, rows).where(F.col(day_column).isin(*folders))
 
     def json(self, name: str, rows: DataFrame, compression: str = "gzip") -> DataFrame:
         _overwriter(rows, ()).json(self.path(name), compression=compression)

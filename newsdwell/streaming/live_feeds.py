@@ -48,13 +48,14 @@ def start_open_rates(
 
     Showings are raised to opens per device, so a story's totals cannot simply be incremented.
     """
-    schema = "device_id string, story_id string, cluster_id bigint, shown bigint, opened bigint"
+    schema = "device_id string, story_id string, shown bigint, opened bigint"
     pairs = KeyedTable(outputs.spark, outputs.path("live_open_rate_pairs"), PAIR, schema)
     rates = open_rates_table(outputs)
 
     def upsert(changed: DataFrame) -> None:
-        touched = pairs.upsert(attach(changed, clusters, "device_id")).select("story_id").distinct()
-        rates.upsert(open_rates(keep_stories(pairs.read(), touched)).withColumnRenamed("pair_count", "device_count"))
+        touched = pairs.upsert(changed).select("story_id").distinct()
+        clustered = attach(keep_stories(pairs.read(), touched), clusters, "device_id")
+        rates.upsert(open_rates(clustered).withColumnRenamed("pair_count", "device_count"))
 
     return start_updates(count_live_notifications(live_notifications(flat_lines)).drop("seconds"), upsert, progress)
 

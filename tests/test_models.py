@@ -5,11 +5,13 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from newsdwell import Run
 from newsdwell.operators.metrics import per_class_metrics, roc_curve
 from newsdwell.plans.models.levels import predict_levels
-from newsdwell.plans.models.open_models import score_opens
+from newsdwell.plans.models.open_models import open_logistic_model, score_opens
 from newsdwell.plans.models.read_time import predict_seconds
 from tests.compare import assert_same_rows, run_spec
 
@@ -48,6 +50,13 @@ def test_open_models_rank_later_opens_above_chance(finished, large, name, least_
     assert report.accuracy["test"] == pytest.approx((tested.label == tested.prediction).mean())
 
 
+def test_class_weights_balance_the_labels_like_sampling_does(spark, large, run):
+    rows = open_logistic_model(spark, large, run, weigh_classes=True).toArrow().to_pandas()
+    mean_by_label = rows.query("period_name == 'train'").groupby("label").open_score.mean()
+    assert mean_by_label.mean() == pytest.approx(0.5, abs=0.01)
+    assert area_under_curve(rows.query("period_name == 'test'")) >= 0.62
+
+
 def test_the_roc_curve_matches_the_scores(finished, large):
     scores = finished("open_logistic_model", large).frame
     for period, curve in finished("open_logistic_roc", large).frame.groupby("period_name"):
@@ -148,3 +157,8 @@ def test_with_one_class_or_none_there_is_nothing_to_fit(examples, trained_on, sc
 def test_without_training_rows_no_time_is_predicted(examples):
     predicted = predict_seconds(examples.where("period_name = 'test'"), {"guess": LinearRegression()})
     assert [row.guess for row in predicted.collect()] == [None]
+
+
+def test_models_score_in_a_session_that_has_observed_metrics(examples):
+    examples.observe(Observation(), F.count("*")).collect()
+    assert all(row.prediction == row.label for row in score_opens(examples, examples, LogisticRegression()).collect())
