@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Model, Pipeline
 from pyspark.ml.classification import MultilayerPerceptronClassifier
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdwell.operators.bounded import collect_bounded
+from newsdwell.session import side_by_side
 from newsdwell.sinks.scratch import checkpoint
 
 ROWS_PER_PARTITION = 100_000
@@ -76,7 +78,12 @@ def scaled_network(layers: Sequence[int], iterations: int, seed: int) -> Pipelin
     return Pipeline(stages=[scaler, network])
 
 
-def fit_kmeans(vectors: DataFrame, key: str, row_count: int, clusters: int, seed: int, iterations: int) -> KMeansModel:
-    """Fit k-means with two or more clusters to the column ``embedding``."""
+def fit_kmeans(
+    vectors: DataFrame, key: str, row_count: int, clusters: int, seed: int, iterations: int, starts: int = 1
+) -> KMeansModel:
+    """Fit k-means with two or more clusters to the column ``embedding``, and keep the best of the starts."""
     training = training_frame(vectors, [key], row_count, features=array_to_vector("embedding"))
-    return KMeans(k=clusters, seed=seed, maxIter=iterations, solver="block").fit(training)
+    attempts = (KMeans(k=clusters, seed=seed + start, maxIter=iterations, solver="block") for start in range(starts))
+    models = side_by_side(vectors.sparkSession, *(partial(attempt.fit, training) for attempt in attempts))
+    # Costs are compared at nine digits, so that the order of a sum cannot decide between equal fits.
+    return min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))

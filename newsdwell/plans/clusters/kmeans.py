@@ -20,6 +20,9 @@ from newsdwell.sources.tables import Tables
 MAX_CLUSTERS = 200
 DEVICES_PER_CLUSTER = 10
 KMEANS_ITERATIONS = 20
+# Among few clusters one badly seeded centre spoils much, so several starts are tried.
+FEW_CLUSTERS = 50
+STARTS_WITH_FEW_CLUSTERS = 4
 
 
 def cluster_devices(vectors: DataFrame, seed: int, max_clusters: int = MAX_CLUSTERS) -> DataFrame:
@@ -28,7 +31,8 @@ def cluster_devices(vectors: DataFrame, seed: int, max_clusters: int = MAX_CLUST
     clusters = min(max_clusters, math.ceil(devices / DEVICES_PER_CLUSTER))
     if clusters < 2:
         return vectors.withColumn("cluster_id", F.lit(0).cast("long"))
-    model = fit_kmeans(vectors, "device_id", devices, clusters, seed, KMEANS_ITERATIONS)
+    starts = STARTS_WITH_FEW_CLUSTERS if clusters <= FEW_CLUSTERS else 1
+    model = fit_kmeans(vectors, "device_id", devices, clusters, seed, KMEANS_ITERATIONS, starts)
     return with_prediction(vectors, model, "embedding", F.col("prediction").cast("long").alias("cluster_id"))
 
 
