@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import add, and_, or_
 
@@ -55,6 +55,20 @@ def comparable(value: ColumnOrName) -> Column:
     return F.round(value, COMPARED_DECIMALS)
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, for a value that a lambda inside it would otherwise compute for every element."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def first_per_run(entries: Column, field: str) -> Column:
+    """Of a list of structs sorted by ``field``, the first entry for each value of it."""
+
+    def keep_firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, index: ~entry[field].eqNullSafe(F.get(ordered, index - 1)[field]))
+
+    return evaluated_once(entries, keep_firsts)
+
+
 def sum_where(condition: Column, value: ColumnOrName) -> Column:
     """Aggregate: sum over the rows that meet the condition, null if there are none."""
     return F.sum(F.when(condition, as_column(value)))

@@ -1,8 +1,4 @@
-"""Arithmetic on ``array<double>`` columns.
-
-What runs once per read is spelled out per element. Lambda functions would be shorter, but Spark
-interprets them, while these expressions compile into the surrounding stage.
-"""
+"""Arithmetic on ``array<double>`` columns."""
 
 from __future__ import annotations
 
@@ -11,7 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsdwell.functions.columns import ColumnOrName, add_all, as_column
+from newsdwell.functions.columns import ColumnOrName, add_all, as_column, evaluated_once
 
 
 def elements(vector: ColumnOrName, dimensions: int) -> list[Column]:
@@ -28,33 +24,32 @@ def is_valid_vector(vector: ColumnOrName, dimensions: int) -> Column:
 
 
 def dot(left: ColumnOrName, right: ColumnOrName, dimensions: int) -> Column:
+    """Dot product. It runs once per read, so it is spelled out: Spark compiles that, but interprets lambdas."""
     return add_all(a * b for a, b in zip(elements(left, dimensions), elements(right, dimensions)))
 
 
-def norm(vector: ColumnOrName, dimensions: int) -> Column:
-    return F.sqrt(add_all(element * element for element in elements(vector, dimensions)))
+def norm(vector: ColumnOrName) -> Column:
+    """Euclidean length, without squares that could overflow or vanish."""
+    return F.aggregate(vector, F.lit(0.0), lambda length, element: F.hypot(length, element))
 
 
-def unit_vector(vector: ColumnOrName) -> Column:
-    """The vector scaled to length 1, or all zeros as it was. Meant for tables with a row per story."""
+def squared_distance(left: ColumnOrName, right: ColumnOrName) -> Column:
+    return F.aggregate(difference(left, right), F.lit(0.0), lambda total, gap: total + gap * gap)
 
-    def scaled(length: Column) -> Column:
-        return F.transform(vector, lambda element: F.zeroifnull(F.try_divide(element, length)))
 
-    return F.aggregate(vector, F.lit(0.0), lambda length, element: F.hypot(length, element), scaled)
+def difference(left: ColumnOrName, right: ColumnOrName) -> Column:
+    return F.zip_with(left, right, lambda a, b: a - b)
 
 
-def is_all_zero(vector: ColumnOrName) -> Column:
-    return (F.array_min(vector) == 0) & (F.array_max(vector) == 0)
+def divided(vector: ColumnOrName, divisor: ColumnOrName) -> Column:
+    return F.transform(vector, lambda element: element / as_column(divisor))
 
 
-def weighted_sum(
-    vector: ColumnOrName, weight: ColumnOrName, dimensions: int, divisor: Column | None = None
-) -> Column:
-    """Aggregate: element-wise sum of weight times vector, optionally over another aggregate.
+def unit_vector(vector: ColumnOrName) -> Column:
+    """The vector scaled to length 1, or all zeros as it was."""
+    length = F.when(is_all_zero(vector), 1.0).otherwise(norm(vector))
+    return evaluated_once(length, lambda divisor: divided(vector, divisor))
+
 
-    The buffer is ``dimensions`` doubles per group and combines map-side, however large the group.
-    """
-    weight = as_column(weight)
-    sums = [F.sum(weight * element) for element in elements(vector, dimensions)]
-    return F.array(*(sums if divisor is None else (total / divisor for total in sums)))
+def is_all_zero(vector: ColumnOrName) -> Column:
+    return (F.array_min(vector) == 0) & (F.array_max(vector) == 0)

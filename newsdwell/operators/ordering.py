@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from newsdwell.functions.columns import ColumnOrName
@@ -16,6 +16,11 @@ from newsdwell.operators.skew import attach, by_group_size
 from newsdwell.sinks.scratch import materialize
 
 
+def _whole(ordered: WindowSpec) -> WindowSpec:
+    """All rows of the group under the same order, so that one sort serves both windows."""
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, number: str
 ) -> DataFrame:
@@ -42,22 +47,27 @@ def running_count_by_range(
     ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     range_keys = [*keys, "_range"]
 
-    # This table has at most one row per group plus one per shuffle partition.
     ranges = Window.partitionBy(*keys).orderBy("_range")
-    all_ranges = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sizes = ranged.groupBy(*range_keys).agg(F.sum(weight).alias("_size"))
-    offsets = sizes.select(
-        *range_keys,
-        (F.sum("_size").over(ranges) - F.col("_size")).alias("_offset"),
-        F.sum("_size").over(all_ranges).alias("group_size"),
+    size = F.col("_size")
+    offsets = (
+        ranged.groupBy(*range_keys)
+        .agg(F.sum(weight).alias("_size"))
+        .withColumns({"_offset": F.sum(size).over(ranges) - size, "_total": F.sum(size).over(_whole(ranges))})
     )
-
-    so_far = Window.partitionBy(*range_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    counted = ranged.withColumn("rows_before", F.sum(weight).over(so_far) - weight)
-    return (
-        attach(counted, F.broadcast(offsets), range_keys)
-        .withColumn("rows_before", F.col("rows_before") + F.col("_offset"))
-        .drop("_range", "_offset")
+    # Only groups that cross a range bound need an offset: at most two rows per shuffle partition.
+    crossing = F.broadcast(offsets.where(F.col("_total") > size))
+
+    own_range = Window.partitionBy(*range_keys).orderBy(*order)
+    counted = ranged.withColumns(
+        {
+            "rows_before": F.sum(weight).over(own_range.rowsBetween(Window.unboundedPreceding, 0)) - weight,
+            "group_size": F.sum(weight).over(_whole(own_range)),
+        }
+    )
+    return attach(counted, crossing, range_keys, "left").select(
+        *rows.columns,
+        (F.col("rows_before") + F.zeroifnull("_offset")).alias("rows_before"),
+        F.coalesce("_total", "group_size").alias("group_size"),
     )
 
 
@@ -92,10 +102,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
 
 def _number_in_one_task(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     group = Window.partitionBy(*keys).orderBy(*order)
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.withColumns(
-        {"row_no": F.row_number().over(group).cast("long"), "group_size": F.count("*").over(whole_group)}
-    )
+    row_no, group_size = F.row_number().over(group).cast("long"), F.count("*").over(_whole(group))
+    return rows.withColumns({"row_no": row_no, "group_size": group_size})
 
 
 def _number_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsdwell.functions.vectors import weighted_sum
 from newsdwell.operators.kernels import to_matrix, to_vectors, unit_rows
+from newsdwell.operators.vector_sums import count_and_total
 
 # A direction with less variance than this is taken to have none.
 SMALLEST_VARIANCE = 1e-12
@@ -49,12 +49,6 @@ def principal_axes(vectors: DataFrame, dimensions: int, count: int) -> Principal
     return PrincipalAxes(mean, directions * np.sign(peaks) * (variances >= SMALLEST_VARIANCE), variances)
 
 
-def count_and_total(vectors: DataFrame, dimensions: int) -> tuple[int, np.ndarray]:
-    """The number of vectors and their sum."""
-    count, total = vectors.select(F.count("*"), weighted_sum("embedding", F.lit(1), dimensions)).first()
-    return count, np.array(total) if count else np.zeros(dimensions)
-
-
 def mean_and_covariance(vectors: DataFrame, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     """Mean and sample covariance in two passes; centring first keeps a far-off mean from costing digits."""
     count, total = count_and_total(vectors, dimensions)

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdwell.functions.text import words
-from newsdwell.functions.vectors import norm, unit_vector, weighted_sum
+from newsdwell.functions.vectors import difference, divided, norm, unit_vector
 from newsdwell.operators.kernels import to_vectors, unit_rows
-from newsdwell.operators.projection import count_and_total
 from newsdwell.operators.skew import attach
+from newsdwell.operators.vector_sums import count_and_total, sum_vectors
 
 WINDOW_TOKENS = 512
 # A word's vector is drawn toward the mean as if this many more, average, texts contained it.
@@ -78,15 +78,15 @@ def encode_like_examples(texts: DataFrame, key: str, examples: DataFrame, dimens
     count, total = count_and_total(examples, dimensions)
     mean = F.lit((total / max(count, 1)).tolist())
 
-    offsets = examples.select("text", F.zip_with("embedding", mean, lambda own, usual: own - usual).alias("offset"))
-    shrunk = weighted_sum("offset", F.lit(1), dimensions, F.count("*") + WORD_PRIOR_TEXTS)
-    vocabulary = _distinct_words(offsets).groupBy("word").agg(shrunk.alias("offset"))
-    telling = vocabulary.withColumn("weight", norm("offset", dimensions) ** 2).where(F.col("weight") > 0)
+    offsets = examples.select("text", difference("embedding", mean).alias("embedding"))
+    shrunk = divided("embedding", F.col("vector_count") + WORD_PRIOR_TEXTS)
+    vocabulary = sum_vectors(_distinct_words(offsets), ["word"], dimensions).select("word", shrunk.alias("embedding"))
+    weighted = attach(_distinct_words(texts), vocabulary.withColumn("weight", norm("embedding") ** 2), "word")
 
-    blend = weighted_sum("offset", "weight", dimensions, F.sum("weight"))
-    found = attach(_distinct_words(texts.select(key, "text")), telling, "word").groupBy(key).agg(blend.alias("offset"))
-    position = F.coalesce(F.zip_with("offset", mean, lambda own, usual: own + usual), mean)
-    return texts.join(found, key, "left").withColumn("embedding", unit_vector(position)).drop("text", "offset")
+    sums = sum_vectors(weighted, [key], dimensions, "weight").where(F.col("total_weight") > 0)
+    position = F.zip_with("embedding", mean, lambda offset, usual: usual + offset / F.col("total_weight"))
+    placed = texts.drop("text").join(sums.select(key, position.alias("embedding")), key, "left")
+    return placed.withColumn("embedding", unit_vector(F.coalesce("embedding", mean)))
 
 
 def _distinct_words(texts: DataFrame) -> DataFrame:

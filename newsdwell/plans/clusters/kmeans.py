@@ -7,10 +7,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdwell.functions.columns import add_all
-from newsdwell.functions.vectors import elements, weighted_sum
+from newsdwell.functions.vectors import divided, squared_distance
 from newsdwell.operators.learning import fit_kmeans, with_prediction
 from newsdwell.operators.skew import attach
+from newsdwell.operators.vector_sums import sum_vectors
 from newsdwell.plans.entities import stored_device_vectors
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.sinks.outputs import Outputs
@@ -38,10 +38,9 @@ def cluster_devices(vectors: DataFrame, seed: int, max_clusters: int = MAX_CLUST
 
 def with_squared_distance(members: DataFrame, dimensions: int) -> DataFrame:
     """Add each vector's squared distance from the mean of its cluster."""
-    centre = weighted_sum("embedding", F.lit(1), dimensions, F.count("*"))
-    centres = members.groupBy("cluster_id").agg(centre.alias("centre"))
-    gaps = (own - mean for own, mean in zip(elements("embedding", dimensions), elements("centre", dimensions)))
-    distance = add_all(gap * gap for gap in gaps)
+    sums = sum_vectors(members, ["cluster_id"], dimensions)
+    centres = sums.select("cluster_id", divided("embedding", "vector_count").alias("centre"))
+    distance = squared_distance("embedding", "centre")
     return attach(members, centres, "cluster_id").select(*members.columns, distance.alias("squared_distance"))
 
 

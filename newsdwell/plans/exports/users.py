@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsdwell.functions.columns import first_per_run
 from newsdwell.functions.text import non_blank, parse_timestamp
-from newsdwell.functions.time import to_epoch_ms
+from newsdwell.functions.time import EPOCH, to_epoch_ms, utc_literal
 from newsdwell.plans.entities import HOUSE_APP, master_rows
 from newsdwell.plans.exports.export_day import export_cutoff_ms, export_folder
 from newsdwell.run import DEFAULT_RUN, Run
@@ -28,15 +29,20 @@ _COPIED_COLUMNS = (
 )
 
 
-def _sortable_verdict(entry: Column) -> Column:
-    """A verdict whose fields sort newest first, then by topic, then by color with null last."""
-    return F.struct(
-        entry.sync_time.isNull().alias("is_undated"),
-        (F.expr("TIMESTAMP_NTZ '1970-01-01'") - entry.sync_time).alias("age"),
-        F.lower(entry.tag_id).alias("topic"),
-        entry.color.isNull().alias("is_colorless"),
-        F.upper(entry.color).alias("color"),
-    )
+def _latest_verdicts() -> Column:
+    """Each topic's latest verdict, newest first. Undated ones are oldest; of equals, the smallest color counts."""
+
+    def by_topic(entry: Column) -> Column:
+        age = F.struct(entry.sync_time.isNull(), utc_literal(EPOCH) - entry.sync_time)
+        topic, color = F.lower(entry.tag_id), F.upper(entry.color)
+        return F.struct(topic.alias("topic"), age.alias("age"), color.isNull(), color.alias("color"))
+
+    def by_age(verdict: Column) -> Column:
+        return F.struct(*(verdict[field].alias(field) for field in ("age", "topic", "color")))
+
+    with_topic = F.filter("relevancy", lambda entry: entry.tag_id.isNotNull())
+    latest = first_per_run(F.sort_array(F.transform(with_topic, by_topic)), "topic")
+    return F.sort_array(F.transform(latest, by_age))
 
 
 def summarize_profiles(device_profiles: DataFrame) -> DataFrame:
@@ -44,23 +50,15 @@ def summarize_profiles(device_profiles: DataFrame) -> DataFrame:
 
     All of a device's verdicts lie in its one document, so this needs no shuffle.
     """
-    with_topic = F.filter("relevancy", lambda entry: entry.tag_id.isNotNull())
-    place = F.coalesce(*map(non_blank, ("sub_district_code", "district_code", "state_code")))
-    ordered = device_profiles.select(
-        "device_id",
-        F.when(F.col("app_name") == HOUSE_APP, place).alias("place"),
-        F.sort_array(F.transform(with_topic, _sortable_verdict)).alias("verdicts"),
-    ).withColumn("topics", F.col("verdicts.topic"))
-    latest = F.transform(
-        F.array_distinct("topics"),
-        lambda topic: F.element_at("verdicts", F.array_position("topics", topic).cast("int")),
-    )
 
     def topics_of(color: str) -> Column:
         return F.nullif(F.filter("latest", lambda verdict: verdict.color == color.upper()).topic, F.array())
 
-    return ordered.withColumn("latest", latest).select(
-        "device_id", "place", *(topics_of(color).alias(color) for color in VERDICT_COLORS)
+    place = F.coalesce(*map(non_blank, ("sub_district_code", "district_code", "state_code")))
+    return device_profiles.withColumn("latest", _latest_verdicts()).select(
+        "device_id",
+        F.when(F.col("app_name") == HOUSE_APP, place).alias("place"),
+        *(topics_of(color).alias(color) for color in VERDICT_COLORS),
     )
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdwell.functions.columns import NEAR_ZERO
-from newsdwell.functions.vectors import weighted_sum
+from newsdwell.functions.vectors import divided
 from newsdwell.operators.quantiles import exact_quantiles
 from newsdwell.operators.skew import attach
+from newsdwell.operators.vector_sums import sum_vectors
 from newsdwell.plans.entities import story_vectors, with_master_columns
 from newsdwell.plans.features.reads import load_recent_reads
 from newsdwell.run import DEFAULT_RUN, Run
@@ -25,11 +26,9 @@ def with_deviation(reads: DataFrame) -> DataFrame:
 
 def deviation_vectors(reads: DataFrame, vectors: DataFrame, dimensions: int) -> DataFrame:
     """Each device's story vectors averaged by deviation. Deviations that cancel out divide by 1."""
-    total = F.sum("deviation")
-    divisor = F.when(F.abs(total) > NEAR_ZERO, total).otherwise(1.0)
-    embedding = weighted_sum("embedding", "deviation", dimensions, divisor)
-    weighted = attach(with_deviation(reads), vectors, "story_id")
-    return weighted.groupBy("device_id").agg(embedding.alias("embedding"), total.alias("total_weight"))
+    sums = sum_vectors(attach(with_deviation(reads), vectors, "story_id"), ["device_id"], dimensions, "deviation")
+    divisor = F.when(F.abs("total_weight") > NEAR_ZERO, F.col("total_weight")).otherwise(1.0)
+    return sums.select("device_id", divided("embedding", divisor).alias("embedding"), "total_weight")
 
 
 def replace_vector_table(reads: DataFrame, tables: Tables, outputs: Outputs, run: Run) -> DataFrame:

@@ -12,7 +12,7 @@ from newsdwell.functions.events import app_language, has_device, is_outside_side
 from newsdwell.functions.time import Days, clock_day, is_seconds_clock
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.sinks.outputs import Outputs
-from newsdwell.sources.day_folders import days_to_scan, read_day_folders, write_day_folders
+from newsdwell.sources.day_folders import days_to_scan, read_day_folders, update_day_folders
 from newsdwell.sources.tables import Tables
 
 # Days whose event folders are known to be damaged.
@@ -59,7 +59,7 @@ def dated_view_scan(
         "device_id", "app_name", "platform", "tenant", "feed_category", "time_spent", "event_date"
     )
     archive = Outputs(spark, run).path("views_by_day")
-    write_day_folders(views, archive)
+    update_day_folders(views, archive)
     days = days_to_scan(requested, run.day, padding, bad_days)
     return count_views_by_audience(read_day_folders(spark, archive, views.schema, days))
 

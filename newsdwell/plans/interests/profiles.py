@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdwell.functions.categories import CORE_CATEGORIES, is_core
-from newsdwell.functions.columns import flag
+from newsdwell.functions.columns import ColumnOrName, first_per_run, flag
 from newsdwell.operators.reshape import gather
 from newsdwell.plans.entities import notifiable_devices
 from newsdwell.plans.interests.ranks import monthly_panel
@@ -81,25 +81,19 @@ def as_documents(profiles: DataFrame) -> DataFrame:
     )
 
 
-def with_tidy_labels(documents: DataFrame) -> DataFrame:
-    """Make ``category_group`` a sorted list with one complete entry, the largest, per category."""
-    complete = F.filter("category_group", lambda entry: entry.category.isNotNull() & entry.label.isNotNull())
-    ordered = documents.withColumn("category_group", F.sort_array(F.coalesce(complete, F.array())))
-
-    def is_last_of_category(entry: Column, index: Column) -> Column:
-        return ~entry.category.eqNullSafe(F.get("category_group", index + 1).category)
-
-    return ordered.withColumn("category_group", F.filter("category_group", is_last_of_category))
+def tidy_labels(entries: ColumnOrName) -> Column:
+    """A list of category labels in sorted order, with one complete entry, the largest, per category."""
+    complete = F.filter(entries, lambda entry: entry.category.isNotNull() & entry.label.isNotNull())
+    return F.reverse(first_per_run(F.sort_array(F.coalesce(complete, F.array()), asc=False), "category"))
 
 
 def upsert_profiles(store: KeyedTable, profiles: DataFrame) -> None:
     """Set each device's core labels and keep its other ones, or clear all if it dislikes everything."""
-    stored = store.read().select("device_id", "category_group")
     others = F.coalesce(F.filter("category_group", lambda entry: ~is_core(entry.category)), F.array())
     core = F.array(*(F.struct(F.lit(name).alias("category"), F.col(name).alias("label")) for name in CORE_CATEGORIES))
-    merged = profiles.join(stored, "device_id", "left").withColumn("category_group", F.concat(others, core))
-    labels = F.when(~F.col("all_negative"), F.col("category_group")).alias("category_group")
-    changes = with_tidy_labels(merged).select("device_id", labels, "created_ms", "updated_ms")
+    labels = F.when(~F.col("all_negative"), tidy_labels(F.concat(others, core)))
+    with_stored = profiles.join(store.read().select("device_id", "category_group"), "device_id", "left")
+    changes = with_stored.select("device_id", labels.alias("category_group"), "created_ms", "updated_ms")
     store.upsert(changes, only_on_insert=["created_ms"])
 
 
@@ -134,10 +128,7 @@ def notification_profile_upsert(spark: SparkSession, data_dir: str, run: Run = D
     tables = Tables(spark, data_dir)
     store = open_device_store(tables, Outputs(spark, run))
     upsert_profiles(store, notification_profiles(tables, run))
-    return with_tidy_labels(store.read()).select(
-        "device_id",
-        F.col("category_group.category").alias("categories"),
-        F.col("category_group.label").alias("labels"),
-        "created_ms",
-        "updated_ms",
+    entries = tidy_labels("category_group")
+    return store.read().select(
+        "device_id", entries.category.alias("categories"), entries.label.alias("labels"), "created_ms", "updated_ms"
     )

@@ -62,10 +62,13 @@ def judged_history(tables: Tables, run: Run) -> DataFrame:
 def with_idf(stories: DataFrame, devices: str, *scope: str) -> DataFrame:
     """Add the rarity weight ``ln(stories with a device / devices of this story)``, null without any.
 
-    ``stories`` has one row per story and scope and is read twice.
+    ``stories`` has one row per story and scope and is read twice. Scopes are the few days of a run.
     """
     totals = stories.groupBy(*scope).agg(F.count_if(F.col(devices) > 0).alias("_stories"))
-    counted = attach(stories, totals, scope) if scope else stories.withColumn("_stories", totals.scalar())
+    if scope:
+        counted = stories.join(F.broadcast(totals), list(scope))
+    else:
+        counted = stories.withColumn("_stories", totals.scalar())
     return counted.withColumn("idf", F.ln(F.try_divide("_stories", devices))).drop("_stories")
 
 

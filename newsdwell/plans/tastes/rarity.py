@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from newsdwell.functions.columns import any_of, max_where
 from newsdwell.functions.time import Days, midnight, strictly_between
-from newsdwell.functions.vectors import weighted_sum
+from newsdwell.functions.vectors import divided
 from newsdwell.operators.reshape import gather
 from newsdwell.operators.skew import attach
+from newsdwell.operators.vector_sums import sum_vectors
 from newsdwell.plans.entities import PAIR, eligible_articles, english_story_events, story_vectors
 from newsdwell.plans.ingest.live_feeds import live_reads
 from newsdwell.plans.reading.engagement import judge_engagement, with_idf
@@ -28,17 +29,13 @@ LOOKBACK_DAYS = 41
 
 
 def rarity_weighted_vectors(choices: DataFrame, vectors: DataFrame, dimensions: int, *scope: str) -> DataFrame:
-    """Per device, the number of its ``choices`` with a vector and their mean of idf times vector."""
+    """Per device, the ``vector_count`` of its chosen stories and their mean of idf times vector."""
     choices = materialize(choices.select(*scope, *PAIR))
     story = [*scope, "story_id"]
     audiences = choices.groupBy(*story).agg(F.count_distinct("device_id").alias("devices"))
     weighted = with_idf(audiences, "devices", *scope).join(vectors, "story_id")
-    count = F.count("*")
-    return (
-        attach(choices, weighted, story)
-        .groupBy(*scope, "device_id")
-        .agg(count.alias("choices"), weighted_sum("embedding", "idf", dimensions, count).alias("embedding"))
-    )
+    sums = sum_vectors(attach(choices, weighted, story), [*scope, "device_id"], dimensions, "idf")
+    return sums.withColumn("embedding", divided("embedding", "vector_count")).drop("total_weight")
 
 
 def engaged_reads_as_of(tables: Tables, as_of_days: Sequence[date]) -> DataFrame:
@@ -78,7 +75,7 @@ def notification_vectors(tables: Tables, run: Run) -> DataFrame:
     """Device vectors from the stories whose notifications were opened in the history period."""
     opens = count_by_period(tables, run, run.history).where(F.col("opened") > 0)
     vectors = story_vectors(tables.article_vectors, run.dimensions)
-    return rarity_weighted_vectors(opens, vectors, run.dimensions).withColumnRenamed("choices", "story_count")
+    return rarity_weighted_vectors(opens, vectors, run.dimensions).withColumnRenamed("vector_count", "story_count")
 
 
 def idf_device_vectors(
@@ -94,7 +91,7 @@ def idf_device_vectors(
     vectors = story_vectors(tables.article_vectors, run.dimensions)
     devices = rarity_weighted_vectors(engaged, vectors, run.dimensions, "as_of")
     return Outputs(spark, run).days(
-        "idf_device_vectors", devices.withColumnRenamed("choices", "read_count"), "as_of", days
+        "idf_device_vectors", devices.withColumnRenamed("vector_count", "read_count"), "as_of", days
     )
 
 

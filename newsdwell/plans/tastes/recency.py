@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from newsdwell.functions.columns import NEAR_ZERO
 from newsdwell.functions.events import IDLE_SECONDS
 from newsdwell.functions.time import DAY_MS
-from newsdwell.functions.vectors import weighted_sum
+from newsdwell.functions.vectors import divided
 from newsdwell.operators.skew import attach
+from newsdwell.operators.vector_sums import sum_vectors
 from newsdwell.plans.entities import PAIR, eligible_story_ids, english_story_events, keep_stories, story_vectors
 from newsdwell.plans.features.vectors import with_deviation
 from newsdwell.run import DEFAULT_RUN, Run
@@ -37,13 +38,9 @@ def decayed_vectors(reads: DataFrame, vectors: DataFrame, dimensions: int) -> Da
     """Each device's story vectors averaged by fading deviation; null where the weights cancel out."""
     age = reads.select(F.max("last_ms")).scalar() - F.col("last_ms")
     weighted = with_deviation(reads).select(*PAIR, (F.col("deviation") * F.exp(-age / DECAY_MS)).alias("weight"))
-    total = F.sum("weight")
-    embedding = F.when(F.abs(total) > NEAR_ZERO, weighted_sum("embedding", "weight", dimensions, total))
-    return (
-        attach(weighted, vectors, "story_id")
-        .groupBy("device_id")
-        .agg(F.count("*").alias("read_count"), embedding.alias("embedding"))
-    )
+    sums = sum_vectors(attach(weighted, vectors, "story_id"), ["device_id"], dimensions, "weight")
+    embedding = F.when(F.abs("total_weight") > NEAR_ZERO, divided("embedding", "total_weight"))
+    return sums.select("device_id", F.col("vector_count").alias("read_count"), embedding.alias("embedding"))
 
 
 def decayed_device_vectors(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

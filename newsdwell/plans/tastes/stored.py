@@ -34,7 +34,7 @@ def cut_into_shards(rows: DataFrame, key: str, shards: int) -> DataFrame:
 
 def score_affinity(reads: DataFrame, device_vectors: DataFrame, vectors: DataFrame, dimensions: int) -> DataFrame:
     """Dot product and cosine of each read's two vectors. Lengths are taken once per vector, not per read."""
-    length = norm("embedding", dimensions)
+    length = norm("embedding")
     paired = with_both_vectors(
         reads, device_vectors.withColumn("device_length", length), vectors.withColumn("story_length", length)
     ).withColumn("dot_product", dot("device_embedding", "story_embedding", dimensions))

@@ -6,15 +6,21 @@ from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsdwell.functions.time import Days
 from newsdwell.sources import files
 
 
-def write_day_folders(events: DataFrame, path: str) -> None:
-    """Write the events by ``event_date``. A busy day is split over several tasks and files."""
-    events.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)
+def update_day_folders(events: DataFrame, path: str) -> None:
+    """Write the days that have no folder yet, and again the newest that has, as it may have grown.
+
+    A busy day is split over several tasks and files.
+    """
+    closed = [folder.rpartition("=")[2] for folder in files.matching(events.sparkSession, f"{path}/event_date=*")][:-1]
+    new = events.where(~F.col("event_date").isin([*map(date.fromisoformat, closed)])).hint("rebalance", "event_date")
+    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path)
 
 
 def days_to_scan(requested: Days, today: date, padding: int = 0, bad_days: Collection[date] = ()) -> list[date]:

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from newsdwell import Tables
 from newsdwell.functions.time import Days
+from newsdwell.plans.ingest.live_feeds import raw_notification_ingest
 from newsdwell.sinks.keyed import KeyedTable
 from newsdwell.sinks.outputs import Outputs
 from newsdwell.sinks.scratch import CHECKPOINT_SETTING, materialize, shared_root
 from newsdwell.sources import feeds
-from newsdwell.sources.day_folders import days_to_scan, read_moved_day_folders, write_day_folders
+from newsdwell.sources.day_folders import days_to_scan, read_moved_day_folders, update_day_folders
 from newsdwell.sources.files import OwnFolders, qualified
 from tests.compare import assert_same_rows
 
@@ -122,12 +123,27 @@ def test_each_day_is_read_from_where_it_lies(spark, tmp_path):
     schema = "place string, event_date date"
     old, new = str(tmp_path / "old"), str(tmp_path / "new")
     for path in (old, new):
-        write_day_folders(spark.createDataFrame([(path, day) for day in Days(march(1), march(4))], schema), path)
+        update_day_folders(spark.createDataFrame([(path, day) for day in Days(march(1), march(4))], schema), path)
     events = read_moved_day_folders(spark, old, new, march(3), schema, [march(2), march(3), march(9)])
     assert contents(events) == [(new, march(3)), (old, march(2))]
     assert len(events.inputFiles()) == 2
 
 
+def test_closed_days_are_not_written_again(spark, tmp_path):
+    for version, last in ((1, 2), (2, 3)):
+        events = [(version, day) for day in Days(march(1), march(last))]
+        update_day_folders(spark.createDataFrame(events, "version int, event_date date"), str(tmp_path))
+    assert contents(spark.read.parquet(str(tmp_path))) == [(1, march(1)), (2, march(2)), (2, march(3))]
+
+
+def test_an_ingest_can_be_limited_to_some_hours(spark, tables_of, run):
+    # This feed line is made up for the test.
+    line = {"feed": "flat", "raw_line": '{"event_name": "Notification Shown", "device_id": "d", "hashId": "s-1"}'}
+    lines = [{**line, "folder_date": march(day), "folder_hour": hour} for day in (1, 2) for hour in range(4)]
+    counts = raw_notification_ingest(spark, tables_of(raw_lines=lines), run, days=[march(2)], hours=[0, 3])
+    assert contents(counts) == [(march(2), "d", "s", None, 2, 0)]
+
+
 def test_only_the_chosen_hours_are_opened(spark, tmp_path):
     landed = [(f"{day}/{hour}", march(day), hour) for day in (1, 2) for hour in (0, 1, 10)]
     landing = str(tmp_path / "landing")

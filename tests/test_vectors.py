@@ -13,6 +13,7 @@ import pytest
 from newsdwell import Run, Tables
 from newsdwell.operators.neighbors import approximate_neighbors, exact_neighbors
 from newsdwell.operators.projection import principal_axes
+from newsdwell.operators.vector_sums import count_and_total, sum_vectors
 from newsdwell.plans.clusters import refresh
 from newsdwell.plans.serving import open_device_store
 from newsdwell.plans.stories.similarity import SimilarityMatrix
@@ -40,6 +41,18 @@ def cosines_of(matrix: np.ndarray) -> np.ndarray:
     return units @ units.T
 
 
+@pytest.mark.parametrize("dimensions", [3, 131])
+def test_weighted_sums_of_short_and_long_vectors(spark, dimensions):
+    matrix = np.random.default_rng(6).normal(size=(30, dimensions))
+    rows = frame_of(spark, matrix).selectExpr("*", "int(right(id, 2)) % 2 AS side", "embedding[0] AS weight")
+    for side, count, total_weight, total in sum_vectors(rows, ["side"], dimensions, "weight").collect():
+        members = matrix[side::2]
+        assert (count, total_weight) == (15, pytest.approx(members[:, 0].sum()))
+        np.testing.assert_allclose(total, members[:, 0] @ members)
+    count, total = count_and_total(rows.where("side > 1"), dimensions)
+    assert (count, total.tolist()) == (0, [0] * dimensions)
+
+
 def test_whitened_story_vectors(finished, rough):
     vectors = matrix_of(run_spec("story_vectors", rough))
     directions, spreads = leading_directions(vectors, 16)
