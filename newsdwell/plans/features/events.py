@@ -35,6 +35,7 @@ FEATURES = {
     "dw": ("DW", OVERALL),
     "wnd": ("WND", OVERALL),
 }
+FEATURE_GRAINS = tuple(grain for grain in DEFAULT_GRAINS if (grain.name, OVERALL) in FEATURES.values())
 TRAINING_BUCKETS = 300
 
 
@@ -83,7 +84,7 @@ def with_story_age(reads: DataFrame, articles: DataFrame, run: Run) -> DataFrame
 
 def _with_both_sides(reads: DataFrame, week: DataFrame, run: Run) -> DataFrame:
     device_times, story_times = side_by_side(
-        reads.sparkSession, *(partial(typical_times, week, side.key, run) for side in (DEVICE, STORY))
+        reads.sparkSession, *(partial(typical_times, week, side.key, run, FEATURE_GRAINS) for side in (DEVICE, STORY))
     )
     return with_typical_times(with_typical_times(reads, DEVICE, device_times, run), STORY, story_times, run)
 

@@ -17,7 +17,7 @@ O      all time
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Hashable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -78,6 +78,11 @@ class Grain:
             if not isinstance(count, int) or count < 1:
                 raise ValueError(f"grain {self.name}: the number of instances must be a positive integer")
 
+    @property
+    def cut(self) -> Hashable:
+        """Equal for grains with the same result per instance, such as D and DW, which then share it."""
+        return INSTANCE_HOURS[self.name], max(self.instances.values()), self.within
+
     def instance(self, run: Run) -> Column:
         """The instance in which ``last_ms`` lies, null if there is none."""
         hours = INSTANCE_HOURS[self.name]

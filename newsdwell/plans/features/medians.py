@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from newsdwell.operators.quantiles import quantile_of_positions
 from newsdwell.operators.reshape import gather
 from newsdwell.operators.skew import attach, by_group_size
 from newsdwell.plans.entities import with_story
-from newsdwell.plans.features.grains import DEFAULT_GRAINS, OVERALL, PER_SLOT, Grain
+from newsdwell.plans.features.grains import DEFAULT_GRAINS, Grain
 from newsdwell.plans.features.reads import load_recent_reads
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.sinks.outputs import Outputs
@@ -22,12 +22,12 @@ from newsdwell.sources.tables import Tables
 MAIN_CATEGORIES = ("national", "entertainment", "sports", "technology", "world", "business", "politics", "startup")
 
 
-def _aggregate_by_grain(choices: Mapping[str, str], mean: Column, median: Column) -> Column:
-    """Aggregate: the mean or the median, as chosen for each grain. An unused one is not computed."""
-    by_median = [grain for grain, choice in choices.items() if choice == "median"]
+def _mean_or_median(key: str, choices: Mapping[object, str], mean: Column, median: Column) -> Column:
+    """Aggregate: the one chosen for each value of the column ``key``. An unused one is not computed."""
+    by_median = [value for value, choice in choices.items() if choice == "median"]
     if len(by_median) in (0, len(choices)):
         return median if by_median else mean
-    return F.when(F.col("grain").isin(by_median), median).otherwise(mean)
+    return F.when(F.col(key).isin(by_median), median).otherwise(mean)
 
 
 def typical_times(
@@ -37,45 +37,50 @@ def typical_times(
 
     ``all_hot`` says that the entities are few and large, which saves looking for the hot ones.
     """
-    instance_keys = [entity, "grain", "instance"]
-    instances = gather("grain", {grain.name: {"instance": grain.instance(run)} for grain in grains})
-    typical = _aggregate_by_grain(
-        {grain.name: grain.within for grain in grains},
+    cuts = list(dict.fromkeys(grain.cut for grain in grains))
+    instances = gather("cut", {cuts.index(grain.cut): {"instance": grain.instance(run)} for grain in grains})
+    instance_keys = [entity, "cut", "instance"]
+    within = _mean_or_median(
+        "cut",
+        {cuts.index(grain.cut): grain.within for grain in grains},
         mean=F.sum(F.col("seconds") * F.col("copies")) / F.sum("copies"),
         median=quantile_of_positions("seconds", 0.5),
     )
+    slots = F.coalesce(*(F.when(F.col("cut") == number, _slots(cut, grains, run)) for number, cut in enumerate(cuts)))
+    across = _mean_or_median(
+        "grain", {grain.name: grain.across for grain in grains}, mean=F.avg("typical"), median=F.median("typical")
+    )
 
     def summarize(part: DataFrame, positions: Callable[..., DataFrame]) -> DataFrame:
-        tagged = part.select(entity, "seconds", instances).where(F.col("instance").isNotNull())
-        by_instance = positions(tagged, instance_keys, "seconds").groupBy(*instance_keys)
-        return _across_instances(by_instance.agg(typical.alias("typical")), entity, run, grains)
+        tagged = part.select(entity, "seconds", instances).dropna(subset=["instance"])
+        per_instance = positions(tagged, instance_keys, "seconds").groupBy(*instance_keys).agg(within.alias("typical"))
+        return (
+            per_instance.select(entity, "typical", F.inline(slots))
+            .dropna(subset=["slot"])
+            .groupBy(entity, "grain", "slot")
+            .agg(across.alias("avg_median"), F.count("*").alias("instances"))
+        )
 
     if all_hot:
         return summarize(reads, positions_by_range)
     return by_group_size(
         reads.select(entity, "seconds", "last_ms"),
         [entity],
-        # One shuffle by entity, before each read is copied per grain, serves both aggregations.
+        # One shuffle by entity, before each read is copied per cut, serves both aggregations.
         ordinary=lambda part: summarize(part.repartition(entity), positions_in_one_task),
         hot=lambda part: summarize(part, positions_by_range),
     )
 
 
-def _across_instances(typical: DataFrame, entity: str, run: Run, grains: Sequence[Grain]) -> DataFrame:
-    def slot_in(scope: str) -> Column:
-        by_grain = (
-            F.when(F.col("grain") == grain.name, grain.slot(scope, F.col("instance"), run))
+def _slots(cut: Hashable, grains: Sequence[Grain], run: Run) -> Column:
+    """The list of grains and slots to which an instance of the cut counts."""
+    return F.array(
+        *(
+            F.struct(F.lit(grain.name).alias("grain"), grain.slot(scope, F.col("instance"), run).alias("slot"))
             for grain in grains
-            if scope in grain.instances
+            if grain.cut == cut
+            for scope in grain.instances
         )
-        return F.coalesce(*by_grain, F.lit(None).cast("int"))
-
-    across = _aggregate_by_grain({grain.name: grain.across for grain in grains}, F.avg("typical"), F.median("typical"))
-    return (
-        typical.withColumn("slot", F.explode(F.array(slot_in(OVERALL), slot_in(PER_SLOT))))
-        .where(F.col("slot").isNotNull())
-        .groupBy(entity, "grain", "slot")
-        .agg(across.alias("avg_median"), F.count("*").alias("instances"))
     )
 
 

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cache, partial
 from pathlib import Path
@@ -69,15 +70,24 @@ def rough(samples, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def finished(spark, rough, tmp_path_factory) -> Callable[..., Finished]:
-    """Runs a job with its defaults, on the rough tables unless told otherwise, once for all tests."""
+def finished(spark, rough, tmp_path_factory, request) -> Callable[..., Finished]:
+    """Runs a job with its defaults, on the rough tables unless told otherwise, once for all tests.
 
-    @cache
-    def run_job(name: str, data_dir: str = rough) -> Finished:
-        root = tmp_path_factory.mktemp(name)
-        return Finished(all_jobs()[name](spark, data_dir, Run(output_root=str(root))).toArrow(), root)
+    Small jobs leave most cores idle, so those of the selected tests marked ``run_ahead`` are run
+    a few at a time beforehand. One that fails there is run again by its test, which shows the error.
+    """
+    roots = tmp_path_factory.mktemp("jobs")
 
-    return run_job
+    @cache
+    def run_job(name: str, data_dir: str) -> Finished:
+        root = roots / Path(data_dir).name / name
+        return Finished(all_jobs()[name](spark, data_dir, Run(output_root=str(root), database=name)).toArrow(), root)
+
+    marked = [item.callspec.params["name"] for item in request.session.items if item.get_closest_marker("run_ahead")]
+    with ThreadPoolExecutor(4) as pool:
+        for name in marked:
+            pool.submit(run_job, name, rough)
+    return lambda name, data_dir=rough: run_job(name, data_dir)
 
 
 @pytest.fixture

@@ -18,6 +18,7 @@ JOBS_THAT_SPLIT_HOT_GROUPS = [
 ]
 
 
+@pytest.mark.run_ahead
 @pytest.mark.parametrize("name", JOBS_WITH_SPEC)
 def test_job_matches_its_statement(finished, rough, name):
     expected = run_spec(name, rough)
