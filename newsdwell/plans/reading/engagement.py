@@ -82,8 +82,12 @@ def story_popularity(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
     tables = Tables(spark, data_dir)
     read_stories = materialize(
         judged_history(tables, run)
-        .groupBy("story_id", "prior_seconds", "prior_count")
-        .agg(F.count_if("is_engaged").alias("engaged_devices"))
+        .groupBy("story_id")
+        .agg(
+            F.max("prior_seconds").alias("prior_seconds"),
+            F.max("prior_count").alias("prior_count"),
+            F.count_if("is_engaged").alias("engaged_devices"),
+        )
     )
     popularity = (
         eligible_story_ids(tables.articles)

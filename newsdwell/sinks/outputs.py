@@ -21,7 +21,7 @@ _LOGGED_REPORT_ROWS = 50
 
 
 def _overwriter(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    writer = rows.write.mode("overwrite")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.partitionBy(*partition_by) if partition_by else writer
 
 

@@ -36,7 +36,8 @@ def land_lines(lines: DataFrame, path: str) -> None:
     # JSON treats a tab like a line break: blank between tokens, illegal inside a string.
     on_one_line = F.regexp_replace(F.coalesce("raw_line", F.lit("")), "[\r\n]", "\t")
     laid_out = lines.select(on_one_line.alias("raw_line"), *_FOLDER_COLUMNS).hint("rebalance", *_FOLDER_COLUMNS)
-    laid_out.write.mode("overwrite").partitionBy(*_FOLDER_COLUMNS).text(path, compression="gzip")
+    writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*_FOLDER_COLUMNS).text(path, compression="gzip")
 
 
 def read_landed_lines(

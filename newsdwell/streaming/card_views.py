@@ -67,7 +67,9 @@ def route_to_export_days(views: DataFrame) -> DataFrame:
 
 def start_export_folders(views: DataFrame, outputs: Outputs, progress: Progress) -> StreamingQuery:
     """Append views as gzip JSON to a folder per export day. The sink's file log makes that exactly-once."""
-    writer = route_to_export_days(views).writeStream.format("json").partitionBy("export_day")
+    # Unshuffled, every task would leave a tiny file in each day that its few late rows belong to.
+    routed = route_to_export_days(views).hint("rebalance", "export_day")
+    writer = routed.writeStream.format("json").partitionBy("export_day")
     return progress.start(writer.options(path=outputs.path(_EXPORT_FOLDER), compression="gzip"))
 
 

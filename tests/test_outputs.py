@@ -197,3 +197,12 @@ def test_similarity_documents_hold_exactly_the_scores(finished):
     returned = {(row["story_id"], row["other_id"]): row["score"] for row in job.table.to_pylist()}
     assert published == pytest.approx(returned)
     assert documents.story_id.is_unique and set(documents.updated_ms) == {Run().time_ms}
+
+
+def test_level_buckets_are_sorted_by_time(finished):
+    job = finished("level_training_set")
+    times = [pd.read_parquet(path).event_timestamp for path in job.root.glob("level_training_set/*/*.parquet")]
+    assert sum(map(len, times)) == job.table.num_rows
+    assert all(column.is_monotonic_increasing for column in times)
+    reported = job.read_json("reports/rows_per_level").set_index("interest_level")["count"]
+    assert reported.to_dict() == job.frame.interest_level.value_counts().to_dict()
