@@ -62,6 +62,12 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("--data-dir", required=True, help="folder of the input tables, or catalog:DATABASE")
     parser.add_argument("--run-time", required=True, dest="time", type=datetime.fromisoformat, help="in UTC")
     parser.add_argument("--save-result", action="store_true", help="also write the returned rows under results/")
+    parser.add_argument(
+        "--send-to",
+        type=_json_file,
+        metavar="JSON_FILE",
+        help="also write the returned rows through a Spark data source; the file gives format, mode and options",
+    )
     parser.add_argument("--show", type=int, default=0, metavar="ROWS", help="print so many of the returned rows")
     for setting in fields(Run):
         if setting.name != "time":
@@ -83,7 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, save_result, shown_rows = (options.pop(name) for name in ("job", "save_result", "show"))
+    job, save_result, destination, shown_rows = map(options.pop, ("job", "save_result", "send_to", "show"))
     run = Run(**{setting.name: options.pop(setting.name) for setting in fields(Run) if setting.name in options})
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -92,5 +98,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = job(spark, run=run, **options)
     if save_result:
         result = Outputs(spark, run).parquet(f"results/{job.__name__}", result)
+    if destination:
+        result.write.save(**destination)
     if shown_rows:
         result.show(shown_rows, truncate=60)

@@ -78,12 +78,10 @@ def scaled_network(layers: Sequence[int], iterations: int, seed: int) -> Pipelin
     return Pipeline(stages=[scaler, network])
 
 
-def fit_kmeans(
-    vectors: DataFrame, key: str, row_count: int, clusters: int, seed: int, iterations: int, starts: int = 1
-) -> KMeansModel:
-    """Fit k-means with two or more clusters to the column ``embedding``, and keep the best of the starts."""
+def fit_kmeans(kmeans: KMeans, vectors: DataFrame, key: str, row_count: int, starts: int = 1) -> KMeansModel:
+    """Fit ``kmeans`` to the column ``embedding`` from ``starts`` consecutive seeds, and keep the best."""
     training = training_frame(vectors, [key], row_count, features=array_to_vector("embedding"))
-    attempts = (KMeans(k=clusters, seed=seed + start, maxIter=iterations, solver="block") for start in range(starts))
+    attempts = (kmeans.copy().setSeed(kmeans.getSeed() + start).setSolver("block") for start in range(starts))
     models = side_by_side(vectors.sparkSession, *(partial(attempt.fit, training) for attempt in attempts))
     # Costs are compared at nine digits, so that the order of a sum cannot decide between equal fits.
     return min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))

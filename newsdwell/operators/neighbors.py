@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,8 +108,9 @@ def _fit_centres(vectors: DataFrame, count: int, seed: int) -> np.ndarray | None
     training_size = min(size, cells * TRAINING_VECTORS_PER_CELL)
     training = vectors.where(uniform_draw("index", seed, "id") < training_size / size)
     training = training.withColumn("embedding", unit_vector("embedding"))
-    model = fit_kmeans(training, "id", training_size, cells, seed, INDEX_ITERATIONS)
-    return unit_rows(np.array(model.clusterCenters()))
+    # Random seeding puts most centres where most vectors are, which keeps the cells about equally full.
+    kmeans = KMeans(k=cells, seed=seed, maxIter=INDEX_ITERATIONS, initMode="random")
+    return unit_rows(np.array(fit_kmeans(kmeans, training, "id", training_size).clusterCenters()))
 
 
 def _nearest_cells(centres: np.ndarray, probes: int) -> Column:

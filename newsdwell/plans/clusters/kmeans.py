@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ def cluster_devices(vectors: DataFrame, seed: int, max_clusters: int = MAX_CLUST
     if clusters < 2:
         return vectors.withColumn("cluster_id", F.lit(0).cast("long"))
     starts = STARTS_WITH_FEW_CLUSTERS if clusters <= FEW_CLUSTERS else 1
-    model = fit_kmeans(vectors, "device_id", devices, clusters, seed, KMEANS_ITERATIONS, starts)
+    model = fit_kmeans(KMeans(k=clusters, seed=seed, maxIter=KMEANS_ITERATIONS), vectors, "device_id", devices, starts)
     return with_prediction(vectors, model, "embedding", F.col("prediction").cast("long").alias("cluster_id"))
 
 

@@ -51,7 +51,8 @@ class Outputs:
 
     def table_name(self, name: str) -> str:
         """The table's full name in the run's database, which is created if need be."""
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": self._database})
+        database = {"name": self._database, "path": self.path(f"{self._database}.db")}
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", database)
         return f"{self._database}.{name}"
 
     def parquet(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from newsdwell.cli import build_parser, main
 from newsdwell.jobs import all_jobs
+from tests.compare import assert_same_rows, run_spec
 
 
 def test_options_reach_the_run_and_the_job(spark, rough, tmp_path, capsys):
@@ -29,6 +30,13 @@ def test_feature_settings_come_from_a_file(spark, rough, tmp_path):
     assert events.dev_d.notna().any() and events.dev_hd.isna().all()
 
 
+def test_results_can_go_through_any_data_source(spark, rough, tmp_path):
+    destination = tmp_path / "destination.json"
+    destination.write_text(json.dumps({"format": "orc", "mode": "append", "path": str(tmp_path / "sent")}))
+    main(["regular_readers", "--data-dir", rough, "--run-time", "2024-03-28T12:00", "--send-to", str(destination)])
+    assert_same_rows(spark.read.orc(str(tmp_path / "sent")), run_spec("regular_readers", rough))
+
+
 def test_every_job_has_help(capsys):
     parser = build_parser()
     for arguments in [[], *([name] for name in all_jobs())]:
