@@ -60,7 +60,7 @@ def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def first_per_run(entries: Column, field: str) -> Column:
+def first_per_value(entries: Column, field: str) -> Column:
     """Of a list of structs sorted by ``field``, the first entry for each value of it."""
 
     def keep_firsts(ordered: Column) -> Column:

@@ -51,7 +51,7 @@ def training_frame(rows: DataFrame, keys: Sequence[str], row_count: int, **colum
     """Checkpoint the named columns in a layout that depends on the rows' keys alone.
 
     Spark ML seeds its random choices per partition. With a fixed layout, the same rows give the
-    same model on any cluster and in any input order.
+    same model, up to rounding, on any cluster and in any input order.
     """
     partitions = max(FEWEST_PARTITIONS, math.ceil(row_count / ROWS_PER_PARTITION))
     laid_out = rows.repartition(partitions, *keys).sortWithinPartitions(*keys)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from newsdwell.functions.columns import ColumnOrName
 from newsdwell.operators.skew import attach, by_group_size
+from newsdwell.session import shuffle_partitions
 from newsdwell.sinks.scratch import materialize
 
 
@@ -58,7 +59,8 @@ def running_count_by_range(
     crossing = F.broadcast(offsets.where(F.col("_total") > size))
 
     own_range = Window.partitionBy(*range_keys).orderBy(*order)
-    counted = ranged.withColumns(
+    # Each range gets its own task again; hashing the range numbers would pile several onto one.
+    counted = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range").withColumns(
         {
             "rows_before": F.sum(weight).over(own_range.rowsBetween(Window.unboundedPreceding, 0)) - weight,
             "group_size": F.sum(weight).over(_whole(own_range)),

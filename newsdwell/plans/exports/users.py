@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdwell.functions.columns import first_per_run
+from newsdwell.functions.columns import first_per_value
 from newsdwell.functions.text import non_blank, parse_timestamp
 from newsdwell.functions.time import EPOCH, to_epoch_ms, utc_literal
 from newsdwell.plans.entities import HOUSE_APP, master_rows
@@ -41,7 +41,7 @@ def _latest_verdicts() -> Column:
         return F.struct(*(verdict[field].alias(field) for field in ("age", "topic", "color")))
 
     with_topic = F.filter("relevancy", lambda entry: entry.tag_id.isNotNull())
-    latest = first_per_run(F.sort_array(F.transform(with_topic, by_topic)), "topic")
+    latest = first_per_value(F.sort_array(F.transform(with_topic, by_topic)), "topic")
     return F.sort_array(F.transform(latest, by_age))
 
 

@@ -52,7 +52,7 @@ def dated_view_scan(
 ) -> DataFrame:
     """Count views by audience over a padded range of day folders, skipping the bad days.
 
-    The request defaults to the latest two weeks whose padding has begun to arrive.
+    The request defaults to the two weeks that end three days before the run.
     """
     requested = requested or Days.ending(run.days_ago(3), 14)
     views = Tables(spark, data_dir).front_events.select(

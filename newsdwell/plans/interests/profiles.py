@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdwell.functions.categories import CORE_CATEGORIES, is_core
-from newsdwell.functions.columns import ColumnOrName, first_per_run, flag
+from newsdwell.functions.columns import ColumnOrName, first_per_value, flag
 from newsdwell.operators.reshape import gather
 from newsdwell.plans.entities import notifiable_devices
 from newsdwell.plans.interests.ranks import monthly_panel
@@ -84,7 +84,7 @@ def as_documents(profiles: DataFrame) -> DataFrame:
 def tidy_labels(entries: ColumnOrName) -> Column:
     """A list of category labels in sorted order, with one complete entry, the largest, per category."""
     complete = F.filter(entries, lambda entry: entry.category.isNotNull() & entry.label.isNotNull())
-    return F.reverse(first_per_run(F.sort_array(F.coalesce(complete, F.array()), asc=False), "category"))
+    return F.reverse(first_per_value(F.sort_array(F.coalesce(complete, F.array()), asc=False), "category"))
 
 
 def upsert_profiles(store: KeyedTable, profiles: DataFrame) -> None:

@@ -74,7 +74,7 @@ def test_a_mass_of_identical_rows_is_numbered_by_several_tasks(rows, configure):
     configure({HOT_GROUP_SETTING: 100, "spark.sql.adaptive.coalescePartitions.enabled": False})
     numbered = number_rows(rows.where("key = 'copies'"), ["key"], ["value"])
     per_task = numbered.select(F.spark_partition_id().alias("task"), "row_no").toArrow().to_pandas().task.value_counts()
-    assert per_task.max() <= per_task.sum() / 2
+    assert per_task.max() <= per_task.sum() / 5
 
 
 def test_a_whole_table_is_numbered_without_passing_through_one_task(spark, configure):
@@ -82,7 +82,7 @@ def test_a_whole_table_is_numbered_without_passing_through_one_task(spark, confi
     numbered = number_all_rows(spark.range(5_000).repartition(7), [F.desc("id")])
     found = numbered.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
     assert len(found) == 5_000 and (found.row_no == 5_000 - found.id).all()
-    assert found.task.value_counts().max() <= 2_600
+    assert found.task.value_counts().max() <= 1_000
 
 
 def test_a_join_with_the_rows_own_totals_is_split_on_the_hot_key(spark, configure):

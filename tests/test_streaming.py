@@ -61,6 +61,8 @@ def test_closed_windows_leave_the_state_when_days_arrive_in_order(spark, rough,
             pq.write_table(views.take(rows), arrivals / "_incoming")
             (arrivals / "_incoming").rename(arrivals / f"{number}.parquet")
             query.processAllAvailable()
+        # The last wait may have been answered by a listing from just before the file appeared.
+        query.processAllAvailable()
         rows_in_state = query.lastProgress.stateOperators[0].numRowsTotal
     finally:
         query.stop()
