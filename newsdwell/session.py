@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -44,11 +45,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply those of the settings for which the session's owner has chosen no value."""
-    for setting, value in settings.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings for which the session's owner has chosen no value, and name them."""
+    left_open = [setting for setting in settings if spark.conf.get(setting, None) is None]
+    for setting in left_open:
+        spark.conf.set(setting, settings[setting])
+    return left_open
+
+
+@contextmanager
+def borrowed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``set_unless_chosen``, but the session is left as it was found."""
+    applied = set_unless_chosen(spark, settings)
+    try:
+        yield
+    finally:
+        for setting in applied:
+            spark.conf.unset(setting)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
