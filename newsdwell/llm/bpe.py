@@ -11,7 +11,6 @@ A frequent word travels once per block, however often it occurs.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from functools import partial
 
@@ -36,6 +35,7 @@ WORD_IDS = Layout("word ids", packed_ids=bytes)
 
 _ID = np.dtype("<u4")
 _BYTES_PER_CALL = 1 << 15
+_TOKENS_PER_ROW = 8
 _BLANK = byte_class(rb"[ \t\n\r]")
 # In UTF-8, every white-space character beyond ASCII has one of these as its last byte but one.
 _INSIDE_WIDE_SPACE = byte_class(rb"[\x80\x81\x9A\xC2]")
@@ -73,13 +73,21 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     Null and unknown ids are skipped, and a null or empty list gives an empty text. The vocabulary
     has a fixed size and is broadcast, so the tokens pass the join in order and are never shuffled.
     """
-    vocabulary = tokenizer.get_vocab()
-    pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
+    known = tokenizer.get_vocab()
+    table = pa.table({"id": pa.array(known.values(), pa.int32()), "piece": list(known)})
+    vocabulary = F.broadcast(encoded.sparkSession.createDataFrame(table))
+
+    # A row holds a few consecutive tokens, which are joined one after the other: rows cost more than lookups.
     others = F.struct("*").withField("text", F.lit(False)).dropFields("ids")
-    tokens = encoded.select(others.alias("others"), "ids").select("others", F.posexplode_outer("ids").alias("at", "id"))
-    joined = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
-    # A document's other columns ride on its first token, and so mark where it begins.
-    joined = joined.select(F.when(F.coalesce("at", F.lit(0)) == 0, F.col("others")).alias("others"), "piece")
+    starts = F.sequence(F.lit(0), F.greatest(F.size("ids") - 1, F.lit(0)), F.lit(_TOKENS_PER_ROW))
+    joined = encoded.select(others.alias("others"), "ids").withColumn("start", F.explode(starts))
+    pieces = [f"piece_{step}" for step in range(_TOKENS_PER_ROW)]
+    for step, piece in enumerate(pieces):
+        tokens = joined.withColumn("id", F.get("ids", F.col("start") + step))
+        joined = tokens.join(vocabulary, "id", "left").withColumnRenamed("piece", piece)
+    # A document's other columns ride on its first row, and so mark where it begins.
+    first = F.when(F.col("start") == 0, F.col("others"))
+    joined = joined.select(first.alias("others"), F.array(*pieces).alias("pieces"))
     schema = StructType([joined.schema["others"], StructField("text", StringType())])
     texts = joined.mapInArrow(partial(_join_pieces, tokenizer.decoder), schema)
     return texts.select(F.col("others").withField("text", F.col("text")).alias("row")).select("row.*")
@@ -138,9 +146,9 @@ def _join_ids(block: Block, inbox: pa.Table) -> Records:
 def _join_pieces(decoder: Decoder | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tokens in _whole_documents(batches):
         starts = pc.indices_nonzero(tokens["others"].is_valid()).to_numpy().astype(np.int64)
-        offsets = np.append(starts, len(tokens))
-        offsets -= np.searchsorted(pc.indices_nonzero(tokens["piece"].is_null()).to_numpy(), offsets)
-        pieces = pa.ListArray.from_arrays(offsets.astype(np.int32), tokens["piece"].drop_null())
+        found, offsets = tokens["pieces"].flatten(), np.append(starts, len(tokens)) * _TOKENS_PER_ROW
+        offsets -= np.searchsorted(pc.indices_nonzero(found.is_null()).to_numpy(), offsets)
+        pieces = pa.ListArray.from_arrays(offsets.astype(np.int32), found.drop_null())
         texts = pc.binary_join(pieces, " ") if decoder is None else pa.array(map(decoder.decode, pieces.to_pylist()))
         yield pa.record_batch({"others": tokens["others"].take(starts), "text": texts})
 
