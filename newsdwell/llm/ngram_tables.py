@@ -33,7 +33,7 @@ _HISTORY_FIELDS = {"count": np.int64, "spare": np.int8, "log_backoff": np.float6
 WORD_COUNTS = Layout("word counts", word=bytes, count=np.int64)
 WORD_QUESTIONS = Layout("word questions", word=bytes)
 WORD_IDS = Layout("word ids", w1=np.int64)
-WORD_ANSWERS = Layout("word answers", **_HISTORY_FIELDS)
+WORD_ANSWERS = Layout("word answers", w1=np.int64, **_HISTORY_FIELDS)
 
 
 def id_columns(n: int) -> list[str]:
@@ -48,7 +48,7 @@ def count_ngrams(documents: DataFrame, order: int, block_bytes: int) -> tuple[li
     schema = "word binary, w1 long, count long"
     tables = [stored(per_shard(blocks.count, partial(_number_words, blocks.count), counted, schema=schema))]
 
-    word_ids = _look_up_words(blocks, tables[0], blocks.count, [WORD_IDS])
+    (word_ids,) = _look_up_words(blocks, tables[0], blocks.count, [WORD_IDS])
     for n in range(2, order + 1):
         counted = blocks.respond(partial(_count_ngrams, n), word_ids)
         schema = ", ".join(f"{name} long" for name in [*id_columns(n), "count"])
@@ -59,8 +59,8 @@ def count_ngrams(documents: DataFrame, order: int, block_bytes: int) -> tuple[li
 def look_up(blocks: Blocks, tables: list[DataFrame], shards: int) -> tuple[DataFrame, DataFrame]:
     """The parcels that tell each block what the tables hold on its words and n-grams; see ``looked_up``."""
     order = len(tables)
-    words = _look_up_words(blocks, tables[0], shards, [WORD_IDS, WORD_ANSWERS])
-    questions = blocks.respond(partial(_ask_ngrams, order, shards), words.where(F.col("kind") == WORD_IDS.kind))
+    word_ids, words = _look_up_words(blocks, tables[0], shards, [WORD_IDS, WORD_ANSWERS])
+    questions = blocks.respond(partial(_ask_ngrams, order, shards), word_ids)
     entries = [tables[n - 1].mapInArrow(partial(_send_ngrams, n, order, shards), PARCELS) for n in range(2, order + 1)]
     return words, per_shard(shards, partial(_answer_ngrams, order), questions, *entries)
 
@@ -88,9 +88,10 @@ def looked_up(
     tokens: Tokens, order: int, shards: int, inbox: pa.Table
 ) -> Iterator[tuple[Records, np.ndarray, np.ndarray]]:
     """Per order: the entries of a block's distinct n-grams, the tokens that end an n-gram, and which one."""
-    yield _word_answers(WORD_ANSWERS, tokens, shards, inbox), np.arange(len(tokens.numbers)), tokens.numbers
+    words = _word_answers(WORD_ANSWERS, tokens, shards, inbox)
+    yield words, np.arange(len(tokens.numbers)), tokens.numbers
     for n in range(2, order + 1):
-        ids, ends, numbers = _distinct_ngrams(tokens, n, shards, inbox)
+        ids, ends, numbers = _distinct_ngrams(tokens, words, n)
         yield _layouts(n, order).answers.answers(inbox, _shards_of(ids, shards)), ends, numbers
 
 
@@ -124,7 +125,8 @@ def _number_words(shards: int, shard: int, inbox: pa.Table) -> pa.Table:
     return table.add_column(1, "w1", pa.array(np.arange(len(table)) * shards + shard + 1))
 
 
-def _look_up_words(blocks: Blocks, vocabulary: DataFrame, shards: int, replies: list[Layout]) -> DataFrame:
+def _look_up_words(blocks: Blocks, vocabulary: DataFrame, shards: int, replies: list[Layout]) -> list[DataFrame]:
+    """For each kind of reply, the parcels that tell the blocks so much of their words. All share one shuffle."""
     replied = {name: kind for reply in replies for name, kind in reply.fields.items()}
     entries = Layout("vocabulary", word=bytes, **replied)
 
@@ -137,13 +139,13 @@ def _look_up_words(blocks: Blocks, vocabulary: DataFrame, shards: int, replies:
         words = tokenize(block.texts).words
         return WORD_QUESTIONS.pack(block.number, shard_of(hash_strings(words), shards), word=words)
 
-    def answer(shard: int, inbox: pa.Table) -> pa.Table:
+    def answer(reply: Layout, shard: int, inbox: pa.Table) -> pa.Table:
         known, asked = entries.unpack(inbox), WORD_QUESTIONS.unpack(inbox)
         places = pc.index_in(asked["word"], known["word"]).fill_null(-1).to_numpy()
-        return pa.concat_tables([_reply(reply, shard, asked, known, places) for reply in replies])
+        return _reply(reply, shard, asked, known, places)
 
-    sent = vocabulary.select(*entries.fields).mapInArrow(send_vocabulary, PARCELS)
-    return per_shard(shards, answer, sent, blocks.send(ask))
+    sent = vocabulary.select(*entries.fields).mapInArrow(send_vocabulary, PARCELS), blocks.send(ask)
+    return [per_shard(shards, partial(answer, reply), *sent) for reply in replies]
 
 
 def _reply(layout: Layout, shard: int, asked: Records, known: Records, places: np.ndarray) -> pa.Table:
@@ -186,16 +188,17 @@ def _shards_of(ids: Records, shards: int) -> np.ndarray:
     return shard_of(sum(weighted), shards)
 
 
-def _distinct_ngrams(tokens: Tokens, n: int, shards: int, inbox: pa.Table) -> tuple[Records, np.ndarray, np.ndarray]:
+def _distinct_ngrams(tokens: Tokens, words: Records, n: int) -> tuple[Records, np.ndarray, np.ndarray]:
     """The id columns of the distinct n-grams, the tokens that end an n-gram, and which one each ends."""
-    ids = _word_answers(WORD_IDS, tokens, shards, inbox)["w1"][tokens.numbers]
+    ids = words["w1"][tokens.numbers]
     ends = arrays.ranges(tokens.offsets[:-1] + n - 2, np.maximum(np.diff(tokens.offsets) - (n - 2), 0))
     firsts, numbers = arrays.distinct(_row_keys([ids[ends - back] for back in reversed(range(n))]))
     return {name: ids[ends[firsts] - n + place] for place, name in enumerate(id_columns(n), 1)}, ends, numbers
 
 
 def _count_ngrams(n: int, block: Block, inbox: pa.Table) -> pa.Table:
-    ids, _, numbers = _distinct_ngrams(tokenize(block.texts), n, block.count, inbox)
+    tokens = tokenize(block.texts)
+    ids, _, numbers = _distinct_ngrams(tokens, _word_answers(WORD_IDS, tokens, block.count, inbox), n)
     return _layouts(n, n).entries.pack(block.number, _shards_of(ids, block.count), **ids, count=np.bincount(numbers))
 
 
@@ -215,8 +218,9 @@ def _send_ngrams(n: int, order: int, shards: int, batches: Iterator[pa.RecordBat
 
 def _ask_ngrams(order: int, shards: int, block: Block, inbox: pa.Table) -> pa.Table:
     tokens, parcels = tokenize(block.texts), []
+    words = _word_answers(WORD_IDS, tokens, shards, inbox)
     for n in range(2, order + 1):
-        ids = _distinct_ngrams(tokens, n, shards, inbox)[0]
+        ids = _distinct_ngrams(tokens, words, n)[0]
         parcels.append(_layouts(n, order).questions.pack(block.number, _shards_of(ids, shards), **ids))
     return pa.concat_tables(parcels)
 
