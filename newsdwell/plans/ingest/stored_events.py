@@ -12,7 +12,7 @@ from newsdwell.functions.events import app_language, has_device, is_outside_side
 from newsdwell.functions.time import Days, clock_day, is_seconds_clock
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.sinks.outputs import Outputs
-from newsdwell.sources.day_folders import days_to_scan, read_day_folders, update_day_folders
+from newsdwell.sources.day_folders import days_to_scan, read_day_folders
 from newsdwell.sources.tables import Tables
 
 # Days whose event folders are known to be damaged.
@@ -52,16 +52,17 @@ def dated_view_scan(
 ) -> DataFrame:
     """Count views by audience over a padded range of day folders, skipping the bad days.
 
-    The request defaults to the two weeks that end three days before the run.
+    The request defaults to the two weeks that end three days before the run. Every run lays out
+    exactly the days that it reads, so a repaired day shows and no other is touched.
     """
     requested = requested or Days.ending(run.days_ago(3), 14)
     views = Tables(spark, data_dir).front_events.select(
         "device_id", "app_name", "platform", "tenant", "feed_category", "time_spent", "event_date"
     )
-    archive = Outputs(spark, run).path("views_by_day")
-    update_day_folders(views, archive)
-    days = days_to_scan(requested, run.day, padding, bad_days)
-    return count_views_by_audience(read_day_folders(spark, archive, views.schema, days))
+    outputs, days = Outputs(spark, run), days_to_scan(requested, run.day, padding, bad_days)
+    wanted = views.where(F.col("event_date").isin(days)).hint("rebalance", "event_date")
+    outputs.days("views_by_day", wanted, "event_date", days)
+    return count_views_by_audience(read_day_folders(spark, outputs.path("views_by_day"), views.schema, days))
 
 
 def late_event_report(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

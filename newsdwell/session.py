@@ -10,7 +10,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# What the plans rely on. These can change at run time, so jobs also apply them to foreign sessions.
+# What the plans rely on. These can change at run time, so they also reach a session that exists already.
 PLAN_SETTINGS = {
     # Split a skewed join even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -15,6 +15,11 @@ _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
 
+def _numbers(folder: str) -> list[int]:
+    """A folder's own number and, if it merges others, the number of the first of them."""
+    return [int(part) for part in folder.rpartition("/")[2].split("-") if part.isdigit()]
+
+
 class KeyedTable:
     """A table with one row per key, kept as a snapshot followed by folders of changed rows.
 
@@ -22,6 +27,9 @@ class KeyedTable:
     complete. A job that stops midway therefore leaves the table as it was, and since rows hold
     values rather than increments, repeating an upsert changes nothing. Frames from :meth:`read`
     keep showing the table as it was when they were made. One job at a time may write.
+
+    Beyond ``max_folders``, the newest folders are merged with those before them that are not much
+    larger. A large snapshot is thus rewritten only once the changes have grown to a like size.
     """
 
     def __init__(
@@ -30,17 +38,20 @@ class KeyedTable:
         path: str,
         keys: Sequence[str],
         schema: StructType | str,
-        changes_per_snapshot: int = 20,
+        max_folders: int = 20,
     ):
         self._spark = spark
         self._path = path
         self._keys = list(keys)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._changes_per_snapshot = changes_per_snapshot
+        self._max_folders = max_folders
+
+    def exists(self) -> bool:
+        return bool(self._folders())
 
     def start_from(self, rows: DataFrame) -> KeyedTable:
         """Fill the table with the rows unless it already exists."""
-        if not self._folders():
+        if not self.exists():
             self._commit(rows, _SNAPSHOT)
         return self
 
@@ -50,11 +61,7 @@ class KeyedTable:
         if len(folders) <= 1:
             return snapshot
         changes = files.read_parquet_folders(self._spark, folders[1:], self._schema)
-        unchanged = snapshot.join(changes, self._keys, "left_anti")
-        if len(folders) > 2:
-            changes = changes.withColumn("_file", F.col("_metadata.file_path"))
-            changes = first_per_group(changes, self._keys, [F.desc("_file")]).drop("_file")
-        return changes.unionByName(unchanged)
+        return self._latest(folders[1:]).unionByName(snapshot.join(changes, self._keys, "left_anti"))
 
     def differing(self, offered: DataFrame) -> DataFrame:
         """The offered rows whose key is new or whose values differ from the stored ones."""
@@ -72,15 +79,32 @@ class KeyedTable:
         kept = [name for name in self._schema.names if name in only_on_insert or name not in changes.columns]
         rows = self._with_stored(changes, kept) if kept else changes
         written = self._commit(rows, _CHANGES if folders else _SNAPSHOT)
-        if len(folders) >= self._changes_per_snapshot:
-            self._commit(self.read(), _SNAPSHOT)
+        if len(folders) >= self._max_folders:
+            self._merge_newest([*folders, written])
         return files.read_parquet_folders(self._spark, [written], self._schema)
 
     def superseded_folders(self) -> list[str]:
-        """Folders older than the latest snapshot, which the storage's retention rules may expire."""
+        """Folders that were merged into others, which the storage's retention rules may expire."""
         live = set(self._live_folders())
         return [folder for folder in self._folders() if folder not in live]
 
+    def _latest(self, folders: list[str]) -> DataFrame:
+        changes = files.read_parquet_folders(self._spark, folders, self._schema)
+        if len(folders) == 1:
+            return changes
+        changes = changes.withColumn("_file", F.col("_metadata.file_path"))
+        return first_per_group(changes, self._keys, [F.desc("_file")]).drop("_file")
+
+    def _merge_newest(self, folders: list[str]) -> None:
+        sizes = [files.size_of(self._spark, folder) for folder in folders]
+        first = len(folders) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        if first == 0:
+            self._commit(self.read(), _SNAPSHOT)
+        else:
+            self._commit(self._latest(folders[first:]), f"from-{_numbers(folders[first])[0]}-{_CHANGES}")
+
     def _with_stored(self, changes: DataFrame, kept: list[str]) -> DataFrame:
         stored = F.col("_stored")
 
@@ -96,12 +120,14 @@ class KeyedTable:
         return files.complete_folders(self._spark, f"{self._path}/*-{{{_SNAPSHOT},{_CHANGES}}}")
 
     def _live_folders(self) -> list[str]:
-        folders = self._folders()
-        snapshots = [index for index, folder in enumerate(folders) if folder.endswith(_SNAPSHOT)]
-        return folders[snapshots[-1] :] if snapshots else []
+        live = []
+        for folder in self._folders():
+            replaces_from = 0 if folder.endswith(_SNAPSHOT) else _numbers(folder)[-1]
+            live = [*(earlier for earlier in live if _numbers(earlier)[0] < replaces_from), folder]
+        return live
 
     def _commit(self, rows: DataFrame, kind: str) -> str:
-        numbers = [int(folder.rpartition("/")[2].partition("-")[0]) for folder in self._folders()]
+        numbers = [_numbers(folder)[0] for folder in self._folders()]
         folder = f"{self._path}/{max(numbers, default=0) + 1:010d}-{kind}"
         rows.select(*self._schema.names).write.mode("overwrite").parquet(folder)
         return folder

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -34,6 +35,11 @@ def sorted_for_folders(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
 
 
+def with_output_root(spark: SparkSession, run: Run) -> Run:
+    """The run with a new scratch folder as its output root if it has none, so that several jobs can share it."""
+    return replace(run, output_root=run.output_root or unused_path(spark, "output"))
+
+
 class Outputs:
     """Named folders and tables under the run's output root.
 
@@ -43,7 +49,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, run: Run):
         self.spark = spark
-        self.root = files.qualified(spark, run.output_root or unused_path(spark, "output"))
+        self.root = files.qualified(spark, with_output_root(spark, run).output_root)
         self._database = run.database
 
     def path(self, name: str) -> str:

@@ -6,23 +6,12 @@ from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsdwell.functions.time import Days
 from newsdwell.sources import files
 
 
-def update_day_folders(events: DataFrame, path: str) -> None:
-    """Write the days that have no folder yet, and again the newest that has, as it may have grown.
-
-    A busy day is split over several tasks and files.
-    """
-    closed = [folder.rpartition("=")[2] for folder in files.matching(events.sparkSession, f"{path}/event_date=*")][:-1]
-    new = events.where(~F.col("event_date").isin([*map(date.fromisoformat, closed)])).hint("rebalance", "event_date")
-    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path)
-
-
 def days_to_scan(requested: Days, today: date, padding: int = 0, bad_days: Collection[date] = ()) -> list[date]:
     """The requested days plus up to ``padding`` finished later days, in which late events land."""
     later = Days(requested.next_day, requested.last + timedelta(days=padding))
@@ -43,13 +32,16 @@ def read_day_folders(
 
 def read_moved_day_folders(
     spark: SparkSession,
-    old_path: str,
-    new_path: str,
+    old_root: str,
+    new_root: str,
     moved_on: date,
+    kind: str,
     schema: StructType | str,
-    days: Collection[date],
+    days: Iterable[date],
 ) -> DataFrame:
-    """Read days from an archive that continues at another location from ``moved_on``."""
-    older = read_day_folders(spark, old_path, schema, (day for day in days if day < moved_on))
-    newer = read_day_folders(spark, new_path, schema, (day for day in days if day >= moved_on))
-    return older.unionByName(newer)
+    """Read in place the folders ``yyyy/MM/dd/<kind>`` of an archive that has another root from ``moved_on``.
+
+    A missing folder counts as empty.
+    """
+    wanted = (f"{old_root if day < moved_on else new_root}/{day:%Y/%m/%d}/{kind}" for day in sorted(set(days)))
+    return files.read_parquet_folders(spark, [folder for folder in wanted if files.exists(spark, folder)], schema)

@@ -21,8 +21,8 @@ FLAT_FEED = "flat"
 BATCH_LINE_FIELDS = "batch: array<string>"
 BATCH_EVENT_SCHEMA = "event string, properties struct<deviceId: string, hashId: string, timeSpent: string>"
 FLAT_LINE_FIELDS = "event_name: string, device_id: string, hashId: string, short_time: string, `at`: string"
+FOLDER_COLUMNS = ("folder_date", "folder_hour")
 
-_FOLDER_COLUMNS = ("folder_date", "folder_hour")
 _LANDED_SCHEMA = "raw_line string, folder_date date, folder_hour int"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -31,13 +31,25 @@ def feed_lines(raw_lines: DataFrame, feed: str) -> DataFrame:
     return raw_lines.where(F.col("feed") == feed).drop("feed")
 
 
-def land_lines(lines: DataFrame, path: str) -> None:
-    """Write one feed's lines as gzip files in a folder per date and hour."""
+def for_hour_folders(lines: DataFrame) -> DataFrame:
+    """One feed's lines, ready to be written as text under ``FOLDER_COLUMNS``."""
     # JSON treats a tab like a line break: blank between tokens, illegal inside a string.
     on_one_line = F.regexp_replace(F.coalesce("raw_line", F.lit("")), "[\r\n]", "\t")
-    laid_out = lines.select(on_one_line.alias("raw_line"), *_FOLDER_COLUMNS).hint("rebalance", *_FOLDER_COLUMNS)
-    writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*_FOLDER_COLUMNS).text(path, compression="gzip")
+    return lines.select(on_one_line.alias("raw_line"), *FOLDER_COLUMNS).hint("rebalance", *FOLDER_COLUMNS)
+
+
+def land_lines(lines: DataFrame, path: str) -> None:
+    """Write one feed's lines as gzip files in a folder per date and hour. Other hours stay as they are."""
+    writer = for_hour_folders(lines).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*FOLDER_COLUMNS).text(path, compression="gzip")
+
+
+def read_delivered_lines(spark: SparkSession, root: str, days: Iterable[date]) -> DataFrame:
+    """Read in place the gzip files that a supplier has put in ``yyyy/MM/dd/HH`` folders for these days."""
+    folders = [folder for day in set(days) for folder in files.matching(spark, f"{root}/{day:%Y/%m/%d}/[0-2][0-9]")]
+    if not folders:
+        return files.empty_frame(spark, "raw_line string")
+    return spark.read.schema("raw_line string").text(folders, pathGlobFilter="*.gz")
 
 
 def read_landed_lines(

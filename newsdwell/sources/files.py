@@ -28,6 +28,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    file_system, hadoop_path = _resolve(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in absolute form, with its scheme."""
     file_system, hadoop_path = _resolve(spark, path)

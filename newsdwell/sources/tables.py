@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsdwell.session import PLAN_SETTINGS, set_unless_chosen
 from newsdwell.sources import files
 
 CATALOG_PREFIX = "catalog:"
@@ -56,6 +55,7 @@ SCHEMAS = {
         device_id string, embedding array<double>, cluster_id bigint, fresh_cluster_id bigint,
         category_group array<struct<category: string, label: int>>,
         created_ms bigint, updated_ms bigint""",
+    "text_encoder": "file_name string, file_bytes binary",
 }
 
 
@@ -68,16 +68,12 @@ class Tables:
     """The input tables at one location.
 
     ``location`` is a folder that holds a Parquet file or folder ``<table>.parquet`` per table, or
-    ``catalog:<database>`` for tables of the session's catalog. Every job starts here, so this is
-    also where a session gets the plan settings that its owner has left open.
+    ``catalog:<database>`` for tables of the session's catalog.
     """
 
     spark: SparkSession
     location: str
 
-    def __post_init__(self) -> None:
-        set_unless_chosen(self.spark, PLAN_SETTINGS)
-
     def read(self, name: str) -> DataFrame:
         if self.location.startswith(CATALOG_PREFIX):
             return self.spark.table(self._catalog_name(name))
@@ -108,3 +104,4 @@ class Tables:
     category_trend = _table("category_trend", "Daily counters per device and category.")
     category_scores = _table("category_scores", "Archived interest scores per device, month and category.")
     device_store = _table("device_store", "One serving document per device.")
+    text_encoder = _table("text_encoder", "One row per file of a pretrained language model.")

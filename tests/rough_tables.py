@@ -26,8 +26,9 @@ NEVER_NULL = {
     "device_profiles": {"device_id"},
     "category_trend": {"event_date"},
     "device_store": {"device_id"},
+    "text_encoder": {"file_name", "file_bytes"},
 }
-UNIQUE_ROWS = {"articles", "devices", "device_profiles", "device_store"}
+UNIQUE_ROWS = {"articles", "devices", "device_profiles", "device_store", "text_encoder"}
 # In these tables, rows with the same key must stay exact copies of each other.
 EXACT_COPIES = {"article_vectors", "category_scores"}
 HOLE_SHARE = 0.01

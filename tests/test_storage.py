@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from newsdwell import Tables
 from newsdwell.functions.time import Days
 from newsdwell.plans.ingest.live_feeds import raw_notification_ingest
+from newsdwell.plans.ingest.stored_events import dated_view_scan
 from newsdwell.sinks.keyed import KeyedTable
 from newsdwell.sinks.outputs import Outputs
 from newsdwell.sinks.scratch import CHECKPOINT_SETTING, materialize, shared_root
 from newsdwell.sources import feeds
-from newsdwell.sources.day_folders import days_to_scan, read_moved_day_folders, update_day_folders
+from newsdwell.sources.day_folders import days_to_scan, read_moved_day_folders
 from newsdwell.sources.files import OwnFolders, qualified
 from tests.compare import assert_same_rows
 
@@ -36,7 +37,7 @@ def rows_of(spark):
 
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
-    return KeyedTable(spark, str(tmp_path), ["id"], "id int, score int, created int", changes_per_snapshot=3)
+    return KeyedTable(spark, str(tmp_path), ["id"], "id int, score int, created int", max_folders=3)
 
 
 def test_upserts_keep_the_columns_they_do_not_set(table, rows_of):
@@ -60,6 +61,16 @@ def test_snapshots_keep_reads_short_and_earlier_frames_valid(table, rows_of):
     assert len(table.superseded_folders()) == 4
 
 
+def test_small_upserts_leave_a_large_snapshot_alone(spark, table, rows_of, tmp_path):
+    table.start_from(spark.range(50_000).selectExpr("int(id) AS id", "hash(id) AS score", "0 AS created"))
+    for step in range(6):
+        table.upsert(rows_of(f"(0, {step}, 0), ({step + 1}, {step}, 0)", "id, score, created"))
+    assert contents(table.read().where("id < 7")) == [(0, 5, 0), *((step + 1, step, 0) for step in range(6))]
+    assert table.read().count() == 50_000
+    assert len(list(tmp_path.glob("*-snapshot"))) == 1
+    assert len(list(tmp_path.iterdir())) - len(table.superseded_folders()) <= 3
+
+
 def test_a_failed_or_unfinished_upsert_leaves_the_table_as_it_was(table, rows_of, tmp_path):
     table.upsert(rows_of("(1, 10, 0)", "id, score, created"))
     changes = rows_of("(1, 11, 0), (2, 20, 0)", "id, score, created")
@@ -119,29 +130,32 @@ def test_padding_stops_before_today_and_bad_days_are_skipped():
     assert days_to_scan(requested, march(2)) == list(requested)
 
 
-def test_each_day_is_read_from_where_it_lies(spark, tmp_path):
-    schema = "place string, event_date date"
-    old, new = str(tmp_path / "old"), str(tmp_path / "new")
-    for path in (old, new):
-        update_day_folders(spark.createDataFrame([(path, day) for day in Days(march(1), march(4))], schema), path)
-    events = read_moved_day_folders(spark, old, new, march(3), schema, [march(2), march(3), march(9)])
-    assert contents(events) == [(new, march(3)), (old, march(2))]
+def test_each_day_is_read_from_where_it_lies(spark, tmp_path, rows_of):
+    for root in ("old", "new"):
+        for day in (2, 3, 4):
+            rows_of(f"('{root}', {day})", "place, day").write.parquet(f"{tmp_path}/{root}/2024/03/0{day}/front")
+    roots, days = (f"{tmp_path}/old", f"{tmp_path}/new"), [march(2), march(3), march(9)]
+    events = read_moved_day_folders(spark, *roots, march(3), "front", "place string, day int", days)
+    assert contents(events) == [("new", 3), ("old", 2)]
     assert len(events.inputFiles()) == 2
 
 
-def test_closed_days_are_not_written_again(spark, tmp_path):
-    for version, last in ((1, 2), (2, 3)):
-        events = [(version, day) for day in Days(march(1), march(last))]
-        update_day_folders(spark.createDataFrame(events, "version int, event_date date"), str(tmp_path))
-    assert contents(spark.read.parquet(str(tmp_path))) == [(1, march(1)), (2, march(2)), (2, march(3))]
+def test_a_scan_shows_repaired_days_and_lays_out_no_other(spark, tables_of, run):
+    view = {"app_name": "house", "platform": "IOS", "tenant": "en"}
+    for days, expected in (([1, 13, 14, 20], {13: 1, 14: 1, 20: 1}), ([1, 13, 13, 20], {13: 2, 20: 1})):
+        data_dir = tables_of(front_events=[{**view, "event_date": march(day)} for day in days])
+        assert {row.event_date.day: row.views for row in dated_view_scan(spark, data_dir, run).collect()} == expected
+    assert not Path(run.output_root, "views_by_day/event_date=2024-03-01").exists()
 
 
 def test_an_ingest_can_be_limited_to_some_hours(spark, tables_of, run):
     # This feed line is made up for the test.
     line = {"feed": "flat", "raw_line": '{"event_name": "Notification Shown", "device_id": "d", "hashId": "s-1"}'}
     lines = [{**line, "folder_date": march(day), "folder_hour": hour} for day in (1, 2) for hour in range(4)]
+    raw_notification_ingest(spark, tables_of(raw_lines=lines), run)
     counts = raw_notification_ingest(spark, tables_of(raw_lines=lines), run, days=[march(2)], hours=[0, 3])
     assert contents(counts) == [(march(2), "d", "s", None, 2, 0)]
+    assert len(list(Path(run.output_root).glob("raw/flat/*/folder_hour=*"))) == 8
 
 
 def test_only_the_chosen_hours_are_opened(spark, tmp_path):
