@@ -35,8 +35,8 @@ class Classes:
     row_count: int
 
     @classmethod
-    def of(cls, training: DataFrame, column: str) -> Classes:
-        counts = collect_bounded(training.groupBy(column).count(), MAX_CLASSES, f"values of {column}")
+    def of(cls, training: DataFrame, column: str, max_classes: int = MAX_CLASSES) -> Classes:
+        counts = collect_bounded(training.groupBy(column).count(), max_classes, f"values of {column}")
         return cls(column, sorted(counts[column].to_pylist()), sum(counts["count"].to_pylist()))
 
     def label(self) -> Column:

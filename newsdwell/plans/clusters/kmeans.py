@@ -13,26 +13,24 @@ from newsdwell.operators.learning import fit_kmeans, with_prediction
 from newsdwell.operators.skew import attach
 from newsdwell.operators.vector_sums import sum_vectors
 from newsdwell.plans.entities import stored_device_vectors
+from newsdwell.plans.serving import current_tables
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.sinks.outputs import Outputs
 from newsdwell.sinks.scratch import materialize
-from newsdwell.sources.tables import Tables
 
 MAX_CLUSTERS = 200
 DEVICES_PER_CLUSTER = 10
 KMEANS_ITERATIONS = 20
-# Among few clusters one badly seeded centre spoils much, so several starts are tried.
-FEW_CLUSTERS = 50
-STARTS_WITH_FEW_CLUSTERS = 4
+# One badly seeded centre can spoil much, so the best of several starts is kept.
+KMEANS_STARTS = 4
 
 
-def cluster_devices(vectors: DataFrame, seed: int, max_clusters: int = MAX_CLUSTERS) -> DataFrame:
+def cluster_devices(vectors: DataFrame, seed: int, max_clusters: int, starts: int) -> DataFrame:
     """Add a k-means ``cluster_id``, with a cluster per ten devices up to ``max_clusters``."""
     devices = vectors.count()
     clusters = min(max_clusters, math.ceil(devices / DEVICES_PER_CLUSTER))
     if clusters < 2:
         return vectors.withColumn("cluster_id", F.lit(0).cast("long"))
-    starts = STARTS_WITH_FEW_CLUSTERS if clusters <= FEW_CLUSTERS else 1
     model = fit_kmeans(KMeans(k=clusters, seed=seed, maxIter=KMEANS_ITERATIONS), vectors, "device_id", devices, starts)
     return with_prediction(vectors, model, "embedding", F.col("prediction").cast("long").alias("cluster_id"))
 
@@ -46,10 +44,14 @@ def with_squared_distance(members: DataFrame, dimensions: int) -> DataFrame:
 
 
 def device_kmeans(
-    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, max_clusters: int = MAX_CLUSTERS
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = DEFAULT_RUN,
+    max_clusters: int = MAX_CLUSTERS,
+    starts: int = KMEANS_STARTS,
 ) -> DataFrame:
     """Cluster the stored device vectors, and write each device's cluster and distance from its centre."""
-    vectors = stored_device_vectors(Tables(spark, data_dir).device_store, run.dimensions)
-    members = materialize(cluster_devices(vectors, run.seed, max_clusters))
+    vectors = stored_device_vectors(current_tables(spark, data_dir, run).device_store, run.dimensions)
+    members = materialize(cluster_devices(vectors, run.seed, max_clusters, starts))
     distances = with_squared_distance(members, run.dimensions).drop("embedding")
     return Outputs(spark, run).parquet("device_clusters", distances)

@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdwell.operators.bounded import collect_bounded
-from newsdwell.plans.serving import open_device_store
+from newsdwell.plans.serving import current_tables, open_device_store
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.session import side_by_side
 from newsdwell.sinks.keyed import KeyedTable
 from newsdwell.sinks.outputs import Outputs
-from newsdwell.sources.tables import Tables
 
-# Enough for every combination of 2,000 fresh and 2,000 served clusters.
-MAX_OVERLAP_CELLS = 2_001**2
+CLUSTER_LIMIT = 2_000
 
 _RENAMING_SCHEMA = pa.schema(
     {
@@ -53,22 +51,23 @@ def _match_greedily(
             yield fresh, next(unused_ids), None, members.total()
 
 
-def rename_clusters(labels: DataFrame) -> DataFrame:
+def rename_clusters(labels: DataFrame, cluster_limit: int = CLUSTER_LIMIT) -> DataFrame:
     """Give each ``fresh_cluster_id`` the served ``cluster_id`` of which it holds the largest share.
 
     Fresh clusters choose in ascending order among the ids not yet taken, and get new ids once none
     is left. Spark counts the overlaps. The choosing is sequential, but sees only those counts,
-    whose number depends on the clusters and not on the devices.
+    whose number depends on the clusters and not on the devices. It fails if there are more than
+    ``cluster_limit`` fresh and as many served clusters can make.
     """
     overlaps = labels.groupBy("fresh_cluster_id", "cluster_id").count()
-    cells = collect_bounded(overlaps, MAX_OVERLAP_CELLS, "combinations of fresh and served clusters")
+    cells = collect_bounded(overlaps, (cluster_limit + 1) ** 2, "combinations of fresh and served clusters")
     rows = [dict(zip(_RENAMING_SCHEMA.names, row)) for row in _match_greedily(zip(*cells.to_pydict().values()))]
     return labels.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _RENAMING_SCHEMA))
 
 
-def with_stable_ids(labels: DataFrame) -> DataFrame:
+def with_stable_ids(labels: DataFrame, cluster_limit: int) -> DataFrame:
     """The freshly labelled devices with their renamed ``cluster_id`` and their ``old_cluster_id``."""
-    renaming = F.broadcast(rename_clusters(labels).select("fresh_cluster_id", "cluster_id"))
+    renaming = F.broadcast(rename_clusters(labels, cluster_limit).select("fresh_cluster_id", "cluster_id"))
     return labels.withColumnRenamed("cluster_id", "old_cluster_id").join(renaming, "fresh_cluster_id")
 
 
@@ -81,16 +80,20 @@ def publish_memberships(store: KeyedTable, offered: DataFrame, outputs: Outputs,
     return written
 
 
-def cluster_relabel(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def cluster_relabel(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, cluster_limit: int = CLUSTER_LIMIT
+) -> DataFrame:
     """Show which served cluster's id each of the store's fresh clusters takes over."""
-    return rename_clusters(Tables(spark, data_dir).device_store)
+    return rename_clusters(current_tables(spark, data_dir, run).device_store, cluster_limit)
 
 
-def cluster_membership_upsert(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def cluster_membership_upsert(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, cluster_limit: int = CLUSTER_LIMIT
+) -> DataFrame:
     """Publish the store's fresh clusters under stable ids, writing only the devices that move."""
-    tables, outputs = Tables(spark, data_dir), Outputs(spark, run)
+    tables, outputs = current_tables(spark, data_dir, run), Outputs(spark, run)
     store, offered = side_by_side(
-        spark, lambda: open_device_store(tables, outputs), lambda: with_stable_ids(tables.device_store)
+        spark, lambda: open_device_store(tables, outputs), lambda: with_stable_ids(tables.device_store, cluster_limit)
     )
     written = publish_memberships(store, offered, outputs, run).select("device_id", F.lit(True).alias("is_written"))
     memberships = store.read().select("device_id", "cluster_id", "updated_ms")

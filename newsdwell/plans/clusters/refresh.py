@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdwell.plans.clusters.kmeans import MAX_CLUSTERS, cluster_devices
-from newsdwell.plans.clusters.membership import publish_memberships, with_stable_ids
+from newsdwell.plans.clusters.kmeans import KMEANS_STARTS, MAX_CLUSTERS, cluster_devices
+from newsdwell.plans.clusters.membership import CLUSTER_LIMIT, publish_memberships, with_stable_ids
 from newsdwell.plans.clusters.scores import publish_open_rates, publish_time_scores
 from newsdwell.plans.entities import served_clusters
-from newsdwell.plans.serving import open_device_store
+from newsdwell.plans.serving import current_tables, open_device_store
 from newsdwell.plans.tastes.rarity import notification_vectors
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.session import side_by_side
 from newsdwell.sinks.outputs import Outputs
 from newsdwell.sinks.scratch import materialize
 from newsdwell.sources import files
-from newsdwell.sources.tables import Tables
 
 
-def assign_clusters(vectors: DataFrame, served: DataFrame, seed: int, max_clusters: int) -> DataFrame:
+def assign_clusters(vectors: DataFrame, served: DataFrame, seed: int, max_clusters: int, starts: int) -> DataFrame:
     """Cluster the vectors and name the clusters after the served ones that they overlap most."""
-    fresh = cluster_devices(materialize(vectors), seed, max_clusters)
+    fresh = cluster_devices(materialize(vectors), seed, max_clusters, starts)
     labels = materialize(fresh.withColumnRenamed("cluster_id", "fresh_cluster_id").join(served, "device_id", "full"))
-    return with_stable_ids(labels).select(
+    return with_stable_ids(labels, max(max_clusters, CLUSTER_LIMIT)).select(
         "device_id",
         F.col("fresh_cluster_id").alias("model_cluster_id"),
         "cluster_id",
@@ -34,19 +36,28 @@ def assign_clusters(vectors: DataFrame, served: DataFrame, seed: int, max_cluste
 
 
 def cluster_refresh_run(
-    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, max_clusters: int = MAX_CLUSTERS
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = DEFAULT_RUN,
+    max_clusters: int = MAX_CLUSTERS,
+    starts: int = KMEANS_STARTS,
 ) -> DataFrame:
     """Rebuild the device vectors, cluster them, and publish vectors, memberships and story scores.
 
-    The day's assignment is saved before any store is touched, and a restarted run applies the
-    saved one. It therefore never renames clusters against a half-updated store.
+    The assignment is saved before any store is touched. A run that was stopped and is started again
+    with the same settings applies the saved one, so it never renames clusters against a half-updated
+    store. After a finished run, or with other settings, the devices are clustered anew.
     """
-    tables, outputs = Tables(spark, data_dir), Outputs(spark, run)
+    tables, outputs = current_tables(spark, data_dir, run), Outputs(spark, run)
     store = open_device_store(tables, outputs)
-    saved = f"cluster_assignments/run_day={run.day}"
+    day = f"cluster_assignments/run_day={run.day}"
+    attempt = f"{day}/run_no={len(files.complete_folders(spark, outputs.path(f'{day}/*/finished'))) + 1}"
+    settings = data_dir, replace(run, output_root=None), max_clusters, starts
+    saved = f"{attempt}/settings={sha256(repr(settings).encode()).hexdigest()[:16]}"
     if not files.is_complete(spark, outputs.path(saved)):
         vectors = notification_vectors(tables, run).drop("story_count")
-        outputs.write_parquet(saved, assign_clusters(vectors, served_clusters(store.read()), run.seed, max_clusters))
+        served = served_clusters(store.read())
+        outputs.write_parquet(saved, assign_clusters(vectors, served, run.seed, max_clusters, starts))
     assignment = spark.read.parquet(outputs.path(saved))
     clusters = assignment.select("device_id", "cluster_id")
 
@@ -60,4 +71,4 @@ def cluster_refresh_run(
         lambda: publish_time_scores(tables, clusters, outputs, run),
         lambda: publish_open_rates(tables, clusters, outputs, run),
     )
-    return assignment.drop("embedding")
+    return outputs.parquet(f"{attempt}/finished", assignment.drop("embedding"))

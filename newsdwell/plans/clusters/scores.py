@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,7 @@ from newsdwell.plans.entities import (
 from newsdwell.plans.ingest.live_feeds import count_live_notifications, live_notifications
 from newsdwell.plans.reading.engagement import judged_history
 from newsdwell.plans.reading.notifications import count_notifications, stored_notifications
+from newsdwell.plans.serving import current_tables
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.session import side_by_side
 from newsdwell.sinks.keyed import KeyedTable
@@ -33,6 +34,14 @@ STORY_CLUSTER = ("story_id", "cluster_id")
 NOTIFICATION_DAYS = 8
 TOTALS_DAYS = 7
 
+# The stores of story documents, and what each holds per cluster.
+STORY_STORES = {
+    "story_time_totals": "struct<total_seconds: double, read_count: bigint>",
+    "story_time_scores": "double",
+    "story_open_totals": "struct<pair_count: bigint, opened: bigint, shown: bigint>",
+    "story_open_rates": "double",
+}
+
 
 def _rate(total: str, count: str) -> Column:
     """The total per count; a single observation is too little to rank by and gives null."""
@@ -52,6 +61,10 @@ def open_rates(clustered_counts: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum("opened")).alias("opened"),
         F.zeroifnull(F.sum("shown")).alias("shown"),
     )
+    return with_open_rate(totals)
+
+
+def with_open_rate(totals: DataFrame) -> DataFrame:
     return totals.withColumn("open_rate", _rate("opened", "shown"))
 
 
@@ -69,11 +82,15 @@ def story_documents(rows: DataFrame, value: Column) -> DataFrame:
     return rows.groupBy("story_id").agg(F.map_from_entries(F.sort_array(entries)).alias("clusters"))
 
 
+def story_store(outputs: Outputs, name: str) -> KeyedTable:
+    schema = f"story_id string, clusters map<bigint, {STORY_STORES[name]}>, created_ms bigint, updated_ms bigint"
+    return KeyedTable(outputs.spark, outputs.path(name), ["story_id"], schema)
+
+
 def _upsert_documents(outputs: Outputs, name: str, rows: DataFrame, value: Column, run: Run) -> None:
     now = run.stamp()
     documents = story_documents(rows, value).withColumns({"created_ms": now, "updated_ms": now})
-    store = KeyedTable(outputs.spark, outputs.path(name), ["story_id"], documents.schema)
-    store.upsert(documents, only_on_insert=["created_ms"])
+    story_store(outputs, name).upsert(documents, only_on_insert=["created_ms"])
 
 
 def _publish(rows: DataFrame, stores: dict[str, Column], outputs: Outputs, run: Run) -> DataFrame:
@@ -103,37 +120,33 @@ def weekly_totals_store(outputs: Outputs) -> KeyedTable:
 
 
 def upsert_weekly_totals(store: KeyedTable, tables: Tables, day: date) -> None:
-    """Replace the per-cluster totals of the stories that were read in the week before ``day``."""
+    """Replace the per-cluster totals of the stories read in the week before ``day``, unless theirs are newer."""
     views = tables.front_events.where(Days.before(day, TOTALS_DAYS).holds() & F.col("time_spent").isNotNull())
     totals = time_totals(longest_views(english_story_events(views)), served_clusters(tables.device_store))
     documents = story_documents(totals, F.struct("total_seconds", "read_count"))
-    stamped = documents.withColumns({"created_on": F.lit(day), "updated_on": F.lit(day)})
+    due = documents.join(store.read().where(F.col("updated_on") > day), "story_id", "left_anti")
+    stamped = due.withColumns({"created_on": F.lit(day), "updated_on": F.lit(day)})
     store.upsert(stamped, only_on_insert=["created_on"])
 
 
 def cluster_time_scores(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Score each story per cluster by the mean time of its engaged reads, and publish the scores."""
-    tables = Tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, run)
     return publish_time_scores(tables, served_clusters(tables.device_store), Outputs(spark, run), run)
 
 
 def cluster_open_rates(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Score each recent story per cluster by its notification open rate, and publish the rates."""
-    tables = Tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, run)
     return publish_open_rates(tables, served_clusters(tables.device_store), Outputs(spark, run), run)
 
 
 def story_totals_upsert(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Upsert each story's weekly reading totals as of each of ``days``, and return the store.
-
-    A scheduler passes one day. Without ``days``, the job rehearses a store's life: the run of a
-    week before yesterday, yesterday's, and a rerun of yesterday's.
-    """
-    yesterday = run.days_ago(1)
-    tables, store = Tables(spark, data_dir), weekly_totals_store(Outputs(spark, run))
-    for day in days or [yesterday - timedelta(days=TOTALS_DAYS), yesterday, yesterday]:
+    """Upsert each story's weekly reading totals as of each of ``days``, by default yesterday, and return the store."""
+    tables, store = current_tables(spark, data_dir, run), weekly_totals_store(Outputs(spark, run))
+    for day in days or [run.days_ago(1)]:
         upsert_weekly_totals(store, tables, day)
     entries = store.read().select("*", F.explode("clusters").alias("cluster_id", "totals"))
     return entries.select(*STORY_CLUSTER, "totals.*", "created_on", "updated_on")

@@ -70,13 +70,8 @@ def count_exported(outputs: Outputs) -> DataFrame:
 def daily_export_run(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Run the partner export for ``days`` and count the records in the folders that are left.
-
-    A scheduler passes one day. Without ``days``, the job rehearses a whole retention cycle: the
-    export of a week before yesterday, yesterday's, which expires it, and a rerun of yesterday's.
-    """
-    yesterday = run.days_ago(1)
-    days = days or [yesterday - SNAPSHOT_LIFETIME, yesterday, yesterday]
+    """Run the partner export for ``days``, by default yesterday, and count the records in the folders left."""
+    days = days or [run.days_ago(1)]
     outputs = Outputs(spark, run)
     for folder in export_days(Tables(spark, data_dir), outputs, days):
         log.warning("snapshot of an earlier run has expired and can be removed: %s", folder)

@@ -1,14 +1,93 @@
-"""The keyed stores from which the app's services read."""
+"""The stores that jobs keep under their output root, and from which later jobs and the app's services read."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from newsdwell.run import Run
 from newsdwell.sinks.keyed import KeyedTable
 from newsdwell.sinks.outputs import Outputs
+from newsdwell.sources import files
 from newsdwell.sources.tables import Tables
 
 
+class StoryVectorStore:
+    """An append-only store with one vector per story and one Parquet folder per run.
+
+    A folder counts once it is complete, so a run that was stopped is simply done again. The
+    catalog table has the folders as its partitions, which it cannot hold twice.
+    """
+
+    NAME = "story_vector_store"
+    SCHEMA = "story_id string, embed_date date, embedding array<double>, run_no int"
+
+    def __init__(self, outputs: Outputs):
+        self._outputs = outputs
+        self._spark = outputs.spark
+        self._path = outputs.path(self.NAME)
+
+    @cached_property
+    def _table(self) -> str:
+        return self._outputs.table_name(self.NAME)
+
+    def read(self) -> DataFrame:
+        folders = self._folders()
+        if not folders:
+            return files.empty_frame(self._spark, self.SCHEMA)
+        return self._spark.read.schema(self.SCHEMA).option("basePath", self._path).parquet(*folders)
+
+    def append_new(self, vectors: DataFrame) -> DataFrame:
+        """Store and return those of the vectors, one per story, whose story is not stored yet."""
+        run_no = len(self._folders()) + 1
+        self._declare_table(is_new_store=run_no == 1)
+        new = vectors.select("story_id", "embed_date", "embedding").join(self.read(), "story_id", "left_anti")
+        new.write.mode("overwrite").parquet(f"{self._path}/run_no={run_no}")
+        partitions = " ".join(f"PARTITION (run_no = {number})" for number in range(1, run_no + 1))
+        self._spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {partitions}")
+        return self.read().where(F.col("run_no") == run_no)
+
+    def _declare_table(self, is_new_store: bool) -> None:
+        if is_new_store:
+            # Nothing is stored yet, so a table of this name can only point to some other store.
+            nothing = files.empty_frame(self._spark, self.SCHEMA)
+            nothing.write.saveAsTable(self._table, "parquet", "overwrite", "run_no", path=self._path)
+        else:
+            definition = f"{self._table} ({self.SCHEMA}) USING parquet PARTITIONED BY (run_no)"
+            self._spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION :path", {"path": self._path})
+
+    def _folders(self) -> list[str]:
+        return files.complete_folders(self._spark, f"{self._path}/run_no=*")
+
+
+def _device_store(outputs: Outputs, like: DataFrame) -> KeyedTable:
+    return KeyedTable(outputs.spark, outputs.path("device_store"), ["device_id"], like.schema)
+
+
 def open_device_store(tables: Tables, outputs: Outputs) -> KeyedTable:
     """The device documents under the output root, begun as a copy of the input's on first use."""
     documents = tables.device_store
-    store = KeyedTable(outputs.spark, outputs.path("device_store"), ["device_id"], documents.schema)
-    return store.start_from(documents)
+    return _device_store(outputs, documents).start_from(documents)
+
+
+@dataclass(frozen=True)
+class _TablesWithStores(Tables):
+    outputs: Outputs
+
+    def read(self, name: str) -> DataFrame:
+        given = super().read(name)
+        if name == "article_vectors":
+            return given.unionByName(StoryVectorStore(self.outputs).read().drop("run_no"), allowMissingColumns=True)
+        if name == "device_store" and (store := _device_store(self.outputs, given)).exists():
+            return store.read()
+        return given
+
+
+def current_tables(spark: SparkSession, data_dir: str, run: Run) -> Tables:
+    """The input tables, with the story vectors and device documents that earlier jobs left under the output root."""
+    if run.output_root is None:
+        return Tables(spark, data_dir)
+    return _TablesWithStores(spark, data_dir, Outputs(spark, run))

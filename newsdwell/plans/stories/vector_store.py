@@ -11,59 +11,15 @@ from pyspark.sql import functions as F
 from newsdwell.functions.vectors import is_valid_vector
 from newsdwell.operators.projection import principal_axes
 from newsdwell.plans.entities import dated_story_vectors, eligible_story_ids, story_vectors
+from newsdwell.plans.serving import StoryVectorStore, current_tables
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.session import side_by_side
 from newsdwell.sinks.outputs import Outputs, sorted_for_folders
 from newsdwell.sinks.scratch import materialize
-from newsdwell.sources import files
 from newsdwell.sources.csv import read_wide_vectors, to_wide_vectors
 from newsdwell.sources.tables import Tables
 
 
-class StoryVectorStore:
-    """An append-only store with one vector per story and one Parquet folder per run.
-
-    A folder counts once it is complete, so a run that was stopped is simply done again. The
-    catalog table has the folders as its partitions, which it cannot hold twice.
-    """
-
-    NAME = "story_vector_store"
-    SCHEMA = "story_id string, embed_date date, embedding array<double>, run_no int"
-
-    def __init__(self, outputs: Outputs):
-        self._spark = outputs.spark
-        self._path = outputs.path(self.NAME)
-        self._table = outputs.table_name(self.NAME)
-
-    def read(self) -> DataFrame:
-        folders = self._folders()
-        if not folders:
-            return files.empty_frame(self._spark, self.SCHEMA)
-        return self._spark.read.schema(self.SCHEMA).option("basePath", self._path).parquet(*folders)
-
-    def append_new(self, vectors: DataFrame) -> DataFrame:
-        """Store and return those of the vectors, one per story, whose story is not stored yet."""
-        run_no = len(self._folders()) + 1
-        self._declare_table(is_new_store=run_no == 1)
-        new = vectors.select("story_id", "embed_date", "embedding").join(self.read(), "story_id", "left_anti")
-        new.write.mode("overwrite").parquet(f"{self._path}/run_no={run_no}")
-        partitions = " ".join(f"PARTITION (run_no = {number})" for number in range(1, run_no + 1))
-        self._spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {partitions}")
-        return self.read().where(F.col("run_no") == run_no)
-
-    def _declare_table(self, is_new_store: bool) -> None:
-        if is_new_store:
-            # Nothing is stored yet, so a table of this name can only point to some other store.
-            nothing = files.empty_frame(self._spark, self.SCHEMA)
-            nothing.write.saveAsTable(self._table, "parquet", "overwrite", "run_no", path=self._path)
-        else:
-            definition = f"{self._table} ({self.SCHEMA}) USING parquet PARTITIONED BY (run_no)"
-            self._spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION :path", {"path": self._path})
-
-    def _folders(self) -> list[str]:
-        return files.complete_folders(self._spark, f"{self._path}/run_no=*")
-
-
 def judge_vectors(article_vectors: DataFrame, dimensions: int) -> DataFrame:
     """One row per story and day with its ``copies``, a ``verdict`` and whether it ``is_current``."""
     verdict = (
@@ -104,13 +60,12 @@ def vector_store_append(
 ) -> DataFrame:
     """Append the eligible stories that the store lacks, and return the store.
 
-    There is one run per cutoff, which is offered the vectors embedded before that day. Without
-    ``cutoffs``, the job rehearses a store's life: a run as of two weeks ago, one that is offered
-    everything, and a rerun that adds nothing.
+    There is one run per cutoff, which is offered the vectors embedded before that day. By default
+    there is a single run, which is offered all.
     """
     tables, store = Tables(spark, data_dir), StoryVectorStore(Outputs(spark, run))
     eligible = eligible_story_ids(tables.articles)
-    for cutoff in cutoffs or [run.days_ago(13), date.max, date.max]:
+    for cutoff in cutoffs or [date.max]:
         offered = tables.article_vectors.where(F.col("embed_date") < cutoff)
         store.append_new(dated_story_vectors(offered, run.dimensions).join(eligible, "story_id", "left_semi"))
     return store.read().select("story_id", "run_no", "embed_date", "embedding")
@@ -120,7 +75,7 @@ def whitened_story_vectors(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, directions: int = 16
 ) -> DataFrame:
     """Whiten the story vectors and keep their leading directions, which makes cosines more telling."""
-    vectors = materialize(story_vectors(Tables(spark, data_dir).article_vectors, run.dimensions))
+    vectors = materialize(story_vectors(current_tables(spark, data_dir, run).article_vectors, run.dimensions))
     axes = principal_axes(vectors, run.dimensions, directions)
     whitened = materialize(vectors.withColumn("embedding", axes.whitened()))
     Outputs(spark, run).csv("whitened_story_vectors", to_wide_vectors(whitened, directions))

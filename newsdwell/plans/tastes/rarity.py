@@ -18,6 +18,7 @@ from newsdwell.plans.entities import PAIR, eligible_articles, english_story_even
 from newsdwell.plans.ingest.live_feeds import live_reads
 from newsdwell.plans.reading.engagement import judge_engagement, with_idf
 from newsdwell.plans.reading.notifications import count_by_period
+from newsdwell.plans.serving import current_tables
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.sinks.outputs import Outputs
 from newsdwell.sinks.scratch import materialize
@@ -85,7 +86,7 @@ def idf_device_vectors(
 
     Each day has its own folder, and a run replaces only those of its days.
     """
-    tables = Tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, run)
     days = days or list(Days.ending(run.day, 3))
     engaged = engaged_reads_as_of(tables, days)
     vectors = story_vectors(tables.article_vectors, run.dimensions)
@@ -98,6 +99,7 @@ def idf_device_vectors(
 def notification_device_vectors(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Build device vectors from opened notifications, stored as lists and as a column per dimension."""
     outputs = Outputs(spark, run)
-    devices = outputs.parquet("notification_device_vectors", notification_vectors(Tables(spark, data_dir), run))
+    vectors = notification_vectors(current_tables(spark, data_dir, run), run)
+    devices = outputs.parquet("notification_device_vectors", vectors)
     outputs.write_parquet("notification_device_vectors_wide", to_wide_vectors(devices, run.dimensions))
     return devices

@@ -13,6 +13,7 @@ from newsdwell.operators.skew import attach
 from newsdwell.operators.vector_sums import sum_vectors
 from newsdwell.plans.entities import PAIR, eligible_story_ids, english_story_events, keep_stories, story_vectors
 from newsdwell.plans.features.vectors import with_deviation
+from newsdwell.plans.serving import current_tables
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.sinks.outputs import Outputs
 from newsdwell.sinks.scratch import materialize
@@ -45,7 +46,7 @@ def decayed_vectors(reads: DataFrame, vectors: DataFrame, dimensions: int) -> Da
 
 def decayed_device_vectors(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Build device vectors that follow recent reads, and most those far from the device's median time."""
-    tables = Tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, run)
     reads = materialize(last_week_by_clock(tables, run))
     devices = decayed_vectors(reads, story_vectors(tables.article_vectors, run.dimensions), run.dimensions)
     return Outputs(spark, run).parquet("decayed_device_vectors", devices)

@@ -18,12 +18,11 @@ from newsdwell.plans.entities import (
     story_vectors,
     with_both_vectors,
 )
-from newsdwell.plans.serving import open_device_store
+from newsdwell.plans.serving import current_tables, open_device_store
 from newsdwell.plans.tastes.rarity import notification_vectors
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.session import side_by_side
 from newsdwell.sinks.outputs import Outputs
-from newsdwell.sources.tables import Tables
 
 
 def cut_into_shards(rows: DataFrame, key: str, shards: int) -> DataFrame:
@@ -44,7 +43,7 @@ def score_affinity(reads: DataFrame, device_vectors: DataFrame, vectors: DataFra
 
 def device_vector_upsert(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Write fresh notification vectors into the serving store, and show what happened to each device."""
-    tables = Tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, run)
     store, fresh = side_by_side(
         spark, lambda: open_device_store(tables, Outputs(spark, run)), lambda: notification_vectors(tables, run)
     )
@@ -62,7 +61,7 @@ def device_vector_upsert(spark: SparkSession, data_dir: str, run: Run = DEFAULT_
 
 def device_vector_shards(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, shards: int = 20) -> DataFrame:
     """Write the vectors of the devices active in the training period as equally large folders."""
-    tables = Tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, run)
     active = tables.front_events.where(run.train.holds() & is_english_row()).select("device_id").distinct()
     vectors = stored_device_vectors(tables.device_store, run.dimensions).join(active, "device_id", "left_semi")
     sharded = cut_into_shards(vectors, "device_id", shards).select("device_id", "shard_no", "embedding")
@@ -73,14 +72,14 @@ def device_vector_components(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, components: int = 10
 ) -> DataFrame:
     """Reduce the stored device vectors to their leading principal components."""
-    vectors = stored_device_vectors(Tables(spark, data_dir).device_store, run.dimensions)
+    vectors = stored_device_vectors(current_tables(spark, data_dir, run).device_store, run.dimensions)
     axes = principal_axes(vectors, run.dimensions, components)
     return vectors.select("device_id", axes.components().alias("components"))
 
 
 def device_story_affinity(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Score every story that a device saw by how well their vectors agree, beside the time it got."""
-    tables = Tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, run)
     return score_affinity(
         longest_views(english_story_events(tables.front_events)),
         stored_device_vectors(tables.device_store, run.dimensions),
