@@ -84,12 +84,20 @@ def summarize_export_folders(outputs: Outputs) -> DataFrame:
 
 
 def stream_story_windows(
-    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = DEFAULT_RUN,
+    files_per_batch: int = FILES_PER_BATCH,
+    arrives_in_day_order: bool = False,
 ) -> DataFrame:
-    """Bring each story's views and mean time per six-hour window up to date from the event files."""
+    """Bring each story's views and mean time per six-hour window up to date from the event files.
+
+    If the files are known to arrive day after day, say so: closed windows then leave the state.
+    """
     outputs = Outputs(spark, run)
     views = Tables(spark, data_dir).stream("front_events", files_per_batch)
-    start_story_windows(views, outputs, Progress.under(outputs, "live_story_windows")).awaitTermination()
+    progress = Progress.under(outputs, "live_story_windows")
+    start_story_windows(views, outputs, progress, arrives_in_day_order).awaitTermination()
     return story_windows_table(outputs).read()
 
 

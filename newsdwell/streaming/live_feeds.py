@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from newsdwell.functions.events import NOTIFICATION_OPENED, is_named_in_any_case
 from newsdwell.operators.skew import attach
-from newsdwell.plans.clusters.scores import STORY_CLUSTER, open_rates
-from newsdwell.plans.entities import PAIR, keep_stories, served_clusters
+from newsdwell.plans.clusters.scores import STORY_CLUSTER, with_open_rate
+from newsdwell.plans.entities import PAIR, served_clusters
 from newsdwell.plans.ingest.live_feeds import count_live_notifications, live_notifications, live_reads
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.sinks.keyed import KeyedTable
@@ -41,23 +47,40 @@ def start_notification_counts(flat_lines: DataFrame, outputs: Outputs, progress:
     return start_updates(counts, notification_counts_table(outputs).upsert, progress)
 
 
-def start_open_rates(
-    flat_lines: DataFrame, clusters: DataFrame, outputs: Outputs, progress: Progress
-) -> StreamingQuery:
-    """Keep counts per device and story, and sum anew the stories that a batch touches.
+def pair_increments(notifications: DataFrame) -> DataFrame:
+    """What each batch adds to the counts of the device and story pairs that it touches.
 
-    Showings are raised to opens per device, so a story's totals cannot simply be incremented.
+    Showings are raised to opens per pair, so an event's effect depends on the pair's earlier ones.
+    Those two counts are the pair's state, which is looked up by key and never scanned.
     """
-    schema = "device_id string, story_id string, shown bigint, opened bigint"
-    pairs = KeyedTable(outputs.spark, outputs.path("live_open_rate_pairs"), PAIR, schema)
-    rates = open_rates_table(outputs)
+    names = [*PAIR, "is_new", "opened", "shown"]
+
+    def add(pair: tuple[str, str], events: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        is_new = not state.exists
+        shown, opened = shown_before, opened_before = (0, 0) if is_new else state.get
+        for part in events:
+            opens = int(part["is_open"].sum())
+            shown, opened = shown + len(part) - opens, opened + opens
+        state.update((shown, opened))
+        raised = max(shown, opened) - max(shown_before, opened_before)
+        yield pd.DataFrame([(*pair, is_new, opened - opened_before, raised)], columns=names)
+
+    flags = notifications.select(*PAIR, is_named_in_any_case(NOTIFICATION_OPENED).alias("is_open"))
+    schema = "device_id string, story_id string, is_new boolean, opened bigint, shown bigint"
+    increments = flags.groupBy(*PAIR).applyInPandasWithState(
+        add, schema, "shown bigint, opened bigint", "append", GroupStateTimeout.NoTimeout
+    )
+    return increments.select(*PAIR, F.col("is_new").cast("long").alias("device_count"), "opened", "shown")
 
-    def upsert(changed: DataFrame) -> None:
-        touched = pairs.upsert(changed).select("story_id").distinct()
-        clustered = attach(keep_stories(pairs.read(), touched), clusters, "device_id")
-        rates.upsert(open_rates(clustered).withColumnRenamed("pair_count", "device_count"))
 
-    return start_updates(count_live_notifications(live_notifications(flat_lines)).drop("seconds"), upsert, progress)
+def start_open_rates(
+    flat_lines: DataFrame, clusters: DataFrame, outputs: Outputs, progress: Progress
+) -> StreamingQuery:
+    """Add each batch's increments to running totals per story and cluster, and upsert those that changed."""
+    clustered = attach(pair_increments(live_notifications(flat_lines)), clusters, "device_id")
+    sums = (F.sum(name).alias(name) for name in ("device_count", "opened", "shown"))
+    rates = with_open_rate(clustered.groupBy(*STORY_CLUSTER).agg(*sums))
+    return start_updates(rates, open_rates_table(outputs).upsert, progress)
 
 
 def stream_raw_views(

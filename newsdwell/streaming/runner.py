@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from newsdwell.session import set_unless_chosen
+from newsdwell.session import borrowed_settings
 from newsdwell.sinks.outputs import Outputs
-from newsdwell.sources import feeds, files
+from newsdwell.sources import feeds
 from newsdwell.sources.tables import Tables
 
 FILES_PER_BATCH = 1_000
@@ -48,12 +48,12 @@ def start_updates(totals: DataFrame, upsert: Callable[[DataFrame], object], prog
     The rows hold running totals, so a batch that is replayed after a stop does no harm. The state
     lives in RocksDB unless the session names another store, since it can outgrow memory.
     """
-    set_unless_chosen(totals.sparkSession, _STATE_SETTINGS)
 
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
         upsert(changed)
 
-    return progress.start(totals.writeStream.outputMode("update").foreachBatch(apply_batch))
+    with borrowed_settings(totals.sparkSession, _STATE_SETTINGS):
+        return progress.start(totals.writeStream.outputMode("update").foreachBatch(apply_batch))
 
 
 def arriving_lines(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -63,8 +63,13 @@ def arriving_lines(spark: SparkSession, landing: str, files_per_batch: int = FIL
 
 
 def replay_feed(tables: Tables, outputs: Outputs, feed: str, files_per_batch: int) -> DataFrame:
-    """Stream a feed's archived lines. They are landed only once, so a rerun does not count them again."""
+    """Land the lines of the files that ``raw_lines`` has gained since the last run, and stream all landed lines.
+
+    The landing is a checkpointed stream into a file sink, so every line lands exactly once.
+    """
     landing = outputs.path(f"landing/{feed}")
-    if not files.is_complete(outputs.spark, landing):
-        feeds.land_lines(feeds.feed_lines(tables.raw_lines, feed), landing)
+    lines = feeds.for_hour_folders(feeds.feed_lines(tables.stream("raw_lines", files_per_batch), feed))
+    writer = lines.writeStream.format("text").partitionBy(*feeds.FOLDER_COLUMNS)
+    progress = Progress.under(outputs, f"landing/{feed}")
+    progress.start(writer.options(path=landing, compression="gzip")).awaitTermination()
     return arriving_lines(outputs.spark, landing, files_per_batch)

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of arrival, the batch size and the restarts."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -33,6 +34,18 @@ def test_a_feed_stream_that_dies_after_an_upsert_neither_loses_nor_doubles(spark
     assert_same_rows(job(spark, rough, run, files_per_batch=15), run_spec(name, rough))
 
 
+@pytest.mark.parametrize("name", ["stream_raw_views", "stream_notification_counts", "stream_cluster_open_rates"])
+def test_a_feed_stream_takes_the_lines_that_come_between_two_runs(spark, rough, run, tmp_path, name):
+    growing = tmp_path / "growing" / "raw_lines.parquet"
+    growing.mkdir(parents=True)
+    shutil.copy(Path(rough, "device_store.parquet"), growing.parent)
+    lines = pq.read_table(Path(rough, "raw_lines.parquet"))
+    for number, rows in enumerate(np.array_split(np.arange(lines.num_rows), 2)):
+        pq.write_table(lines.take(rows), growing / f"{number}.parquet")
+        result = all_jobs()[name](spark, str(growing.parent), run)
+    assert_same_rows(result, run_spec(name, rough))
+
+
 @pytest.fixture
 def arrivals(tmp_path) -> Path:
     folder = tmp_path / "arriving" / "front_events.parquet"
