@@ -2,78 +2,94 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdwell.functions.text import words
 from newsdwell.functions.vectors import difference, divided, norm, unit_vector
+from newsdwell.operators.bounded import collect_bounded
 from newsdwell.operators.kernels import to_vectors, unit_rows
 from newsdwell.operators.skew import attach
 from newsdwell.operators.vector_sums import count_and_total, sum_vectors
 
-WINDOW_TOKENS = 512
+MODEL_FILES = ("tokenizer.json", "model.onnx")
+MAX_FILE_BYTES = 1 << 30
+WINDOWS_PER_CALL = 64
 # A word's vector is drawn toward the mean as if this many more, average, texts contained it.
 WORD_PRIOR_TEXTS = 10
 
 
-def encode_with_model(
-    texts: DataFrame, model_dir: str, dimensions: int, window_tokens: int = WINDOW_TOKENS
-) -> DataFrame:
-    """Encode with a pretrained transformer, as the mean of the states of all tokens of a text.
+def encode_with_model(texts: DataFrame, model_files: DataFrame, dimensions: int, window_tokens: int) -> DataFrame:
+    """Encode with a pretrained transformer, as the direction of the mean state of all tokens of a text.
 
-    ``model_dir`` holds ``tokenizer.json`` and ``model.onnx``, whose first output is one state per
-    token. Each task loads the model once. A text longer than ``window_tokens`` is run in several
-    windows, so that all of it counts. Executors need ``onnxruntime`` and ``tokenizers``.
+    ``model_files`` has the ``file_name`` and ``file_bytes`` of ``tokenizer.json`` and ``model.onnx``, whose
+    first output is one state per token. A text is cut into windows of ``window_tokens``, so that all
+    of it counts, and windows of like length run together in padded batches. Each task loads the model
+    once. Executors need ``onnxruntime`` and ``tokenizers``.
     """
-    texts.sparkSession.sparkContext.addFile(model_dir, recursive=True)
-    folder_name = model_dir.rstrip("/").rpartition("/")[2]
+    shared = texts.sparkSession.sparkContext.broadcast(_load_model_files(model_files))
 
     @F.arrow_udf("array<double>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import onnxruntime
         from tokenizers import Tokenizer
 
-        folder = SparkFiles.get(folder_name)
-        tokenizer = Tokenizer.from_file(f"{folder}/tokenizer.json")
+        tokenizer = Tokenizer.from_str(shared.value["tokenizer.json"].decode())
         tokenizer.no_padding()
-        tokenizer.enable_truncation(window_tokens)
+        tokenizer.no_truncation()
+        room = window_tokens - tokenizer.num_special_tokens_to_add(is_pair=False)
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        model = onnxruntime.InferenceSession(f"{folder}/model.onnx", options)
-        wanted = [tensor.name for tensor in model.get_inputs()]
-
-        def state_sum(text: str | None) -> np.ndarray:
-            first = tokenizer.encode(text or "")
-            total = np.zeros(dimensions)
-            for window in filter(len, [first, *first.overflowing]):
-                given = {
-                    "input_ids": window.ids,
-                    "attention_mask": window.attention_mask,
-                    "token_type_ids": window.type_ids,
-                }
-                states = model.run(None, {name: np.array([given[name]], np.int64) for name in wanted})[0][0]
-                if states.shape[-1] != dimensions:
-                    raise ValueError(f"the model gives {states.shape[-1]} dimensions, not {dimensions}")
-                total += states.sum(axis=0)
-            return total
+        model = onnxruntime.InferenceSession(shared.value["model.onnx"], options)
+
+        def windows_of(text: str | None) -> Iterator[list[int]]:
+            first = tokenizer.encode(text or "", add_special_tokens=False)
+            first.truncate(room)
+            return (tokenizer.post_process(window).ids for window in [first, *first.overflowing] if len(window))
+
+        def state_sums(windows: Sequence[list[int]]) -> np.ndarray:
+            lengths = np.array(list(map(len, windows)))
+            mask = np.arange(lengths.max()) < lengths[:, np.newaxis]
+            ids = np.zeros(mask.shape, np.int64)
+            ids[mask] = np.concatenate(windows)
+            given = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
+            states = model.run(None, {tensor.name: given[tensor.name] for tensor in model.get_inputs()})[0]
+            if states.shape[-1] != dimensions:
+                raise ValueError(f"the model gives {states.shape[-1]} dimensions, not {dimensions}")
+            return states.sum(axis=1, where=mask[..., np.newaxis])
 
         for batch in batches:
-            yield to_vectors(unit_rows(np.array([state_sum(text) for text in batch.to_pylist()])))
+            windows = [(row, ids) for row, text in enumerate(batch.to_pylist()) for ids in windows_of(text)]
+            windows.sort(key=lambda window: len(window[1]))
+            totals = np.zeros((len(batch), dimensions))
+            for start in range(0, len(windows), WINDOWS_PER_CALL):
+                rows, ids = zip(*windows[start : start + WINDOWS_PER_CALL])
+                np.add.at(totals, list(rows), state_sums(ids))
+            yield to_vectors(unit_rows(totals))
 
     return texts.withColumn("embedding", encode("text")).drop("text")
 
 
+def _load_model_files(model_files: DataFrame) -> dict[str, bytes]:
+    fitting = model_files.where(F.col("file_name").isin(*MODEL_FILES) & (F.length("file_bytes") <= MAX_FILE_BYTES))
+    found = collect_bounded(fitting.select("file_name", "file_bytes"), len(MODEL_FILES), "model files")
+    contents = dict(zip(*found.to_pydict().values()))
+    if len(contents) < len(MODEL_FILES):
+        raise ValueError(f"the model needs {' and '.join(MODEL_FILES)}, each of at most {MAX_FILE_BYTES:,} bytes")
+    return contents
+
+
 def encode_like_examples(texts: DataFrame, key: str, examples: DataFrame, dimensions: int) -> DataFrame:
     """Encode by imitating whichever model made the ``embedding`` of each example ``text``.
 
     A word's vector is how far the examples that contain it lie from the mean of all. A new text
     lies at that mean plus its words' vectors, weighted by their squared length so that common
     words hardly count. New vectors thus share the examples' space, with no model files at hand.
+    The column ``encoder`` says ``word_average``, or ``corpus_mean`` for a text without a known word.
     """
     count, total = count_and_total(examples, dimensions)
     mean = F.lit((total / max(count, 1)).tolist())
@@ -86,7 +102,8 @@ def encode_like_examples(texts: DataFrame, key: str, examples: DataFrame, dimens
     sums = sum_vectors(weighted, [key], dimensions, "weight").where(F.col("total_weight") > 0)
     position = F.zip_with("embedding", mean, lambda offset, usual: usual + offset / F.col("total_weight"))
     placed = texts.drop("text").join(sums.select(key, position.alias("embedding")), key, "left")
-    return placed.withColumn("embedding", unit_vector(F.coalesce("embedding", mean)))
+    encoder = F.when(F.col("embedding").isNull(), "corpus_mean").otherwise("word_average")
+    return placed.withColumns({"embedding": unit_vector(F.coalesce("embedding", mean)), "encoder": encoder})
 
 
 def _distinct_words(texts: DataFrame) -> DataFrame:

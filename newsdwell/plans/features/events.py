@@ -17,6 +17,7 @@ from newsdwell.plans.features.grains import DEFAULT_GRAINS, OVERALL, PER_SLOT, G
 from newsdwell.plans.features.medians import typical_times
 from newsdwell.plans.features.reads import load_recent_reads, number_reads
 from newsdwell.plans.features.vectors import deviation_vectors
+from newsdwell.plans.serving import current_tables
 from newsdwell.plans.stories.catalog import story_ages
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.session import side_by_side
@@ -91,18 +92,14 @@ def _with_both_sides(reads: DataFrame, week: DataFrame, run: Run) -> DataFrame:
 
 def event_features(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Replace the table of today's reads with their sixteen typical times and the story's age."""
-    tables = Tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, run)
     reads = load_recent_reads(tables, run)
     featured = _with_both_sides(number_reads(reads.today), reads.week, run)
     return Outputs(spark, run).table("event_features", with_story_age(featured, tables.articles, run))
 
 
-def rating_training_frame(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Rate today's reads as at least or below the device's usual time, with features and both vectors.
-
-    The frame is written in buckets of devices, so that a trainer can load one bucket at a time.
-    """
-    tables = Tables(spark, data_dir)
+def rated_reads(tables: Tables, run: Run) -> DataFrame:
+    """Today's reads that have both vectors, with their features and whether they reached the usual time."""
     reads = load_recent_reads(tables, run)
     stories = story_vectors(tables.article_vectors, run.dimensions)
     devices = deviation_vectors(reads.week, stories, run.dimensions).drop("total_weight")
@@ -110,9 +107,16 @@ def rating_training_frame(spark: SparkSession, data_dir: str, run: Run = DEFAULT
     rated = _with_both_sides(reads.today, reads.week, run).withColumns(
         {"deviation": deviation, "rating": flag(deviation >= -NEAR_ZERO).cast("double")}
     )
-    frame = materialize(
-        with_both_vectors(rated, devices, stories).withColumn("bucket_no", hash_bucket("device_id", TRAINING_BUCKETS))
-    )
+    return with_both_vectors(rated, devices, stories)
+
+
+def rating_training_frame(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Rate today's reads as at least or below the device's usual time, with features and both vectors.
+
+    The frame is written in buckets of devices, so that a trainer can load one bucket at a time.
+    """
+    tables = current_tables(spark, data_dir, run)
+    frame = materialize(rated_reads(tables, run).withColumn("bucket_no", hash_bucket("device_id", TRAINING_BUCKETS)))
     in_buckets = sorted_for_folders(frame, "bucket_no", "device_id", "last_ms", "story_id")
     Outputs(spark, run).write_parquet("rating_training_frame", in_buckets, ["bucket_no"])
     return frame

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,11 @@ from newsdwell.operators.ordering import first_per_group
 from newsdwell.operators.skew import attach
 from newsdwell.plans.entities import keep_stories, story_vectors
 from newsdwell.plans.features.events import DEVICE, FEATURE_GRAINS, STORY, Side, with_story_age, with_typical_times
-from newsdwell.plans.features.grains import DEFAULT_SETTINGS, Settings, parse_grains
+from newsdwell.plans.features.grains import DEFAULT_SETTINGS, Grain, Settings, parse_grains
 from newsdwell.plans.features.medians import typical_times
 from newsdwell.plans.features.reads import RecentReads, load_recent_reads, number_reads
 from newsdwell.plans.features.vectors import deviation_vectors, replace_vector_table
+from newsdwell.plans.serving import current_tables
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.session import side_by_side
 from newsdwell.sinks.outputs import Outputs
@@ -40,7 +42,7 @@ def replace_collection(latest: DataFrame, side: Side, vectors: DataFrame, output
 
 def device_feature_publish(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Replace the serving documents of the devices that were active today."""
-    tables = Tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, run)
     reads = load_recent_reads(tables, run)
     stories = story_vectors(tables.article_vectors, run.dimensions)
     latest = _latest_with_features(reads, DEVICE, stories, run)
@@ -50,7 +52,7 @@ def device_feature_publish(spark: SparkSession, data_dir: str, run: Run = DEFAUL
 
 def story_feature_publish(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Replace the serving documents of the stories that were read today."""
-    tables = Tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, run)
     stories = story_vectors(tables.article_vectors, run.dimensions)
     latest = _latest_with_features(load_recent_reads(tables, run), STORY, stories, run)
     return replace_collection(latest, STORY, stories, Outputs(spark, run), run)
@@ -62,24 +64,17 @@ def _latest_with_features(reads: RecentReads, side: Side, stories: DataFrame, ru
     return with_typical_times(latest, side, typical_times(reads.week, side.key, run, FEATURE_GRAINS), run)
 
 
-def feature_refresh_run(
-    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, settings: Settings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """Rebuild the four feature tables and both serving collections, and count their rows.
-
-    The settings are checked before anything is written. Every output is replaced whole, so the
-    job can be started again at any point.
-    """
-    grains = parse_grains(settings)
-    tables, outputs = Tables(spark, data_dir), Outputs(spark, run)
-    reads = load_recent_reads(tables, run)
+def refresh_features(
+    reads: RecentReads, tables: Tables, outputs: Outputs, run: Run, grains: Sequence[Grain]
+) -> dict[str, DataFrame]:
+    """Replace the four feature tables and both serving collections, and return them by name."""
     stories = story_vectors(tables.article_vectors, run.dimensions)
 
     def replace_times(side: Side) -> DataFrame:
         return outputs.table(f"{side.name}_time_medians", typical_times(reads.week, side.key, run, grains))
 
     device_times, story_times, devices, featured = side_by_side(
-        spark,
+        outputs.spark,
         partial(replace_times, DEVICE),
         partial(replace_times, STORY),
         partial(replace_vector_table, reads.week, tables, outputs, run),
@@ -93,9 +88,9 @@ def feature_refresh_run(
         return replace_collection(latest_servable_reads(events, side, devices, stories), side, vectors, outputs, run)
 
     device_documents, story_documents = side_by_side(
-        spark, partial(publish, DEVICE, devices), partial(publish, STORY, stories)
+        outputs.spark, partial(publish, DEVICE, devices), partial(publish, STORY, stories)
     )
-    written = {
+    return {
         "device_time_medians": device_times,
         "story_time_medians": story_times,
         "deviation_device_vectors": devices,
@@ -103,6 +98,19 @@ def feature_refresh_run(
         "device_feature_publish": device_documents,
         "story_feature_publish": story_documents,
     }
+
+
+def feature_refresh_run(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Rebuild the four feature tables and both serving collections, and count their rows.
+
+    The settings are checked before anything is written. Every output is replaced whole, so the
+    job can be started again at any point.
+    """
+    grains = parse_grains(settings)
+    tables, outputs = current_tables(spark, data_dir, run), Outputs(spark, run)
+    written = refresh_features(load_recent_reads(tables, run), tables, outputs, run, grains)
     counts = (
         rows.select(F.lit(name).alias("output_name"), F.count("*").alias("row_count")) for name, rows in written.items()
     )

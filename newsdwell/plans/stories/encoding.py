@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdwell.functions.vectors import is_all_zero, is_valid_vector
+from newsdwell.functions.vectors import is_valid_vector
 from newsdwell.operators.ordering import first_per_group
-from newsdwell.operators.text_encoding import encode_like_examples, encode_with_model
+from newsdwell.operators.text_encoding import MODEL_FILES, encode_like_examples, encode_with_model
 from newsdwell.plans.entities import eligible_articles, story_vectors
-from newsdwell.plans.stories.vector_store import StoryVectorStore
+from newsdwell.plans.serving import StoryVectorStore, current_tables
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.session import shuffle_partitions
 from newsdwell.sinks.outputs import Outputs
 from newsdwell.sinks.scratch import materialize
 from newsdwell.sources.tables import Tables
 
+WINDOW_TOKENS = 64
+
 
 def story_texts(articles: DataFrame) -> DataFrame:
     """The title and body of each eligible story's first eligible article, as one ``encode_text``."""
@@ -40,27 +42,49 @@ def encoding_backlog(articles: DataFrame, article_vectors: DataFrame, dimensions
 
 def story_encoding_backlog(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The eligible stories that still lack a usable embedding, with the text to encode."""
-    tables = Tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, run)
     return encoding_backlog(tables.articles, tables.article_vectors, run.dimensions)
 
 
+def _backlog_texts(tables: Tables, run: Run) -> DataFrame:
+    backlog = encoding_backlog(tables.articles, tables.article_vectors, run.dimensions)
+    return backlog.select("story_id", F.col("encode_text").alias("text"))
+
+
+def _model_files(tables: Tables, model_dir: str | None) -> DataFrame:
+    if model_dir is None:
+        return tables.text_encoder
+    found = tables.spark.read.format("binaryFile").load([f"{model_dir}/{name}" for name in MODEL_FILES])
+    return found.select(F.substring_index("path", "/", -1).alias("file_name"), F.col("content").alias("file_bytes"))
+
+
 def story_text_encoding(
-    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = DEFAULT_RUN,
+    model_dir: str | None = None,
+    window_tokens: int = WINDOW_TOKENS,
 ) -> DataFrame:
-    """Encode the backlog's whole texts, append the vectors to the store and return them.
+    """Encode the backlog's whole texts with a pretrained model, append the vectors to the store and return them.
 
-    ``model_dir`` names the pretrained language model that made the stored vectors. Without it,
-    that model is imitated from the stories it has already encoded.
+    The model is the table ``text_encoder``, or the files in ``model_dir``. It takes ``window_tokens`` at a time.
     """
-    tables, store = Tables(spark, data_dir), StoryVectorStore(Outputs(spark, run))
-    text = F.col("encode_text").alias("text")
-    backlog = encoding_backlog(tables.articles, tables.article_vectors, run.dimensions)
-    texts = backlog.join(store.read(), "story_id", "left_anti").select("story_id", text)
-    if model_dir:
-        encoded = encode_with_model(texts.repartition(shuffle_partitions(spark), "story_id"), model_dir, run.dimensions)
-    else:
-        known = story_vectors(tables.article_vectors, run.dimensions)
-        examples = story_texts(tables.articles).join(known, "story_id").select(text, "embedding")
-        encoded = encode_like_examples(texts, "story_id", examples, run.dimensions)
-    usable = materialize(encoded).where(~is_all_zero("embedding"))
-    return store.append_new(usable.withColumn("embed_date", F.lit(run.day))).drop("run_no")
+    tables, store = current_tables(spark, data_dir, run), StoryVectorStore(Outputs(spark, run))
+    texts = materialize(_backlog_texts(tables, run))
+    if texts.isEmpty():
+        return store.read().drop("run_no").limit(0)
+    spread = texts.repartition(shuffle_partitions(spark), "story_id")
+    encoded = encode_with_model(spread, _model_files(tables, model_dir), run.dimensions, window_tokens)
+    return store.append_new(encoded.withColumn("embed_date", F.lit(run.day))).drop("run_no")
+
+
+def imitated_story_vectors(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Give the backlog stand-in vectors from the words of the stories already encoded, for when no model is at hand.
+
+    They are marked and kept in a folder of their own, so they never stand in the way of a real vector.
+    """
+    tables = current_tables(spark, data_dir, run)
+    known = story_texts(tables.articles).join(story_vectors(tables.article_vectors, run.dimensions), "story_id")
+    examples = known.select(F.col("encode_text").alias("text"), "embedding")
+    imitated = encode_like_examples(_backlog_texts(tables, run), "story_id", examples, run.dimensions)
+    return Outputs(spark, run).parquet("imitated_story_vectors", imitated)

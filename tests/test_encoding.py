@@ -1,15 +1,20 @@
 """Encoding story texts with a model, and by imitating one."""
 
+import shutil
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from newsdwell import Run, Tables
 from newsdwell.functions.draws import uniform_draw
-from newsdwell.operators.text_encoding import encode_like_examples
+from newsdwell.operators.text_encoding import encode_like_examples, encode_with_model
 from newsdwell.plans.entities import story_vectors
-from newsdwell.plans.stories.encoding import story_text_encoding, story_texts
-from tests.compare import run_spec
+from newsdwell.plans.stories.encoding import story_encoding_backlog, story_text_encoding, story_texts
+from tests.compare import assert_same_rows, run_spec
 from tests.tiny_model import write_lookup_model
 
 
@@ -25,7 +30,7 @@ def test_a_model_sees_all_of_a_long_text(spark, tables_of, tmp_path):
     )
     encoded = story_text_encoding(spark, data_dir, Run(output_root=str(tmp_path / "out"), dimensions=2), model_dir)
     vectors = {row.story_id: row.embedding for row in encoded.collect()}
-    assert vectors == {"long": pytest.approx([0.6, 0.8]), "untitled": [0, 1]}
+    assert vectors == {"long": pytest.approx([0.6, 0.8]), "untitled": [0, 1], "blank": [0, 0]}
 
 
 def test_the_backlog_is_encoded_once(spark, finished, rough):
@@ -35,6 +40,45 @@ def test_the_backlog_is_encoded_once(spark, finished, rough):
     assert vectors.shape[1] == 50
     np.testing.assert_allclose(np.linalg.norm(vectors, axis=1), 1)
     assert story_text_encoding(spark, rough, Run(output_root=str(job.root))).isEmpty()
+    assert story_encoding_backlog(spark, rough, Run(output_root=str(job.root))).isEmpty()
+
+
+def test_encoded_texts_lie_near_their_stored_vectors_in_any_batch(spark, samples):
+    tables = Tables(spark, str(samples / "sf0.01"))
+    stored = story_vectors(tables.article_vectors, 50).withColumnRenamed("embedding", "stored")
+    texts = story_texts(tables.articles).withColumnRenamed("encode_text", "text").join(stored, "story_id")
+    together, apart = (
+        encode_with_model(texts.repartition(parts), tables.text_encoder, 50, 64).toPandas().sort_values("story_id")
+        for parts in (1, 8)
+    )
+    np.testing.assert_allclose(np.vstack(together.embedding), np.vstack(apart.embedding), atol=1e-9)
+    cosines = np.vstack(together.embedding) @ np.vstack(together.stored).T
+    assert np.median(cosines.diagonal()) > np.median(cosines) + 0.1
+
+
+def test_imitations_are_marked_and_block_no_real_vector(spark, finished, rough):
+    job = finished("imitated_story_vectors")
+    assert set(job.frame.encoder) <= {"word_average", "corpus_mean"}
+    backlog = story_encoding_backlog(spark, rough, Run(output_root=str(job.root)))
+    assert sorted(job.frame.story_id) == sorted(backlog.toPandas().story_id) != []
+
+
+def test_documents_are_built_from_the_grown_store(spark, finished, rough, tmp_path):
+    job = finished("encoded_feature_run")
+    grown = shutil.copytree(rough, tmp_path / "grown")
+    given = pq.read_table(grown / "article_vectors.parquet")
+    added = pq.read_table(job.root / "story_vector_store").select(given.column_names).cast(given.schema)
+    pq.write_table(pa.concat_tables([given, added]), grown / "article_vectors.parquet")
+
+    reads = run_spec("recent_reads", rough).join(added.select(["story_id"]), "story_id", join_type="left semi")
+    for kind in ("device", "story"):
+        found = job.table.filter(pc.field("doc_kind") == kind)
+        expected = run_spec(f"{kind}_feature_publish", str(grown)).drop_columns("updated_ms")
+        is_new = pc.is_in(expected[f"{kind}_id"], reads[f"{kind}_id"])
+        expected = expected.append_column("uses_new_vector", is_new).rename_columns({f"{kind}_id": "doc_id"})
+        assert_same_rows(found.drop_columns("doc_kind"), expected)
+        assert pc.any(is_new).as_py()
+    assert job.read_json("reports/encoding_backlog").to_dict("records") == [{"before": len(added), "after": 0}]
 
 
 def test_imitation_from_text_is_nearly_as_good_as_knowing_the_category(spark, samples):
