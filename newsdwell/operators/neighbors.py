@@ -1,14 +1,13 @@
 """Nearest neighbors by cosine, for tables of ``id`` and a non-zero ``embedding``.
 
-Vectors meet in *cells*. The exact search has a single cell; the approximate one has a cell per
-k-means centre, and each vector looks only in its nearest few. Cells are cut into tiles of bounded
-size, a task multiplies one tile at a time, and only each vector's best matches leave the tile.
+Every vector lies in the *cell* of its nearest k-means centre, and first looks there. The worst of its
+matches then tells how far a better one could be, and it looks only in those other cells that come so
+near. Cells are cut into tiles of bounded size, and only each vector's best matches leave a tile.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,65 +16,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdwell.functions.columns import COMPARED_DECIMALS
-from newsdwell.functions.draws import random_order, uniform_draw
 from newsdwell.functions.vectors import unit_vector
-from newsdwell.operators.kernels import largest_per_row, to_matrix, to_vectors, unit_rows
+from newsdwell.operators.bounded import collect_bounded
+from newsdwell.operators.kernels import largest_per_row, to_matrix, unit_rows
 from newsdwell.operators.learning import fit_kmeans
 from newsdwell.operators.ordering import top_per_group
 from newsdwell.operators.skew import attach
 from newsdwell.operators.tiles import TILE_SIDE, map_tiles
 from newsdwell.sinks.scratch import materialize
 
-# The centres go to every task, so their number is bounded; cells just grow beyond that.
-MAX_CELLS = 16_384
-TRAINING_VECTORS_PER_CELL = 100
 INDEX_ITERATIONS = 5
-CALIBRATION_QUERIES = 300
 
+_VECTORS_AT_ONCE = 250
+# In radians: more than the angle between two directions whose cosine still rounds to 1.
+_ROUNDING_ANGLE = 1e-4
 
-def exact_neighbors(vectors: DataFrame, count: int, tile_side: int = TILE_SIDE) -> DataFrame:
-    """Each vector's ``count`` nearest others as ``id``, ``neighbor_rank``, ``other_id`` and ``cosine``.
-
-    Cosines are compared at nine decimals, and ties go to the smallest id.
-    """
-
-    def in_one_cell(candidates: DataFrame) -> DataFrame:
-        return candidates.withColumn("cells", F.array(F.lit(0)))
 
-    return _search(vectors, count, in_one_cell, tile_side)
-
-
-def approximate_neighbors(vectors: DataFrame, count: int, recall: float, seed: int) -> DataFrame:
-    """Like :func:`exact_neighbors`, but finding only about the share ``recall`` of the true neighbors.
+def nearest_neighbors(
+    vectors: DataFrame,
+    count: int,
+    reach: float = 1.0,
+    cell_size: int = TILE_SIDE,
+    max_cells: int = 16_384,
+    tile_side: int = TILE_SIDE,
+    seed: int = 1,
+) -> DataFrame:
+    """Each vector's ``count`` nearest others as ``id``, ``neighbor_rank``, ``other_id`` and ``cosine``.
 
-    How many cells each vector has to look in for that is measured on a sample.
+    With a ``reach`` of 1 the answer is exact. With less, a vector skips the cells that are farther than
+    that share of the angle to its worst match. The cells are fitted to all vectors. Their centres go
+    to every task, so beyond ``max_cells`` they grow instead of multiplying. Cosines are compared at
+    nine decimals, and ties go to the smallest id.
     """
-
-    def in_nearest_cells(candidates: DataFrame) -> DataFrame:
-        centres = _fit_centres(candidates.where(F.col("copy") == 1), count, seed)
-        if centres is None:
-            return candidates.withColumn("cells", F.array(F.lit(0)))
-        probes = _probes_for_recall(candidates, centres, count, recall, seed)
-        return materialize(candidates.withColumn("cells", _nearest_cells(centres, probes)))
-
-    return _search(vectors, count, in_nearest_cells, TILE_SIDE)
-
-
-def _search(vectors: DataFrame, count: int, place: Callable[[DataFrame], DataFrame], tile_side: int) -> DataFrame:
-    """Search after ``place`` has added ``cells``: the vector's own cell, then others to look in."""
     # Equal vectors have equal neighbors, so one of them asks for all. No answer can hold more than
     # the first count + 1 of them, so a mass of copies costs no more than that many vectors.
-    copies = materialize(top_per_group(vectors, ["embedding"], ["id"], count + 1, "copy"))
+    vectors = vectors.withColumn("digest", F.unhex(F.md5(F.col("embedding").cast("string"))))
+    copies = materialize(top_per_group(vectors, ["digest"], ["id"], count + 1, "copy"))
     is_first = F.col("copy") == 1
-    placed = place(copies)
-    queries = placed.where(is_first).select("id", "embedding", F.explode("cells").alias("cell"))
-    candidates = placed.select("id", "embedding", F.explode(F.slice("cells", 1, 1)).alias("cell"))
+    centres = _fit_centres(copies.where(is_first), cell_size, max_cells, seed)
     order = [F.desc("closeness"), "other_id"]
-    found = _best_per_tile(queries, candidates, count + 1, tile_side)
-    answers = top_per_group(found, ["asker"], order, count + 1, "place")
 
-    firsts = copies.where(is_first).select("embedding", F.col("id").alias("asker"))
-    matches = attach(attach(vectors, firsts, "embedding"), answers, "asker").where(F.col("id") != F.col("other_id"))
+    def best_of(found: DataFrame) -> DataFrame:
+        return top_per_group(found, ["asker"], order, count + 1, "place")
+
+    if centres is None:
+        placed = copies.withColumn("cell", F.explode(F.array(F.lit(0))))
+    else:
+        placed = materialize(copies.withColumn("home", _home(centres)).select(*copies.columns, "home.*"))
+    candidates = placed.select("id", "embedding", "cell")
+    at_home = placed.where(is_first).select(candidates.columns)
+    answers = best_of(_best_per_tile(at_home, candidates, count + 1, tile_side))
+    if centres is not None:
+        answers = materialize(answers)
+        worst = answers.where(F.col("place") == count + 1).select(F.col("asker").alias("id"), "cosine")
+        visits = materialize(_visits(placed.where(is_first), worst, centres, reach))
+        answers = best_of(answers.drop("place").unionByName(_best_per_tile(visits, candidates, count + 1, tile_side)))
+
+    askers = attach(vectors, copies.where(is_first).select("digest", F.col("id").alias("asker")), "digest")
+    matches = attach(askers, answers, "asker").where(F.col("id") != F.col("other_id"))
     ranked = top_per_group(matches, ["id"], order, count, "neighbor_rank")
     return ranked.select("id", "neighbor_rank", "other_id", "cosine")
 
@@ -99,53 +97,55 @@ def _best_per_tile(queries: DataFrame, candidates: DataFrame, count: int, tile_s
     return map_tiles(queries, candidates, best, schema, tile_side)
 
 
-def _fit_centres(vectors: DataFrame, count: int, seed: int) -> np.ndarray | None:
-    """Unit-length cell centres, or ``None`` if the vectors are too few to be worth cells."""
+def _fit_centres(vectors: DataFrame, cell_size: int, max_cells: int, seed: int) -> np.ndarray | None:
+    """Unit-length cell centres; ``None`` if all vectors make a single cell, which needs no centre."""
     size = vectors.count()
-    cells = min(math.isqrt(size), size // (4 * count), MAX_CELLS)
+    cells = min(math.ceil(size / cell_size), max_cells)
     if cells < 2:
         return None
-    training_size = min(size, cells * TRAINING_VECTORS_PER_CELL)
-    training = vectors.where(uniform_draw("index", seed, "id") < training_size / size)
-    training = training.withColumn("embedding", unit_vector("embedding"))
     # Random seeding puts most centres where most vectors are, which keeps the cells about equally full.
     kmeans = KMeans(k=cells, seed=seed, maxIter=INDEX_ITERATIONS, initMode="random")
-    return unit_rows(np.array(fit_kmeans(kmeans, training, "id", training_size).clusterCenters()))
+    model = fit_kmeans(kmeans, vectors.withColumn("embedding", unit_vector("embedding")), "id", size)
+    return unit_rows(np.array(model.clusterCenters()))
 
 
-def _nearest_cells(centres: np.ndarray, probes: int) -> Column:
-    @F.arrow_udf("array<int>")
+def _home(centres: np.ndarray) -> Column:
+    @F.arrow_udf("cell int, angle double")
     def nearest(vectors: pa.Array) -> pa.Array:
-        parts = np.array_split(to_matrix(vectors), math.ceil(len(vectors) / TILE_SIDE))
-        cells = np.concatenate([largest_per_row(part @ centres.T, probes)[1] for part in parts])
-        return to_vectors(cells.astype(np.int32).reshape(len(vectors), -1))
+        units = unit_rows(to_matrix(vectors))
+        parts = np.array_split(units, math.ceil(len(units) / _VECTORS_AT_ONCE))
+        cells = np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts])
+        angles = np.arccos((units * centres[cells]).sum(axis=1).clip(-1, 1))
+        return pa.StructArray.from_arrays([cells.astype(np.int32), angles], ["cell", "angle"])
 
     return nearest("embedding")
 
 
-def _probes_for_recall(vectors: DataFrame, centres: np.ndarray, count: int, recall: float, seed: int) -> int:
-    """How many of their nearest cells hold the wanted share of a sample's true neighbors."""
-    shuffled = vectors.orderBy(random_order("calibration", seed, "id"))
-    sample = shuffled.select("id", "embedding").limit(CALIBRATION_QUERIES).toArrow()
-    sample_ids, sample_vectors = sample["id"].to_numpy(), unit_rows(to_matrix(sample["embedding"]))
-    place_of_cell = (-sample_vectors @ centres.T).argsort(axis=1).argsort(axis=1).astype(np.int16)
-
-    def best_of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            offered = unit_rows(to_matrix(batch["embedding"]))
-            cosines = sample_vectors @ offered.T
-            rows, columns = largest_per_row(cosines, count + 1)
-            cells = (offered[columns] @ centres.T).argmax(axis=1)
-            yield pa.record_batch(
-                {
-                    "id": pa.array(sample_ids[rows], pa.string()),
-                    "other_id": batch["id"].take(columns),
-                    "cosine": cosines[rows, columns],
-                    "probes": place_of_cell[rows, cells] + 1,
-                }
-            )
-
-    found = vectors.mapInArrow(best_of_partition, "id string, other_id string, cosine double, probes short")
-    others = found.where(F.col("id") != F.col("other_id"))
-    true_neighbors = top_per_group(others, ["id"], [F.desc("cosine"), "other_id"], count, "place")
-    return math.ceil(true_neighbors.select(F.percentile("probes", recall)).first()[0])
+def _visits(askers: DataFrame, worst: DataFrame, centres: np.ndarray, reach: float) -> DataFrame:
+    """Each asker once for every other cell that can hold a match better than its ``worst``, if it has one.
+
+    A member of another cell lies beyond the plane halfway between the two centres, and within that
+    cell's radius of its centre. Either bounds its angle to the asker from below.
+    """
+    spreads = collect_bounded(askers.groupBy("cell").agg(F.max("angle").alias("radius")), len(centres), "cells")
+    radii = np.full(len(centres), -np.inf)
+    radii[spreads["cell"].to_numpy()] = spreads["radius"].to_numpy()
+
+    @F.arrow_udf("array<int>")
+    def within_reach(vectors: pa.Array, cells: pa.Array, cosines: pa.Array) -> pa.Array:
+        lists = []
+        for start in range(0, len(vectors), _VECTORS_AT_ONCE):
+            part = slice(start, start + _VECTORS_AT_ONCE)
+            home, to_centres = cells[part].to_numpy(), unit_rows(to_matrix(vectors[part])) @ centres.T
+            gaps = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, _ROUNDING_ANGLE**2))
+            lead = np.take_along_axis(to_centres, home[:, np.newaxis], axis=1) - to_centres
+            bounds = np.maximum(np.arcsin((lead / gaps).clip(0, 1)), np.arccos(to_centres.clip(-1, 1)) - radii)
+            angles = reach * np.arccos(cosines[part].to_numpy(zero_copy_only=False).clip(-1, 1))
+            is_near = bounds <= np.nan_to_num(angles, nan=np.pi)[:, np.newaxis] + _ROUNDING_ANGLE
+            rows, found = np.nonzero(is_near & (home[:, np.newaxis] != np.arange(len(centres))))
+            offsets = np.searchsorted(rows, np.arange(len(home) + 1))
+            lists.append(pa.ListArray.from_arrays(offsets.astype(np.int32), found.astype(np.int32)))
+        return pa.concat_arrays(lists)
+
+    cells = F.explode(within_reach.asNondeterministic()("embedding", "cell", "cosine"))
+    return askers.join(worst, "id", "left").select("id", "embedding", cells.alias("cell"))

@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from newsdwell import Run, Tables
-from newsdwell.operators.neighbors import approximate_neighbors, exact_neighbors
+from newsdwell.operators import neighbors
+from newsdwell.operators.neighbors import nearest_neighbors
 from newsdwell.operators.projection import principal_axes
 from newsdwell.operators.vector_sums import count_and_total, sum_vectors
 from newsdwell.plans.clusters import refresh
@@ -86,15 +87,16 @@ def test_directions_without_variance_give_zeros(spark):
     assert whiten(spark, np.array([[1.0, 2, 3], [1, 5, 4]])).tolist() == [[-1, 0], [1, 0]]
 
 
-def test_exact_neighbors_across_tiles_with_copies_and_ties(spark):
+@pytest.mark.parametrize("cell_size", [1_000, 8])
+def test_exact_neighbors_across_tiles_with_copies_and_ties(spark, cell_size):
     chance = np.random.default_rng(2)
     distinct = chance.normal(size=(150, 6))
     matrix = chance.permutation(np.vstack([distinct, [distinct[0]] * 90, distinct[1] * np.arange(2, 9)[:, np.newaxis]]))
     cosines = cosines_of(matrix)
     np.fill_diagonal(cosines, -2)
     expected = np.argsort(-cosines.round(9), axis=1, kind="stable")[:, :4]
-    neighbors = exact_neighbors(frame_of(spark, matrix), 4, tile_side=25)
-    found = neighbors.toArrow().to_pandas().sort_values(["id", "neighbor_rank"])
+    nearest = nearest_neighbors(frame_of(spark, matrix), 4, cell_size=cell_size, tile_side=25)
+    found = nearest.toArrow().to_pandas().sort_values(["id", "neighbor_rank"])
     assert found.other_id.str[1:].astype(int).tolist() == expected.ravel().tolist()
     np.testing.assert_allclose(found.cosine, np.take_along_axis(cosines, expected, axis=1).ravel())
 
@@ -112,6 +114,15 @@ def recall_of(found: pd.DataFrame, ids: list[str], matrix: np.ndarray) -> float:
     return (found.cosine >= tenth_best[own] - 1e-9).sum() / (10 * len(ids))
 
 
+def test_the_exact_search_skips_far_cells_of_clustered_vectors(spark, monkeypatch):
+    chance, asked, best_per_tile = np.random.default_rng(3), [], neighbors._best_per_tile
+    matrix = np.repeat(chance.normal(size=(12, 20)), 50, axis=0) + chance.normal(size=(600, 20)) / 20
+    monkeypatch.setattr(neighbors, "_best_per_tile", lambda *given: asked.append(given[0]) or best_per_tile(*given))
+    found = nearest_neighbors(frame_of(spark, matrix), 10, cell_size=50).toArrow().to_pandas()
+    assert recall_of(found, sorted(found.id.unique()), matrix) == 1
+    assert sum(queries.count() for queries in asked) < 600 * 12 / 3
+
+
 def test_approximate_neighbors_of_the_story_archive(finished, samples):
     data_dir = str(samples / "sf0.1")
     vectors = run_spec("story_vectors", data_dir).to_pandas()
@@ -122,7 +133,7 @@ def test_approximate_neighbors_of_the_story_archive(finished, samples):
 
 def test_approximate_neighbors_look_wider_when_vectors_form_no_clusters(spark):
     matrix = np.random.default_rng(4).normal(size=(1_500, 40))
-    found = approximate_neighbors(frame_of(spark, matrix), 10, recall=0.9, seed=1).toArrow().to_pandas()
+    found = nearest_neighbors(frame_of(spark, matrix), 10, reach=0.25, cell_size=40).toArrow().to_pandas()
     assert 0.86 <= recall_of(found, sorted(found.id.unique()), matrix) < 1
 
 
@@ -137,7 +148,7 @@ def test_similarity_documents_are_whole_across_tiles(spark):
 
 
 def squared_distances(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((matrix[:, np.newaxis] - centres) ** 2).sum(axis=2)
+    return np.maximum((matrix**2).sum(axis=1, keepdims=True) - 2 * matrix @ centres.T + (centres**2).sum(axis=1), 0)
 
 
 def converged_kmeans_cost(matrix: np.ndarray, clusters: int, seed: int) -> float:
@@ -155,7 +166,7 @@ def converged_kmeans_cost(matrix: np.ndarray, clusters: int, seed: int) -> float
 
 def check_clustering(matrix: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Check the quality of the labels, and return each vector's squared distance from its centre."""
-    clusters = math.ceil(len(matrix) / 10)
+    clusters = min(math.ceil(len(matrix) / 10), 200)
     used, members = np.unique(labels, return_inverse=True)
     assert set(used) <= set(range(clusters)) and len(used) >= clusters / 2
     distances = squared_distances(matrix, pd.DataFrame(matrix).groupby(members).mean().to_numpy())
@@ -165,7 +176,7 @@ def check_clustering(matrix: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return own
 
 
-@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "rough"])
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1", "rough"])
 def test_kmeans_is_near_the_best_of_ten_runs(finished, samples, rough, size):
     data_dir = rough if size == "rough" else str(samples / size)
     job = finished("device_kmeans", data_dir)
@@ -201,3 +212,4 @@ def test_a_refresh_that_stopped_midway_ends_like_an_unbroken_one(spark, finished
         for root in (run.output_root, unbroken.root)
     )
     assert resumed.exceptAll(expected).isEmpty() and resumed.count() == expected.count()
+    assert refresh.cluster_refresh_run(spark, rough, run, max_clusters=2).toPandas().model_cluster_id.nunique() == 2
