@@ -16,6 +16,7 @@ from newsdwell.operators.metrics import accuracy
 from newsdwell.operators.ordering import number_all_rows
 from newsdwell.plans.entities import PAIR, story_events
 from newsdwell.plans.models.examples import report_classes, with_features
+from newsdwell.plans.serving import current_tables
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.session import side_by_side
 from newsdwell.sinks.outputs import Outputs, sorted_for_folders
@@ -68,7 +69,7 @@ def level_training_set(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
     """Write the labelled reads with their features in buckets of devices, and report the rows per level."""
     outputs = Outputs(spark, run)
     bucket = hash_bucket("device_id", BUCKETS)
-    examples = materialize(level_examples(Tables(spark, data_dir), run).withColumn("bucket_no", bucket))
+    examples = materialize(level_examples(current_tables(spark, data_dir, run), run).withColumn("bucket_no", bucket))
     in_buckets = sorted_for_folders(examples, "bucket_no", "event_timestamp", *PAIR)
     side_by_side(
         spark,
@@ -86,7 +87,7 @@ def level_classifier(
     iterations: int = ITERATIONS,
 ) -> DataFrame:
     """Predict each read's level with a network fitted to the earlier reads, and report its quality."""
-    examples = materialize(level_examples(Tables(spark, data_dir), run))
+    examples = materialize(level_examples(current_tables(spark, data_dir, run), run))
     training = examples.where(F.col("split_name") == "train")
     predicted = predict_levels(examples, training, run, hidden_layers, iterations)
     predicted = materialize(predicted.select(*LABELLED_READ, "split_name", "predicted_level"))
@@ -101,7 +102,7 @@ def level_network_comparison(
 
     Folds are cut by device, so the accuracy is that on devices which the network has not seen.
     """
-    training = level_examples(Tables(spark, data_dir), run).where(F.col("split_name") == "train")
+    training = level_examples(current_tables(spark, data_dir, run), run).where(F.col("split_name") == "train")
     examples = materialize(training.withColumn("fold", hash_bucket("device_id", folds)))
 
     def validate(network: str, fold: int) -> DataFrame:

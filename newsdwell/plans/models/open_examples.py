@@ -14,6 +14,7 @@ from newsdwell.operators.skew import attach
 from newsdwell.plans.entities import PAIR, stored_device_vectors
 from newsdwell.plans.models.examples import example_days, with_features
 from newsdwell.plans.reading.notifications import count_by_period
+from newsdwell.plans.serving import current_tables
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.session import side_by_side
 from newsdwell.sinks.outputs import Outputs
@@ -56,7 +57,7 @@ def balance_labels(examples: DataFrame, seed: int, thin_out: bool = True) -> Dat
 
 def open_training_set(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Write the labelled open examples of both periods, and report the devices lost without a vector."""
-    tables, outputs = Tables(spark, data_dir), Outputs(spark, run)
+    tables, outputs = current_tables(spark, data_dir, run), Outputs(spark, run)
     labels = materialize(open_labels(tables, run, example_days(run)))
     with_vector = stored_device_vectors(tables.device_store, run.dimensions).withColumn("kept", F.lit(1))
     coverage = (
@@ -76,7 +77,7 @@ def open_training_set(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 
 def open_balanced_sample(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Write a sample of the training examples in which opens are no longer rare."""
-    tables = Tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, run)
     examples = with_features(materialize(open_labels(tables, run, run.train)), tables, run)
     sample = Outputs(spark, run).parquet("open_balanced_sample", balance_labels(examples, run.seed))
     return sample.select(*PAIR, "label", "class_weight")
@@ -86,7 +87,7 @@ def open_random_split(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
     """Split the open examples 70/30 and mark a 10% sample for quick trials, both repeatably."""
     key = ("period_name", *PAIR)
     is_fit = uniform_draw("split", run.seed, *key) < FIT_SHARE
-    return open_examples(Tables(spark, data_dir), run).select(
+    return open_examples(current_tables(spark, data_dir, run), run).select(
         *key,
         "label",
         F.when(is_fit, "fit").otherwise("holdout").alias("split_name"),
@@ -96,7 +97,7 @@ def open_random_split(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 
 def open_baseline_metrics(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Measure the rule that a model has to beat: whoever opened a notification before opens again."""
-    tables = Tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, run)
     is_earlier_open = run.history.holds() & is_named(NOTIFICATION_OPENED) & is_english_row() & has_device()
     openers = tables.other_events.where(is_earlier_open).select("device_id", F.lit(1).alias("prediction")).distinct()
     predicted = attach(open_examples(tables, run), openers, "device_id", "left").fillna(0, ["prediction"])

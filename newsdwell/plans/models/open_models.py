@@ -3,53 +3,67 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdwell.functions.columns import flag
-from newsdwell.operators.learning import scaled_network, training_frame, with_prediction
+from newsdwell.operators.learning import scaled_network
 from newsdwell.operators.metrics import binary_metrics, roc_curve
-from newsdwell.plans.entities import PAIR
+from newsdwell.operators.scorer import Scorer
+from newsdwell.operators.skew import attach
+from newsdwell.plans.entities import PAIR, stored_device_vectors, story_vectors
+from newsdwell.plans.ingest.live_feeds import live_notifications
 from newsdwell.plans.models.examples import in_training_period
-from newsdwell.plans.models.open_examples import balance_labels, count_labels, open_examples
+from newsdwell.plans.models.open_examples import balance_labels, open_examples
+from newsdwell.plans.serving import current_tables
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.sinks.outputs import Outputs
 from newsdwell.sinks.scratch import materialize
-from newsdwell.sources.tables import Tables
+from newsdwell.sources import feeds
 
 # The elements of a vector are strongly correlated; a light penalty keeps their coefficients stable.
 RIDGE_STRENGTH = 0.05
 
 
-def score_opens(examples: DataFrame, training: DataFrame, classifier: Estimator) -> DataFrame:
-    """Fit the classifier to ``training`` and replace the examples' features by score and prediction.
+def score_opens(examples: DataFrame, training: DataFrame, classifier: Estimator, path: str | None = None) -> DataFrame:
+    """Fit the classifier to ``training``, save it if there is a ``path``, and score the examples.
 
     With only one label to learn from, that label is the score; with none, 0.
     """
-    ignored, opened = count_labels(training)
-    if ignored and opened:
-        columns = {"features": array_to_vector("features"), "label": F.col("label")}
-        if "class_weight" in training.columns:
-            columns["class_weight"] = F.col("class_weight")
-        frame = training_frame(training, PAIR, ignored + opened, **columns)
-        open_score = vector_to_array(F.col("probability"))[1].alias("open_score")
-        scored = with_prediction(examples, classifier.fit(frame), "features", open_score)
-    else:
-        scored = examples.withColumn("open_score", F.lit(1.0 if opened else 0.0))
-    return scored.withColumn("prediction", flag(F.col("open_score") > 0.5)).drop("features")
+    scorer = Scorer.fit(classifier, training, PAIR)
+    if path:
+        scorer.save(examples.sparkSession, path)
+    return scorer.score(examples, "open_score")
+
+
+def score_new_pairs(pairs: DataFrame, device_vectors: DataFrame, vectors: DataFrame, scorer: Scorer) -> DataFrame:
+    """Every pair with its ``score_status``, and with a score and prediction if it has both vectors."""
+    with_device = attach(pairs, device_vectors.withColumnRenamed("embedding", "device"), "device_id", "left")
+    status = (
+        F.when(F.col("device").isNull(), "no_device_vector")
+        .when(F.col("embedding").isNull(), "no_story_vector")
+        .otherwise("scored")
+    )
+    features = F.concat("device", "embedding").alias("features")
+    judged = attach(with_device, vectors, "story_id", "left").select(*PAIR, status.alias("score_status"), features)
+    judged, is_scorable = materialize(judged), F.col("score_status") == "scored"
+    scored = scorer.score(judged.where(is_scorable), "open_score")
+    return scored.unionByName(judged.where(~is_scorable).drop("features"), allowMissingColumns=True)
 
 
 def _fit_and_report(
     spark: SparkSession, data_dir: str, run: Run, name: str, classifier: Estimator, thin_out: bool = True
 ) -> DataFrame:
-    examples = materialize(open_examples(Tables(spark, data_dir), run))
+    outputs = Outputs(spark, run)
+    examples = materialize(open_examples(current_tables(spark, data_dir, run), run))
     training = balance_labels(examples.where(in_training_period()), run.seed, thin_out)
-    scored = materialize(score_opens(examples, training, classifier))
-    Outputs(spark, run).report(name, binary_metrics(scored, "period_name"))
+    # Without an output root, no later run could find the model.
+    path = outputs.path(f"models/{name}") if run.output_root else None
+    scored = materialize(score_opens(examples, training, classifier, path))
+    outputs.report(name, binary_metrics(scored, "period_name"))
     return scored
 
 
@@ -90,3 +104,24 @@ def open_forest_model(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
     """Predict opens with a forest of three shallow trees, and report its quality per period."""
     classifier = RandomForestClassifier(numTrees=3, maxDepth=4, maxBins=32, impurity="gini", seed=run.seed)
     return _fit_and_report(spark, data_dir, run, "open_forest_model", classifier)
+
+
+def live_open_scores(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, model_dir: str | None = None, day: date | None = None
+) -> DataFrame:
+    """Score the pairs notified on ``day``, by default today, with a saved model, and replace that day's scores.
+
+    The model defaults to the one that ``open_logistic_model`` left under the output root. Nothing is fitted.
+    """
+    tables, outputs, day = current_tables(spark, data_dir, run), Outputs(spark, run), day or run.day
+    scorer = Scorer.load(spark, model_dir or outputs.path("models/open_logistic_model"))
+    lines = feeds.feed_lines(tables.raw_lines, feeds.FLAT_FEED).where(F.col("folder_date") == day)
+    scores = score_new_pairs(
+        live_notifications(lines).select(*PAIR).distinct(),
+        stored_device_vectors(tables.device_store, run.dimensions),
+        story_vectors(tables.article_vectors, run.dimensions),
+        scorer,
+    )
+    scores = outputs.parquet(f"live_open_scores/folder_date={day}", scores)
+    outputs.report("unscored_pairs", scores.where(F.col("open_score").isNull()).groupBy("score_status").count())
+    return scores

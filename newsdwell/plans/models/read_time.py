@@ -16,6 +16,7 @@ from newsdwell.operators.learning import training_frame, with_prediction
 from newsdwell.operators.metrics import regression_metrics
 from newsdwell.plans.entities import PAIR, eligible_story_ids, english_story_events, keep_stories, longest_views
 from newsdwell.plans.models.examples import example_days, in_training_period, with_features
+from newsdwell.plans.serving import current_tables
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.session import side_by_side
 from newsdwell.sinks.outputs import Outputs
@@ -54,7 +55,9 @@ def read_time_linear_models(spark: SparkSession, data_dir: str, run: Run = DEFAU
     """Write the examples, predict their time by least squares and by elastic net, and report the errors."""
     outputs = Outputs(spark, run)
     return _fit_and_report(
-        outputs.parquet("read_time_examples", read_time_examples(Tables(spark, data_dir), run), ["period_name"]),
+        outputs.parquet(
+            "read_time_examples", read_time_examples(current_tables(spark, data_dir, run), run), ["period_name"]
+        ),
         outputs,
         "read_time_linear_models",
         plain_seconds=LinearRegression(),
@@ -65,7 +68,7 @@ def read_time_linear_models(spark: SparkSession, data_dir: str, run: Run = DEFAU
 def read_time_tree_models(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Predict reading time with one regression tree and with ten boosted ones, and report the errors."""
     return _fit_and_report(
-        materialize(read_time_examples(Tables(spark, data_dir), run)),
+        materialize(read_time_examples(current_tables(spark, data_dir, run), run)),
         Outputs(spark, run),
         "read_time_tree_models",
         tree_seconds=DecisionTreeRegressor(maxDepth=5, seed=run.seed),

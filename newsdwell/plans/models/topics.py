@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newsdwell.functions.categories import canonical_category
 from newsdwell.functions.draws import uniform_draw
 from newsdwell.functions.text import words
-from newsdwell.operators.learning import Classes
+from newsdwell.operators.learning import MAX_CLASSES, Classes
 from newsdwell.plans.entities import eligible_articles
 from newsdwell.plans.models.examples import report_classes
 from newsdwell.run import DEFAULT_RUN, Run
@@ -36,9 +36,9 @@ def labelled_texts(articles: DataFrame, seed: int) -> DataFrame:
     return texts.dropna(subset=["category"])
 
 
-def predict_categories(texts: DataFrame, training: DataFrame) -> DataFrame:
+def predict_categories(texts: DataFrame, training: DataFrame, max_classes: int = MAX_CLASSES) -> DataFrame:
     """Fit naive Bayes to the word counts of ``training`` and add ``predicted_category`` to the texts."""
-    classes = Classes.of(training, "category")
+    classes = Classes.of(training, "category", max_classes)
     if len(classes.names) < 2:
         return texts.withColumn("predicted_category", classes.name_of(F.lit(0)))
     counter = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
@@ -47,9 +47,12 @@ def predict_categories(texts: DataFrame, training: DataFrame) -> DataFrame:
     return model.transform(texts).select(*texts.columns, predicted)
 
 
-def article_category_classifier(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def article_category_classifier(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Predict each eligible article's main category from its whole text, tested on a fifth of the stories."""
     texts = labelled_texts(Tables(spark, data_dir).articles, run.seed)
-    predicted = materialize(predict_categories(texts, texts.where(F.col("split_name") == "train")).drop("words"))
+    training = texts.where(F.col("split_name") == "train")
+    predicted = materialize(predict_categories(texts, training, max_classes).drop("words"))
     report_classes(Outputs(spark, run), "article_category", predicted, "category", "predicted_category")
     return predicted
