@@ -60,8 +60,12 @@ def label_matrix(stability: DataFrame) -> DataFrame:
 def notification_profiles(tables: Tables, run: Run) -> DataFrame:
     """The labels of the devices that the notification service personalises."""
     scores = tables.category_scores.join(notifiable_devices(tables.devices), "device_id", "left_semi")
+    return as_profiles(label_matrix(stability_by_device(monthly_panel(scores))), run)
+
+
+def as_profiles(labels: DataFrame, run: Run) -> DataFrame:
     now = run.stamp()
-    return label_matrix(stability_by_device(monthly_panel(scores))).select(
+    return labels.select(
         "device_id",
         F.lit("active").alias("doc_status"),
         now.alias("created_ms"),
@@ -81,6 +85,15 @@ def as_documents(profiles: DataFrame) -> DataFrame:
     )
 
 
+def export_profiles(profiles: DataFrame, outputs: Outputs) -> None:
+    errors = profiles.where("all_negative").select("device_id", *CORE_CATEGORIES)
+    side_by_side(
+        outputs.spark,
+        lambda: outputs.json("notification_profiles/documents", as_documents(profiles), compression="none"),
+        lambda: outputs.csv("notification_profiles/errors", errors),
+    )
+
+
 def tidy_labels(entries: ColumnOrName) -> Column:
     """A list of category labels in sorted order, with one complete entry, the largest, per category."""
     complete = F.filter(entries, lambda entry: entry.category.isNotNull() & entry.label.isNotNull())
@@ -112,14 +125,8 @@ def interest_stability_labels(
 
 def notification_profile_export(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Write a JSON document of labels per device, and list the devices that dislike everything."""
-    outputs = Outputs(spark, run)
     profiles = materialize(notification_profiles(Tables(spark, data_dir), run))
-    errors = profiles.where("all_negative").select("device_id", *CORE_CATEGORIES)
-    side_by_side(
-        spark,
-        lambda: outputs.json("notification_profiles/documents", as_documents(profiles), compression="none"),
-        lambda: outputs.csv("notification_profiles/errors", errors),
-    )
+    export_profiles(profiles, Outputs(spark, run))
     return profiles
 
 

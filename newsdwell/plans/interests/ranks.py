@@ -85,6 +85,13 @@ def monthly_interest_matrix(spark: SparkSession, data_dir: str, run: Run = DEFAU
     return Outputs(spark, run).table("monthly_interest_matrix", panel)
 
 
+def device_category_flags(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """One-hot encode, month by month, the core categories in which each device is ranked."""
+    # A category is ranked whenever it has all its scores, so the ranks themselves are not needed.
+    ranked = archived_scores(Tables(spark, data_dir).category_scores).where(is_core()).dropna(subset=SCORES)
+    return spread(ranked.withColumn("present", F.lit(1)), DEVICE_MONTH, "category", CORE_CATEGORIES, "present")
+
+
 def favorite_count_histogram(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Show, month by month, how many categories devices like best and least."""
     return count_favorites(monthly_panel(Tables(spark, data_dir).category_scores))

@@ -40,13 +40,19 @@ def select_audience(
     return events
 
 
-def activity_spans(views: DataFrame) -> DataFrame:
-    """Per device, the first and last day of a view by its own clock, and the time between them."""
-    dated = views.where(has_device()).withColumn("day", clock_day("event_timestamp"))
-    plausible = dated.where(F.datediff("event_date", "day").between(0, LONGEST_DELAY_DAYS))
+def activity_spans(views: DataFrame, longest_delay_days: int = LONGEST_DELAY_DAYS) -> DataFrame:
+    """Per device, all its views, and the first and last day of a view by its own clock.
+
+    A view stamped after its arrival, over ``longest_delay_days`` before it or not at all counts among
+    ``implausible_views`` too, and gives no day. A device with only such views has null days.
+    """
+    stamped = clock_day("event_timestamp")
+    day = F.when(F.datediff("event_date", stamped).between(0, longest_delay_days), stamped)
+    dated = views.where(has_device()).withColumn("day", day)
     span_days = F.datediff(F.max("day"), F.min("day"))
-    return plausible.groupBy("device_id").agg(
+    return dated.groupBy("device_id").agg(
         F.count("*").alias("views"),
+        F.count_if(F.col("day").isNull()).alias("implausible_views"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
         F.date_format(F.min("day"), "yyyy/MM").alias("first_month"),
@@ -63,9 +69,12 @@ def device_activity_spans(
     language: str | None = None,
     app: str | None = None,
     feeds: Sequence[str] = (),
+    longest_delay_days: int = LONGEST_DELAY_DAYS,
 ) -> DataFrame:
     """Tell for each device of an audience since when, and over how many days and months, it has read.
 
-    ``platform`` is ``ANDROID`` or ``IOS``, and ``language`` is ``en`` or ``hi``.
+    ``platform`` is ``ANDROID`` or ``IOS``, and ``language`` is ``en`` or ``hi``. Every view is
+    counted, but only one stamped up to ``longest_delay_days`` before its arrival can set a day.
     """
-    return activity_spans(select_audience(Tables(spark, data_dir).front_events, platform, language, app, feeds))
+    views = select_audience(Tables(spark, data_dir).front_events, platform, language, app, feeds)
+    return activity_spans(views, longest_delay_days)

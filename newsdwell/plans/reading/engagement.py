@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdwell.functions.events import IDLE_SECONDS
+from newsdwell.functions.time import Days
 from newsdwell.operators.skew import attach
 from newsdwell.plans.entities import PAIR, eligible_story_ids, english_story_events, keep_stories, longest_views
+from newsdwell.plans.ingest.live_feeds import live_reads
+from newsdwell.plans.serving import current_tables
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.sinks.outputs import Outputs
 from newsdwell.sinks.scratch import materialize
-from newsdwell.sources import files
+from newsdwell.sources import feeds, files
 from newsdwell.sources.csv import CSV_OPTIONS, read_csv
 from newsdwell.sources.tables import Tables
 
@@ -43,15 +48,19 @@ def prior_mean() -> Column:
     return (F.col("prior_seconds") / F.col("prior_count")).alias("prior_mean")
 
 
+def is_engaged() -> Column:
+    return F.col("seconds") * F.col("prior_count") > ENGAGEMENT_FACTOR * F.col("prior_seconds")
+
+
 def judge_engagement(reads: DataFrame, stories: DataFrame, *scope: str) -> DataFrame:
     """The reads of the given stories with their priors and ``is_engaged``, null for a read without a time.
 
     The stories are picked among the priors, so that the far more numerous reads are joined only once.
     """
     story = [*scope, "story_id"]
-    priors = story_priors(reads, *scope).join(stories, story, "left_semi")
-    is_engaged = F.col("seconds") * F.col("prior_count") > ENGAGEMENT_FACTOR * F.col("prior_seconds")
-    return attach(reads, priors, story).withColumn("is_engaged", is_engaged)
+    # A semi join would be pushed into this branch alone, and the views would then be scanned twice.
+    priors = story_priors(reads, *scope).join(stories.select(story).distinct(), story)
+    return attach(reads, priors, story).withColumn("is_engaged", is_engaged())
 
 
 def judged_history(tables: Tables, run: Run) -> DataFrame:
@@ -74,12 +83,13 @@ def with_idf(stories: DataFrame, devices: str, *scope: str) -> DataFrame:
 
 def engaged_reads(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The history period's reads that lasted far longer than is usual for their story."""
-    return judged_history(Tables(spark, data_dir), run).where("is_engaged").select(*PAIR, "seconds", prior_mean())
+    judged = judged_history(current_tables(spark, data_dir, run), run)
+    return judged.where("is_engaged").select(*PAIR, "seconds", prior_mean())
 
 
 def story_popularity(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Store each eligible story's smoothed mean time and rarity, as of the end of the history."""
-    tables = Tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, run)
     read_stories = materialize(
         judged_history(tables, run)
         .groupBy("story_id")
@@ -98,9 +108,36 @@ def story_popularity(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
     return Outputs(spark, run).parquet(f"story_popularity/as_of={run.history.next_day}", popularity)
 
 
+def saved_popularity_reads(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = DEFAULT_RUN,
+    popularity_dir: str | None = None,
+    as_of: date | None = None,
+) -> DataFrame:
+    """Judge the stored and live reads since ``as_of`` by the popularity table saved for that day.
+
+    The table defaults to the one that ``story_popularity`` leaves under the output root for this run.
+    """
+    as_of = as_of or run.history.next_day
+    saved = f"{popularity_dir or Outputs(spark, run).path('story_popularity')}/as_of={as_of}"
+    if not files.is_complete(spark, saved):
+        raise FileNotFoundError(f"no popularity table has been saved as {saved}")
+    priors = spark.read.schema("story_id string, prior_seconds double, prior_count bigint").parquet(saved)
+
+    tables = current_tables(spark, data_dir, run)
+    stored = longest_views(english_story_events(tables.front_events.where(Days(as_of, run.days_ago(1)).holds())))
+    live = live_reads(feeds.feed_lines(tables.raw_lines, feeds.BATCH_FEED).where(F.col("folder_date") == run.day))
+    reads = stored.withColumn("read_source", F.lit("stored")).unionByName(live.withColumn("read_source", F.lit("live")))
+    stories = eligible_story_ids(tables.articles).join(priors, "story_id", "left")
+    judged = attach(reads, stories.fillna({"prior_seconds": PRIOR_SECONDS, "prior_count": PRIOR_READS}), "story_id")
+    verdict = F.coalesce(is_engaged(), F.lit(False)).alias("is_engaged")
+    return judged.select("read_source", *PAIR, "seconds", "prior_seconds", "prior_count", verdict)
+
+
 def regular_readers(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Tell regular readers from occasional ones and from bots by how many stories they read."""
-    tables = Tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, run)
     attended = history_reads(tables, run).where(F.col("seconds") < IDLE_SECONDS)
     reads = keep_stories(attended, eligible_story_ids(tables.articles))
     count = F.count("*")
@@ -113,7 +150,7 @@ def left_out_devices(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
 
     The log has a CSV folder per run day. A rerun appends only devices that the day's folder lacks.
     """
-    tables = Tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, run)
     day = f"{run.day:%Y_%m_%d}"
     readers = judged_history(tables, run).groupBy("device_id").agg(F.count_if("is_engaged").alias("engaged"))
     left_out = materialize(

@@ -37,7 +37,13 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
 def approx_story_reach(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, days: Days | None = None
 ) -> DataFrame:
-    """Store daily reader sketches, and estimate from them each story's reach over ``days`` or ever."""
-    views = english_story_events(Tables(spark, data_dir).front_events)
-    sketches = Outputs(spark, run).parquet("story_reach_sketches", daily_reach_sketches(views))
-    return estimate_reach(sketches if days is None else sketches.where(days.holds()))
+    """Store the daily reader sketches of ``days``, or of all days, and estimate each story's reach from them.
+
+    Other days are neither read nor rewritten.
+    """
+    outputs, name = Outputs(spark, run), "story_reach_sketches"
+    sketches = daily_reach_sketches(english_story_events(Tables(spark, data_dir).front_events))
+    if days is None:
+        return estimate_reach(outputs.parquet(name, sketches.hint("rebalance", "event_date"), ["event_date"]))
+    wanted = sketches.where(days.holds()).hint("rebalance", "event_date")
+    return estimate_reach(outputs.days(name, wanted, "event_date", days))

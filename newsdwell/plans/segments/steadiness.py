@@ -11,7 +11,6 @@ from newsdwell.functions.categories import CORE_CATEGORIES
 from newsdwell.functions.columns import all_of, any_of, comparable, sum_where
 from newsdwell.functions.events import is_house_row
 from newsdwell.functions.time import Days
-from newsdwell.operators.bounded import collect_bounded
 from newsdwell.operators.ordering import top_per_group
 from newsdwell.plans.entities import with_master_columns
 from newsdwell.plans.segments.counters import DEVICE_CATEGORY, LOYAL_DAYS, category_counters, viewing_days
@@ -29,7 +28,6 @@ SMALL_CHANGE = 0.3
 POWER_FLAGS = ("power", "non-power")
 SIGNATURE_CATEGORIES = tuple(name for name in CORE_CATEGORIES if name != "science")
 COMPARED_CATEGORIES = ("national", "entertainment", "world", "sports")
-MAX_MATRIX_CATEGORIES = 2_000
 
 
 def _ratio(numerator: Column, divisor: Column) -> Column:
@@ -72,19 +70,22 @@ def steady_category_sets(steady: DataFrame) -> DataFrame:
     )
 
 
-def overlap_matrix(category_sets: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Per flag and category, the devices ``shared`` with each category; and those categories in order.
+def overlap_counts(category_sets: DataFrame) -> DataFrame:
+    """Per flag, the devices that share each ordered pair of its categories, zeros included.
 
-    Devices with the same set are counted first. Each set then adds its count to one row per member,
-    so no pairs of categories are ever generated.
+    Devices with the same set are counted first, so pairs are made per distinct set and not per device.
     """
     sets = materialize(category_sets.groupBy("power_user_flg", "categories").agg(F.count("*").alias("devices")))
     members = sets.withColumn("category", F.explode("categories"))
-    found = collect_bounded(members.select("category").distinct(), MAX_MATRIX_CATEGORIES, "steady categories")
-    names = sorted(found["category"].to_pylist())
-    shared = (F.zeroifnull(sum_where(F.array_contains("categories", name), "devices")) for name in names)
-    matrix = members.groupBy("power_user_flg", "category").agg(F.array(*shared).cast("array<long>").alias("shared"))
-    return matrix, names
+    # A set of all the flag's categories that no device has supplies the pairs that nobody shares.
+    everything = members.groupBy("power_user_flg").agg(F.collect_set("category").alias("categories"))
+    return (
+        sets.unionByName(everything.withColumn("devices", F.lit(0)))
+        .withColumn("category", F.explode("categories"))
+        .withColumn("other_category", F.explode("categories"))
+        .groupBy("power_user_flg", "category", "other_category")
+        .agg(F.sum("devices").alias("shared_devices"))
+    )
 
 
 def consistent_interests(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -107,18 +108,11 @@ def interest_signatures(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
 
 def category_overlap(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """For every two categories, the devices with a steady interest in both; a CSV matrix per flag."""
-    matrix, names = overlap_matrix(steady_category_sets(steady_interests(Tables(spark, data_dir), run)))
-    columns = (F.col("shared")[index].alias(f"with_{name}") for index, name in enumerate(names))
-    Outputs(spark, run).matrices(
-        "category_overlap",
-        matrix.select("power_user_flg", "category", *columns),
-        one_per="power_user_flg",
-        row_label="category",
-    )
-    by_name = F.map_from_arrays(F.lit(names).cast("array<string>"), "shared")
-    cells = matrix.select("power_user_flg", "category", F.explode(by_name).alias("other_category", "shared_devices"))
-    occurring = matrix.select("power_user_flg", F.col("category").alias("other_category"))
-    return cells.join(occurring, occurring.columns, "left_semi").select(*cells.columns)
+    cells = materialize(overlap_counts(steady_category_sets(steady_interests(Tables(spark, data_dir), run))))
+    headed = cells.withColumn("heading", F.concat(F.lit("with_"), "other_category"))
+    matrix = headed.groupBy("power_user_flg", "category").pivot("heading").sum("shared_devices")
+    Outputs(spark, run).matrices("category_overlap", matrix, one_per="power_user_flg", row_label="category")
+    return cells
 
 
 def interest_breadth(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

@@ -11,6 +11,7 @@ from newsdwell.plans.entities import notifiable_devices
 from newsdwell.plans.interests.profiles import label_matrix, stability_by_device
 from newsdwell.plans.interests.ranks import monthly_panel
 from newsdwell.plans.segments.counters import viewing_days
+from newsdwell.plans.serving import current_tables
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.sinks.outputs import Outputs
 from newsdwell.sinks.scratch import materialize
@@ -41,24 +42,28 @@ def experiment_sample(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, largest_audience: int = LARGEST_AUDIENCE
 ) -> DataFrame:
     """Draw a repeatable random audience in two equal arms, and write a folder per arm."""
-    audience = draw_two_arms(trial_pool(Tables(spark, data_dir), run), largest_audience, run.seed)
+    audience = draw_two_arms(trial_pool(current_tables(spark, data_dir, run), run), largest_audience, run.seed)
     return Outputs(spark, run).parquet("trial_audience", audience.select("device_id", "arm", "days_active"), ["arm"])
 
 
 def trial_interest_labels(
-    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, audience_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = DEFAULT_RUN,
+    audience_file: str | None = None,
+    largest_audience: int = LARGEST_AUDIENCE,
 ) -> DataFrame:
     """Write the interest labels of a trial's devices as CSV with their arm, scoring no other device.
 
     ``audience_file`` holds JSON lines with ``device_id`` and ``arm``. Without it, the audience is
-    the one that :func:`experiment_sample` draws.
+    the one that :func:`experiment_sample` draws. A device without scores has null labels.
     """
-    tables = Tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, run)
     if audience_file:
         audience = spark.read.schema("device_id string, arm string").json(audience_file, mode="FAILFAST").distinct()
     else:
-        audience = draw_two_arms(trial_pool(tables, run), LARGEST_AUDIENCE, run.seed).select("device_id", "arm")
+        audience = draw_two_arms(trial_pool(tables, run), largest_audience, run.seed).select("device_id", "arm")
     panel = monthly_panel(tables.category_scores.join(audience, "device_id", "left_semi"))
-    labels = materialize(audience.join(label_matrix(stability_by_device(panel)), "device_id"))
+    labels = materialize(audience.join(label_matrix(stability_by_device(panel)), "device_id", "left"))
     Outputs(spark, run).csv("trial_interest_labels", labels)
     return labels

@@ -68,12 +68,14 @@ def test_the_size_of_an_audience(spark, pool_size, expected):
 def test_trial_labels_are_those_of_the_audience(spark, finished, rough, run, tmp_path):
     labels = run_spec("interest_stability_labels", rough).to_pandas()
     matrix = labels.pivot(index="device_id", columns="category", values="stability_label")[list(CORE_CATEGORIES)]
-    expected = finished("experiment_sample").frame[["device_id", "arm"]].merge(matrix.reset_index())
-    assert sorted(finished("trial_interest_labels").frame.to_numpy().tolist()) == sorted(expected.to_numpy().tolist())
+    expected = finished("experiment_sample").frame[["device_id", "arm"]].merge(matrix.reset_index(), "left")
+    found = finished("trial_interest_labels").frame
+    assert sorted(found.fillna(9).to_numpy().tolist()) == sorted(expected.fillna(9).to_numpy().tolist())
 
     listed = tmp_path / "audience.json"
     listed.write_text('{"device_id": "edge", "arm": "b"}\n' * 2 + '{"device_id": "unscored", "arm": "a"}\n')
-    assert trial_interest_labels(spark, rough, run, str(listed)).collect() == [("edge", "b", *[-2] * 10)]
+    labelled = sorted(trial_interest_labels(spark, rough, run, str(listed)).collect())
+    assert labelled == [("edge", "b", *[-2] * 10), ("unscored", "a", *[None] * 10)]
 
 
 def test_shards_hold_each_active_vector_once(finished, rough):
