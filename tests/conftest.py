@@ -15,11 +15,20 @@ from pyspark.sql import SparkSession
 from newsdwell import Run
 from newsdwell.jobs import all_jobs
 from newsdwell.operators.skew import HOT_GROUP_SETTING
+from newsdwell.plans.rehearsals import GROWING_CUTOFFS, WEEK_APART
 from newsdwell.session import build_session
 from tests.rough_tables import write_rough_tables, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
+# Jobs that are tested over a sequence of runs, and jobs that need what another one has saved.
+SEQUENCES = {
+    "daily_export_run": {"days": WEEK_APART},
+    "story_totals_upsert": {"days": WEEK_APART},
+    "vector_store_append": {"cutoffs": GROWING_CUTOFFS},
+}
+RUN_AFTER = {"live_open_scores": "open_logistic_model", "saved_popularity_reads": "story_popularity"}
+
 
 @dataclass(frozen=True)
 class Finished:
@@ -59,7 +68,7 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables in three sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return Path(os.environ.get("TEST_DATA_DIR") or pytest.exit("set TEST_DATA_DIR to the folder of the sample tables"))
 
 
 @pytest.fixture(scope="session")
@@ -81,7 +90,10 @@ def finished(spark, rough, tmp_path_factory, request) -> Callable[..., Finished]
     @cache
     def run_job(name: str, data_dir: str) -> Finished:
         root = roots / Path(data_dir).name / name
-        return Finished(all_jobs()[name](spark, data_dir, Run(output_root=str(root), database=name)).toArrow(), root)
+        run = Run(output_root=str(root), database=name)
+        if name in RUN_AFTER:
+            all_jobs()[RUN_AFTER[name]](spark, data_dir, run)
+        return Finished(all_jobs()[name](spark, data_dir, run, **SEQUENCES.get(name, {})).toArrow(), root)
 
     marked = [item.callspec.params["name"] for item in request.session.items if item.get_closest_marker("run_ahead")]
     with ThreadPoolExecutor(4) as pool:
