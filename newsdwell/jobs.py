@@ -16,12 +16,13 @@ SHARED_PARAMETERS = ["spark", "data_dir", "run"]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function of ``plans`` and ``streaming`` that begins with the shared parameters."""
+    """Every public function of ``plans`` and ``streaming`` from the shared parameters to a DataFrame."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                leading = list(inspect.signature(function).parameters)[: len(SHARED_PARAMETERS)]
-                if leading == SHARED_PARAMETERS and not name.startswith("_"):
+                signature = inspect.signature(function)
+                takes_a_run = list(signature.parameters)[: len(SHARED_PARAMETERS)] == SHARED_PARAMETERS
+                if takes_a_run and signature.return_annotation == "DataFrame" and not name.startswith("_"):
                     jobs[name] = function
     return jobs
