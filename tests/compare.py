@@ -14,11 +14,15 @@ from newsdwell.specs import spec_sql
 
 
 def run_spec(name: str, data_dir: str) -> pa.Table:
+    return run_sql(spec_sql(name), data_dir)
+
+
+def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return connection.sql(spec_sql(name)).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _sort_key(value: object) -> tuple:
