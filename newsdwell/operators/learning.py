@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Model, Pipeline
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from newsdwell.operators.bounded import collect_bounded
 from newsdwell.session import side_by_side
-from newsdwell.sinks.scratch import checkpoint
+from newsdwell.sinks.scratch import checkpoint, scratch_folder
 
 ROWS_PER_PARTITION = 100_000
 # Smaller training sets are still cut into this many partitions, to share the arithmetic.
@@ -60,15 +60,22 @@ def training_frame(rows: DataFrame, keys: Sequence[str], row_count: int, **colum
 
 def with_prediction(rows: DataFrame, model: Model, features: str, prediction: Column) -> DataFrame:
     """Apply the model to an array column and add one expression over the model's output columns."""
-    _drop_training_summary(model)
+    model = _without_training_summary(rows.sparkSession, model)
     packed = rows.select(F.struct(*rows.columns).alias("_row"), array_to_vector(features).alias("features"))
     return model.transform(packed).select("_row.*", prediction)
 
 
-def _drop_training_summary(model: Model) -> None:
-    """A summary drags the session into every task, which fails once the session has observed metrics."""
-    if isinstance(model, HasTrainingSummary):
-        model._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+def _without_training_summary(spark: SparkSession, model: Model) -> Model:
+    """The model as it comes back from storage, which keeps no summary.
+
+    A summary drags the session into every task, which fails once the session has observed metrics.
+    """
+    stages = model.stages if isinstance(model, PipelineModel) else [model]
+    if not any(isinstance(stage, HasTrainingSummary) and stage.hasSummary for stage in stages):
+        return model
+    path = f"{scratch_folder(spark, 'model')}/fitted"
+    model.save(path)
+    return type(model).load(path)
 
 
 def scaled_network(layers: Sequence[int], iterations: int, seed: int) -> Pipeline:

@@ -29,6 +29,15 @@ def unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/newsdwell/{purpose}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty shared folder that is removed when the application ends."""
+    path = unused_path(spark, purpose)
+    folders = OwnFolders(spark)
+    folders.create(path)
+    folders.remove_at_exit()
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, so that several later steps can read them.
 
@@ -36,10 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     readers skip columns and tells the planner their size.
     """
     spark = rows.sparkSession
-    path = unused_path(spark, "step")
-    folders = OwnFolders(spark)
-    folders.create(path)
-    folders.remove_at_exit()
+    path = scratch_folder(spark, "step")
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

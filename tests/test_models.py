@@ -9,6 +9,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from newsdwell import Run
+from newsdwell.operators.learning import scaled_network
 from newsdwell.operators.metrics import per_class_metrics, roc_curve
 from newsdwell.plans.models.levels import predict_levels
 from newsdwell.plans.models.open_models import open_logistic_model, score_opens
@@ -159,6 +160,7 @@ def test_without_training_rows_no_time_is_predicted(examples):
     assert [row.guess for row in predicted.collect()] == [None]
 
 
-def test_models_score_in_a_session_that_has_observed_metrics(examples):
+@pytest.mark.parametrize("classifier", [LogisticRegression, lambda: scaled_network([1, 4, 2], 20, 0)])
+def test_models_score_in_a_session_that_has_observed_metrics(examples, classifier):
     examples.observe(Observation(), F.count("*")).collect()
-    assert all(row.prediction == row.label for row in score_opens(examples, examples, LogisticRegression()).collect())
+    assert all(row.prediction == row.label for row in score_opens(examples, examples, classifier()).collect())
