@@ -74,11 +74,14 @@ class KeyedTable:
 
         Keys must be unique and not null. Columns that ``changes`` lacks keep their stored value, or
         are null in new rows. Columns in ``only_on_insert`` are taken from ``changes`` for new rows only.
+        An upsert of no rows adds no folder to an existing table.
         """
         folders = self._live_folders()
         kept = [name for name in self._schema.names if name in only_on_insert or name not in changes.columns]
         rows = self._with_stored(changes, kept) if kept else changes
         written = self._commit(rows, _CHANGES if folders else _SNAPSHOT)
+        if written is None:
+            return files.empty_frame(self._spark, self._schema)
         if len(folders) >= self._max_folders:
             self._merge_newest([*folders, written])
         return files.read_parquet_folders(self._spark, [written], self._schema)
@@ -126,8 +129,16 @@ class KeyedTable:
             live = [*(earlier for earlier in live if _numbers(earlier)[0] < replaces_from), folder]
         return live
 
-    def _commit(self, rows: DataFrame, kind: str) -> str:
+    def _commit(self, rows: DataFrame, kind: str) -> str | None:
+        """Add the rows as the next folder and name it, unless they are changes and prove to be none."""
         numbers = [_numbers(folder)[0] for folder in self._folders()]
         folder = f"{self._path}/{max(numbers, default=0) + 1:010d}-{kind}"
-        rows.select(*self._schema.names).write.mode("overwrite").parquet(folder)
+        own = files.OwnFolders(self._spark)
+        own.create(folder)
+        files.write_unmarked(rows.select(*self._schema.names), folder)
+        # Asking the written files spares computing the rows a second time.
+        if kind == _CHANGES and files.read_parquet_folders(self._spark, [folder], self._schema).isEmpty():
+            own.remove(folder)
+            return None
+        files.mark_complete(self._spark, folder)
         return folder

@@ -28,6 +28,16 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def write_unmarked(rows: DataFrame, folder: str) -> None:
+    """Write the rows as Parquet to a folder that is not complete until :func:`mark_complete` says so."""
+    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    file_system, hadoop_path = _resolve(spark, f"{folder}/{SUCCESS_MARKER}")
+    file_system.create(hadoop_path).close()
+
+
 def size_of(spark: SparkSession, folder: str) -> int:
     file_system, hadoop_path = _resolve(spark, folder)
     return file_system.getContentSummary(hadoop_path).getLength()

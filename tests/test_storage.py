@@ -71,6 +71,15 @@ def test_small_upserts_leave_a_large_snapshot_alone(spark, table, rows_of, tmp_p
     assert len(list(tmp_path.iterdir())) - len(table.superseded_folders()) <= 3
 
 
+def test_empty_upserts_add_no_folder_and_cause_no_merge(table, rows_of, tmp_path):
+    rows = rows_of("(1, 10, 0)", "id, score, created")
+    table.upsert(rows)
+    for _ in range(4):
+        assert table.upsert(rows.where("id < 0")).isEmpty()
+    assert [path.name for path in tmp_path.iterdir()] == ["0000000001-snapshot"]
+    assert contents(table.upsert(rows.withColumn("score", F.lit(11)))) == contents(table.read()) == [(1, 11, 0)]
+
+
 def test_a_failed_or_unfinished_upsert_leaves_the_table_as_it_was(table, rows_of, tmp_path):
     table.upsert(rows_of("(1, 10, 0)", "id, score, created"))
     changes = rows_of("(1, 11, 0), (2, 20, 0)", "id, score, created")
