@@ -48,6 +48,10 @@ class Scorer:
         about = spark.range(1, numPartitions=1).select(F.lit(self.only_label).cast("double").alias("only_label"))
         about.write.mode("overwrite").json(f"{version}/about")
 
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        return bool(_versions(spark, path))
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Scorer:
         """The latest version under ``path``. Fails if there is none."""

@@ -27,6 +27,8 @@ from newsdwell.sources import feeds
 # The elements of a vector are strongly correlated; a light penalty keeps their coefficients stable.
 RIDGE_STRENGTH = 0.05
 
+LOGISTIC_MODEL_FOLDER = "models/open_logistic_model"
+
 
 def score_opens(examples: DataFrame, training: DataFrame, classifier: Estimator, path: str | None = None) -> DataFrame:
     """Fit the classifier to ``training``, save it if there is a ``path``, and score the examples.
@@ -80,8 +82,16 @@ def open_logistic_model(
 
 
 def open_logistic_roc(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """The logistic model's ROC curve and area per period, for choosing the score from which to notify."""
-    return roc_curve(open_logistic_model(spark, data_dir, run), "period_name", "open_score")
+    """The logistic model's ROC curve and area per period, for choosing the score from which to notify.
+
+    The curve is that of the model saved under the output root. One is fitted only if there is none.
+    """
+    path = Outputs(spark, run).path(LOGISTIC_MODEL_FOLDER)
+    if Scorer.is_saved(spark, path):
+        scored = Scorer.load(spark, path).score(open_examples(current_tables(spark, data_dir, run), run), "open_score")
+    else:
+        scored = open_logistic_model(spark, data_dir, run)
+    return roc_curve(scored, "period_name", "open_score")
 
 
 def open_neural_model(
@@ -114,7 +124,7 @@ def live_open_scores(
     The model defaults to the one that ``open_logistic_model`` left under the output root. Nothing is fitted.
     """
     tables, outputs, day = current_tables(spark, data_dir, run), Outputs(spark, run), day or run.day
-    scorer = Scorer.load(spark, model_dir or outputs.path("models/open_logistic_model"))
+    scorer = Scorer.load(spark, model_dir or outputs.path(LOGISTIC_MODEL_FOLDER))
     lines = feeds.feed_lines(tables.raw_lines, feeds.FLAT_FEED).where(F.col("folder_date") == day)
     scores = score_new_pairs(
         live_notifications(lines).select(*PAIR).distinct(),

@@ -16,7 +16,7 @@ from newsdwell.operators.scorer import Scorer
 from newsdwell.plans.clusters.scores import story_totals_upsert
 from newsdwell.plans.exports.nightly import daily_export_run
 from newsdwell.plans.ingest.deliveries import delivered_folder_reads
-from newsdwell.plans.models.open_models import live_open_scores
+from newsdwell.plans.models.open_models import LOGISTIC_MODEL_FOLDER, live_open_scores, open_logistic_roc
 from newsdwell.plans.reading.engagement import engaged_reads, saved_popularity_reads
 from newsdwell.plans.reading.reach import approx_story_reach
 from newsdwell.plans.segments.monthly_close import add_month
@@ -123,6 +123,13 @@ def test_the_latest_saved_version_scores(spark, tmp_path):
     assert Scorer.load(spark, str(tmp_path)).score(rows, "score").collect() == [(0, 1.0, 1)]
 
 
+def test_the_roc_curve_is_that_of_the_saved_model_and_leaves_it_in_service(spark, rough, run):
+    path = Outputs(spark, run).path(LOGISTIC_MODEL_FOLDER)
+    Scorer(None, 1.0).save(spark, path)
+    assert {(row.threshold, row.area) for row in open_logistic_roc(spark, rough, run).collect()} == {(1, 0.5)}
+    assert Scorer.load(spark, path) == Scorer(None, 1.0)
+
+
 def test_live_pairs_get_the_scores_of_the_saved_model(finished, samples):
     data_dir = str(samples / "sf0.1")
     live = finished("live_open_scores", data_dir).frame
