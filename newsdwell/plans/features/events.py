@@ -15,7 +15,7 @@ from newsdwell.operators.skew import attach
 from newsdwell.plans.entities import story_vectors, with_both_vectors
 from newsdwell.plans.features.grains import DEFAULT_GRAINS, OVERALL, PER_SLOT, Grain
 from newsdwell.plans.features.medians import typical_times
-from newsdwell.plans.features.reads import load_recent_reads, number_reads
+from newsdwell.plans.features.reads import RecentReads, load_recent_reads, number_reads
 from newsdwell.plans.features.vectors import deviation_vectors
 from newsdwell.plans.serving import current_tables
 from newsdwell.plans.stories.catalog import story_ages
@@ -83,18 +83,24 @@ def with_story_age(reads: DataFrame, articles: DataFrame, run: Run) -> DataFrame
     return attach(reads, story_ages(articles, run).select("story_id", "hr_since_publish"), "story_id", "left")
 
 
-def _with_both_sides(reads: DataFrame, week: DataFrame, run: Run) -> DataFrame:
+def typical_times_for_today(reads: RecentReads, side: Side, run: Run) -> DataFrame:
+    """The week's typical times of just those devices or stories that have a read today."""
+    needed = attach(reads.week, reads.today.select(side.key).distinct(), side.key, "left_semi")
+    return typical_times(needed, side.key, run, FEATURE_GRAINS)
+
+
+def _with_both_sides(today: DataFrame, reads: RecentReads, run: Run) -> DataFrame:
     device_times, story_times = side_by_side(
-        reads.sparkSession, *(partial(typical_times, week, side.key, run, FEATURE_GRAINS) for side in (DEVICE, STORY))
+        today.sparkSession, *(partial(typical_times_for_today, reads, side, run) for side in (DEVICE, STORY))
     )
-    return with_typical_times(with_typical_times(reads, DEVICE, device_times, run), STORY, story_times, run)
+    return with_typical_times(with_typical_times(today, DEVICE, device_times, run), STORY, story_times, run)
 
 
 def event_features(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Replace the table of today's reads with their sixteen typical times and the story's age."""
     tables = current_tables(spark, data_dir, run)
     reads = load_recent_reads(tables, run)
-    featured = _with_both_sides(number_reads(reads.today), reads.week, run)
+    featured = _with_both_sides(number_reads(reads.today), reads, run)
     return Outputs(spark, run).table("event_features", with_story_age(featured, tables.articles, run))
 
 
@@ -104,7 +110,7 @@ def rated_reads(tables: Tables, run: Run) -> DataFrame:
     stories = story_vectors(tables.article_vectors, run.dimensions)
     devices = deviation_vectors(reads.week, stories, run.dimensions).drop("total_weight")
     deviation = F.col("seconds") - F.col("dev_d")
-    rated = _with_both_sides(reads.today, reads.week, run).withColumns(
+    rated = _with_both_sides(reads.today, reads, run).withColumns(
         {"deviation": deviation, "rating": flag(deviation >= -NEAR_ZERO).cast("double")}
     )
     return with_both_vectors(rated, devices, stories)

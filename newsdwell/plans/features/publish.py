@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from newsdwell.operators.ordering import first_per_group
 from newsdwell.operators.skew import attach
 from newsdwell.plans.entities import keep_stories, story_vectors
-from newsdwell.plans.features.events import DEVICE, FEATURE_GRAINS, STORY, Side, with_story_age, with_typical_times
+from newsdwell.plans.features.events import (
+    DEVICE,
+    STORY,
+    Side,
+    typical_times_for_today,
+    with_story_age,
+    with_typical_times,
+)
 from newsdwell.plans.features.grains import DEFAULT_SETTINGS, Grain, Settings, parse_grains
 from newsdwell.plans.features.medians import typical_times
 from newsdwell.plans.features.reads import RecentReads, load_recent_reads, number_reads
@@ -61,7 +68,7 @@ def story_feature_publish(spark: SparkSession, data_dir: str, run: Run = DEFAULT
 def _latest_with_features(reads: RecentReads, side: Side, stories: DataFrame, run: Run) -> DataFrame:
     devices_with_vector = keep_stories(reads.week, stories).select("device_id").distinct()
     latest = latest_servable_reads(reads.today, side, devices_with_vector, stories)
-    return with_typical_times(latest, side, typical_times(reads.week, side.key, run, FEATURE_GRAINS), run)
+    return with_typical_times(latest, side, typical_times_for_today(reads, side, run), run)
 
 
 def refresh_features(

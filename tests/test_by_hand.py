@@ -4,8 +4,13 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from newsdwell.functions.categories import CORE_CATEGORIES
+from newsdwell.plans.features.events import DEVICE, STORY, typical_times_for_today
+from newsdwell.plans.features.reads import RecentReads
 from newsdwell.plans.interests.ranks import device_category_flags
+from newsdwell.plans.segments.cohorts import NO_COHORT, cohort_open_rates
 from newsdwell.plans.segments.sessions import session_depth_usage
 from newsdwell.plans.segments.signals import video_view_scores
 
@@ -50,3 +55,50 @@ def test_device_category_flags(spark, tables_of, run):
     scores += [{**scored, "category": "science", "rms_score": None}, {**scored, "device_id": "e", "category": "hatke"}]
     flags = device_category_flags(spark, tables_of(category_scores=scores), run)
     assert flags.collect() == [("d", date(2024, 1, 1), 1, 0, 0, 0, 0, 0, 0, 0, 0, 1)]
+
+
+def test_cohort_open_rates(spark, tables_of, run):
+    # Device d likes sports best, e and f have no favorite, and i is no member because of its platform.
+    platforms = {"d": "ANDROID", "e": "android", "f": "ANDROID", "i": "IOS"}
+    devices = [{"device_id": key, "app_name": "house", "tenant": "en", "platform": os} for key, os in platforms.items()]
+    scores = [
+        {"device_id": "d", "score_month": date(2024, 1, 1), "category": name}
+        | dict.fromkeys(["mean_score", "product_score", "rms_score"], float(name == "sports"))
+        for name in CORE_CATEGORIES
+    ]
+    filed = {"s-1": ["sports"], "w-1": [" world", "hatke"], "b-1": ["business", "business"]}
+    counts = [("e", "s-1", 4, 3), ("e", "w-1", 2, 1), ("f", "b-1", 7, 0), ("d", "w-1", 0, 1), ("i", "b-1", 5, 5)]
+    notifications = [
+        {**EVENT, "device_id": device, "hash_id": article, "event_name": name}
+        for device, article, shown, opened in counts
+        for name in ["Notification Shown"] * shown + ["Notification Opened"] * opened
+    ]
+    data_dir = tables_of(
+        devices=devices,
+        category_scores=scores,
+        articles=[{"hash_id": article, "categories": categories} for article, categories in filed.items()],
+        front_events=[{**EVENT, "device_id": device, "event_name": "TimeSpent-Front"} for device in platforms],
+        other_events=notifications,
+    )
+    measures = "shown", "opened", "open_pct", "exposure", "excess_pct", "points"
+    rows = cohort_open_rates(spark, data_dir, run).collect()
+    found = {(row.cohort, row.category): tuple(row[name] for name in measures) for row in rows}
+
+    # Devices e and f open 4 of 20 showings, so their cohort's average is 20%.
+    expected = {(cohort, name): (0, 0, None, 0, 0, 0) for cohort in ("sports", NO_COHORT) for name in CORE_CATEGORIES}
+    expected |= {
+        (NO_COHORT, "sports"): (4, 3, 75, 4 / 60, 55, 550 / 85),
+        (NO_COHORT, "world"): (2, 1, 50, 2 / 60, 30, 300 / 85),
+        (NO_COHORT, "business"): (14, 0, 0, 14 / 60, 0, 0),
+        ("sports", "world"): (0, 1, None, 0, 0, 0),
+    }
+    assert found == {key: pytest.approx(values) for key, values in expected.items()}
+
+
+@pytest.mark.parametrize(("side", "expected"), [(DEVICE, ("d", 3)), (STORY, ("s", 5))])
+def test_only_those_read_today_get_typical_times_but_from_all_their_reads(spark, run, side, expected):
+    week = spark.createDataFrame(
+        [("d", "s", 2.0), ("d", "old", 4.0), ("away", "s", 8.0)], "device_id string, story_id string, seconds double"
+    ).withColumn("last_ms", F.unix_millis(F.to_timestamp(F.lit("2024-03-27T10:00:00Z"))))
+    times = typical_times_for_today(RecentReads(week, today=week.where("seconds = 2")), side, run)
+    assert {(row[side.key], row.avg_median) for row in times.collect()} == {expected}
