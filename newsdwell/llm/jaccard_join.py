@@ -9,13 +9,14 @@
 5. The edges are resolved into classes.
 
 Counting the links of a group of different texts that are all alike takes time in the square of its
-size. That work is spread over tasks as matrix products, and nothing is capped.
+size. That work is spread over tasks as matrix products, and nothing is capped. Classes alone need no
+link between members that are connected already, so without the counts such a group takes linear time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from hashlib import blake2b
@@ -23,7 +24,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdwell.llm import arrays
@@ -67,12 +68,14 @@ def similarity_classes(
     recall: float = 0.999,
     max_hashes: int = 160,
     tile_rows: int = 1024,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per ``doc_id``, with its ``n_links`` to other documents and the smallest id of its class, ``class_id``.
 
     Two documents are linked if their sets of ``shingle_words``-grams, lower-cased and split at ASCII white
     space, reach the Jaccard ``threshold``. A class is what links connect. A link at the threshold is
     found with probability ``recall``, and a closer one all but surely. ``tile_rows`` changes no result.
+    Without ``count_links`` the classes are the same, there is no ``n_links``, and large groups cost far less.
 
     A text of fewer words is one n-gram, so null, empty and blank texts are copies of each other. Long
     texts are read whole. Rows without an id are left out. Rows that repeat an id are one document,
@@ -92,27 +95,28 @@ def similarity_classes(
     )
     nodes = stored(distinct.select("digest", "copies", "first.*"))
 
-    tiles = _tiles(_cell_members(nodes), nodes, texts, tile_rows)
-    verify = partial(_verify_tiles, banding, shingle_words, threshold)
-    verified = stored(tiles.mapInArrow(verify, "node long, root long, links long"))
-    roots = smallest_connected(verified.where(F.col("root") < F.col("node")))
-    links = verified.groupBy("node").agg(F.sum("links").alias("links"))
-    classes = (
-        nodes.join(links, "node", "left")
-        .join(roots, "node", "left")
-        .select(
-            "digest",
-            F.coalesce("root", "node").alias("class_id"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
-    )
+    def verify(seats: DataFrame) -> DataFrame:
+        in_tiles = partial(_verify_tiles, banding, shingle_words, threshold)
+        return stored(_tiles(seats, nodes, texts).mapInArrow(in_tiles, "node long, root long, links long"))
+
+    members, class_id = _in_parts(_cell_members(nodes), tile_rows), F.coalesce("root", "node").alias("class_id")
+    if count_links:
+        verified = verify(_seats(members, F.col("part"), F.lit(0), F.col("parts") - 1))
+        links = verified.groupBy("node").agg(F.sum("links").alias("links"))
+        counted = nodes.join(links, "node", "left").join(smallest_connected(_edges(verified)), "node", "left")
+        classes = counted.select("digest", class_id, (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"))
+    else:
+        classes = nodes.join(_connect(members, verify, tile_rows), "node", "left").select("digest", class_id)
     return attach(sketches.select("doc_id", "digest"), classes, "digest").drop("digest")
 
 
 def drop_near_copies(documents: DataFrame, **settings: float) -> DataFrame:
     """Keep the first document of each of the ``similarity_classes`` and rows without an id, equal rows once."""
-    later = similarity_classes(documents, **settings).where(F.col("doc_id") != F.col("class_id")).select("doc_id")
-    return documents.join(later, documents["doc_id"] == later["doc_id"], "left_anti").distinct()
+    classes = similarity_classes(documents, count_links=False, **settings)
+    later = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
+    kept = documents.select("doc_id", F.struct("*").alias("row")).join(later, "doc_id", "left_anti")
+    # Unlike ``distinct``, grouping also takes columns that are maps.
+    return kept.groupBy("doc_id", "row").count().select("row.*")
 
 
 def _cell_members(nodes: DataFrame) -> DataFrame:
@@ -123,26 +127,79 @@ def _cell_members(nodes: DataFrame) -> DataFrame:
     return stored(shared.groupBy("cell", "node", "size").agg(F.collect_list("band").alias("owns")))
 
 
-def _tiles(members: DataFrame, nodes: DataFrame, texts: DataFrame, tile_rows: int) -> DataFrame:
-    """The members with their texts, sorted into tiles. A tile joins two parts of a cell, or one with itself."""
-    needed = F.greatest(F.ceil(F.count("*") / tile_rows), F.ceil(F.sum("size") / _PART_BYTES))
-    cells = members.groupBy("cell").agg(F.least(needed, F.count("*")).alias("parts"))
+def _part_count(rows: Column, size: Column, tile_rows: int) -> Column:
+    return F.least(F.greatest(F.ceil(rows / tile_rows), F.ceil(size / _PART_BYTES)), rows)
+
+
+def _part_among(parts: str) -> Column:
+    return F.pmod(F.xxhash64("node"), parts)
+
+
+def _in_parts(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Add the number of ``parts`` that each member's cell is cut into, and the member's own ``part``."""
+    cells = members.groupBy("cell").agg(_part_count(F.count("*"), F.sum("size"), tile_rows).alias("parts"))
+    return attach(members, cells, "cell").withColumn("part", _part_among("parts"))
+
+
+def _seats(members: DataFrame, part: Column, first_met: Column, last_met: Column) -> DataFrame:
+    """Each member with its part and the range of parts that it is to be compared with."""
+    return members.select(
+        "cell", "node", "owns", part.alias("part"), first_met.alias("first_met"), last_met.alias("last_met")
+    )
+
+
+def _edges(verified: DataFrame) -> DataFrame:
+    return verified.where(F.col("root") < F.col("node")).select("node", "root")
+
+
+def _connect(members: DataFrame, verify: Callable[[DataFrame], DataFrame], tile_rows: int) -> DataFrame:
+    """The roots that verifying all candidate pairs would give, from two passes over far fewer.
+
+    Each part is first compared with itself and its two neighbours, which connects most of a group of
+    alike texts and leaves nothing open in a cell of one or two parts. The second pass settles the others.
+    """
+    part, parts = F.col("part"), F.col("parts")
+    neighbours = _seats(members, part, F.greatest(part - 1, F.lit(0)), F.least(part + 1, parts - 1))
+    roots = smallest_connected(_edges(verify(neighbours)))
+    unsettled = stored(_unsettled_seats(members.where(parts > 2), roots, tile_rows))
+    return roots if unsettled.isEmpty() else smallest_connected(roots.unionByName(_edges(verify(unsettled))))
+
+
+def _unsettled_seats(members: DataFrame, roots: DataFrame, tile_rows: int) -> DataFrame:
+    """Seats that bring together all pairs of a cell except those within its largest class, which can add nothing."""
+    classed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    classes = classed.groupBy("cell", "root").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
+    largest = F.max(F.struct("rows", "size", "root"))
+    cells = classes.groupBy("cell").agg(
+        largest["root"].alias("main_root"),
+        _part_count(largest["rows"], largest["size"], tile_rows).alias("main_parts"),
+        _part_count(F.sum("rows") - largest["rows"], F.sum("size") - largest["size"], tile_rows).alias("rest_parts"),
+    )
+    is_main, rest_parts = F.col("root") == F.col("main_root"), F.col("rest_parts")
+    return _seats(
+        attach(classed, cells.where(rest_parts > 0), "cell"),
+        part=F.when(is_main, rest_parts + _part_among("main_parts")).otherwise(_part_among("rest_parts")),
+        first_met=F.lit(0),
+        last_met=F.when(is_main, rest_parts).otherwise(rest_parts + F.col("main_parts")) - 1,
+    )
+
+
+def _tiles(seats: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The seats with their texts, sorted into tiles. A tile joins two parts of a cell, or one with itself."""
     loaded = (
-        attach(members.drop("size"), cells, "cell")
-        .join(nodes.select("node", F.col("version").alias("chosen"), "bands", "copies"), "node")
+        seats.join(nodes.select("node", F.col("version").alias("chosen"), "bands", "copies"), "node")
         .join(texts.withColumnRenamed("doc_id", "node"), "node")
         # Written as a range, the condition stays out of the join keys and costs no second shuffle.
         .where(F.col("version").between(F.col("chosen"), F.col("chosen")))
     )
-    part, other = F.pmod(F.xxhash64("node"), "parts"), F.col("other_part")
-    placed = loaded.withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+    part, other = F.col("part"), F.col("other_part")
+    placed = loaded.withColumn("other_part", F.explode(F.sequence("first_met", "last_met"))).select(
         "cell",
         F.least(part, other).alias("low_part"),
         F.greatest(part, other).alias("high_part"),
-        part.alias("part"),
-        *("node", "copies", "bands", "owns", "text"),
+        *("part", "node", "copies", "bands", "owns", "text"),
     )
-    return placed.repartition(shuffle_partitions(members.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "node")
+    return placed.repartition(shuffle_partitions(seats.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "node")
 
 
 def _sketch(banding: Banding, shingle_words: int, texts: pa.Array) -> pa.StructArray:
