@@ -57,6 +57,10 @@ class Layout:
             }
         )
 
+    def note(self, block: int, **fields: np.ndarray) -> pa.Table:
+        """A parcel that a block addresses to itself, to have the records in a later pass."""
+        return self.pack(block, np.full(len(next(iter(fields.values()))), block), **fields)
+
     def among(self, parcels: pa.Table) -> pa.Table:
         return parcels.filter(pc.equal(parcels["kind"], self.kind))
 
