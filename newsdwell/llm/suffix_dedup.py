@@ -135,13 +135,8 @@ def _without_copies(block: Block, stretches: Minimizers, length: int) -> tuple[M
     originals = _first_of_equals(flat_bytes(block.texts)[0], stretches, length)
     is_copy = originals != np.arange(len(originals))
     copies = stretches.take(is_copy)
-    note = COPIES.pack(
-        block.number,
-        np.full(len(copies.first), block.number),
-        first=copies.first,
-        original=stretches.first[originals[is_copy]],
-        count=copies.count,
-    )
+    repeated = stretches.first[originals[is_copy]]
+    note = COPIES.note(block.number, first=copies.first, original=repeated, count=copies.count)
     return stretches.take(~is_copy), note
 
 
