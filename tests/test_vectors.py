@@ -17,7 +17,7 @@ from newsdwell.operators.projection import principal_axes
 from newsdwell.operators.vector_sums import count_and_total, sum_vectors
 from newsdwell.plans.clusters import refresh
 from newsdwell.plans.serving import open_device_store
-from newsdwell.plans.stories.similarity import SimilarityMatrix
+from newsdwell.plans.stories.similarity import ARCHIVE_REACH, SimilarityMatrix
 from newsdwell.sinks.outputs import Outputs
 from tests.compare import assert_same_rows, run_spec
 
@@ -128,13 +128,19 @@ def test_approximate_neighbors_of_the_story_archive(finished, samples):
     vectors = run_spec("story_vectors", data_dir).to_pandas()
     vectors = vectors[vectors.embedding.map(np.any)]
     found = finished("similar_stories_approx", data_dir).frame.rename(columns={"story_id": "id"})
-    assert recall_of(found, vectors.story_id.tolist(), np.vstack(vectors.embedding)) >= 0.88
+    assert recall_of(found, vectors.story_id.tolist(), np.vstack(vectors.embedding)) >= 0.9
 
 
 def test_approximate_neighbors_look_wider_when_vectors_form_no_clusters(spark):
     matrix = np.random.default_rng(4).normal(size=(1_500, 40))
-    found = nearest_neighbors(frame_of(spark, matrix), 10, reach=0.25, cell_size=40).toArrow().to_pandas()
-    assert 0.86 <= recall_of(found, sorted(found.id.unique()), matrix) < 1
+    found = nearest_neighbors(frame_of(spark, matrix), 10, reach=ARCHIVE_REACH, cell_size=40).toArrow().to_pandas()
+    assert 0.9 <= recall_of(found, sorted(found.id.unique()), matrix) < 1
+
+
+def test_approximate_neighbors_among_hundreds_of_cells(spark):
+    matrix = np.random.default_rng(6).normal(size=(6_000, 8))
+    found = nearest_neighbors(frame_of(spark, matrix), 10, reach=ARCHIVE_REACH, cell_size=30).toArrow().to_pandas()
+    assert recall_of(found, sorted(found.id.unique()), matrix) >= 0.9
 
 
 def test_similarity_documents_are_whole_across_tiles(spark):
