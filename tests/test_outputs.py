@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -16,6 +17,7 @@ from newsdwell.plans.clusters.scores import cluster_time_scores
 from newsdwell.plans.exports.nightly import export_days
 from newsdwell.plans.reading.engagement import left_out_devices
 from newsdwell.plans.serving import open_device_store
+from newsdwell.plans.stories import similarity
 from newsdwell.plans.stories.vector_store import StoryVectorStore
 from newsdwell.sinks.keyed import KeyedTable
 from newsdwell.sinks.outputs import Outputs
@@ -186,6 +188,27 @@ def test_the_vector_store_and_its_table_hold_each_story_once(spark, run):
         assert sorted(map(tuple, rows)) == [("a", 1, [1]), ("b", 2, [2])]
 
 
+def test_similarity_scores_keep_no_copy_of_the_pairs(spark, samples, run, monkeypatch):
+    kept, materialize = [], similarity.materialize
+    monkeypatch.setattr(similarity, "materialize", lambda rows: kept.append(materialize(rows)) or kept[-1])
+    pairs = similarity.story_similarity_scores(spark, str(samples / "sf0.1"), run).count()
+    assert sum(rows.toArrow().nbytes for rows in kept) < 8 * pairs
+    assert sum(path.stat().st_size for path in Path(run.output_root).rglob("*.parquet")) < 16 * pairs
+
+
+def test_similarity_scores_are_whole_in_bands_of_few_stories(spark):
+    rows = [(f"s{n:02d}", [1.0, n % 2.0]) for n in range(20)]
+    vectors = spark.createDataFrame(rows, ["story_id", "embedding"])
+    times = spark.createDataFrame([], "story_id string, mean_seconds double")
+    matrix = similarity.SimilarityMatrix(vectors, times, 2, tile_side=3, band_pairs=25)
+    shares = [cosine / (10 + 10 * 0.5**0.5) for cosine in (1, 0.5**0.5)]
+    expected = {(key, other): shares[own != vector] for key, own in rows for other, vector in rows}
+    returned = {(row.story_id, row.other_id): row.score for row in matrix.cells().collect()}
+    documents = matrix.documents().collect()
+    assert returned == pytest.approx(expected) and len(documents) == 20
+    assert returned == {(key, other): score for key, scores in documents for other, score in json.loads(scores).items()}
+
+
 def test_similarity_documents_hold_exactly_the_scores(finished):
     job = finished("story_similarity_scores")
     documents = pd.read_parquet(job.root / "story_similarity_scores")
