@@ -2,12 +2,15 @@
 
 Every vector lies in the *cell* of its nearest k-means centre, and first looks there. The worst of its
 matches then tells how far a better one could be, and it looks only in those other cells that come so
-near. Cells are cut into tiles of bounded size, and only each vector's best matches leave a tile.
+near. Those grow in number with the table, so nearby cells form a fixed number of *districts*, and a vector
+travels once to a district for all its cells. Cells and districts are cut into tiles of bounded size, and
+only each vector's best matches leave a tile.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +29,16 @@ from newsdwell.operators.tiles import TILE_SIDE, map_tiles
 from newsdwell.sinks.scratch import materialize
 
 INDEX_ITERATIONS = 5
+DISTRICTS = 16
 
 _VECTORS_AT_ONCE = 250
 # In radians: more than the angle between two directions whose cosine still rounds to 1.
 _ROUNDING_ANGLE = 1e-4
+# A district's tile is multiplied cell by cell, never as a whole, so its sides may be so many times longer.
+_DISTRICT_TILE_SIDES = 32
+
+Kernel = Callable[[pa.Table, pa.Table], pa.Table]
+Nearness = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def nearest_neighbors(
@@ -65,12 +74,17 @@ def nearest_neighbors(
         placed = materialize(copies.withColumn("home", _home(centres)).select(*copies.columns, "home.*"))
     candidates = placed.select("id", "embedding", "cell")
     at_home = placed.where(is_first).select(candidates.columns)
-    answers = best_of(_best_per_tile(at_home, candidates, count + 1, tile_side))
+    answers = best_of(_best_per_tile(at_home, candidates, _search_cell(count + 1), tile_side))
     if centres is not None:
         answers = materialize(answers)
         worst = answers.where(F.col("place") == count + 1).select(F.col("asker").alias("id"), "cosine")
-        visits = materialize(_visits(placed.where(is_first), worst, centres, reach))
-        answers = best_of(answers.drop("place").unionByName(_best_per_tile(visits, candidates, count + 1, tile_side)))
+        is_near, districts = _nearness(placed.where(is_first), centres, reach), _districts(centres)
+        visits = _visits(placed.where(is_first), worst, is_near, districts)
+        district = F.from_json(F.lit(str(districts.tolist())), "array<int>")[F.col("cell")]
+        members = candidates.select("id", "embedding", F.col("cell").alias("home"), district.alias("cell"))
+        search = _search_district(count + 1, is_near, tile_side)
+        elsewhere = _best_per_tile(visits, members, search, tile_side * _DISTRICT_TILE_SIDES)
+        answers = best_of(answers.drop("place").unionByName(elsewhere))
 
     askers = attach(vectors, copies.where(is_first).select("digest", F.col("id").alias("asker")), "digest")
     matches = attach(askers, answers, "asker").where(F.col("id") != F.col("other_id"))
@@ -78,7 +92,12 @@ def nearest_neighbors(
     return ranked.select("id", "neighbor_rank", "other_id", "cosine")
 
 
-def _best_per_tile(queries: DataFrame, candidates: DataFrame, count: int, tile_side: int) -> DataFrame:
+def _best_per_tile(queries: DataFrame, candidates: DataFrame, search: Kernel, tile_side: int) -> DataFrame:
+    schema = "asker string, other_id string, cosine double, closeness double"
+    return map_tiles(queries, candidates, search, schema, tile_side)
+
+
+def _search_cell(count: int) -> Kernel:
     def best(asking: pa.Table, offered: pa.Table) -> pa.Table:
         offered = offered.sort_by("id")
         cosines = unit_rows(to_matrix(asking["embedding"])) @ unit_rows(to_matrix(offered["embedding"])).T
@@ -93,8 +112,50 @@ def _best_per_tile(queries: DataFrame, candidates: DataFrame, count: int, tile_s
             }
         )
 
-    schema = "asker string, other_id string, cosine double, closeness double"
-    return map_tiles(queries, candidates, best, schema, tile_side)
+    return best
+
+
+def _search_district(count: int, is_near: Nearness, side: int) -> Kernel:
+    """Each asker's best matches in the cells within its reach, unless they are worse than its worst at home."""
+
+    def best(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        offered = offered.sort_by("id")
+        own, others = unit_rows(to_matrix(asking["embedding"])), unit_rows(to_matrix(offered["embedding"]))
+        homes, worst = asking["home"].to_numpy(), asking["cosine"].to_numpy()
+        cells, cell_of = np.unique(offered["home"].to_numpy(), return_inverse=True)
+
+        def in_parts(numbers: np.ndarray) -> list[np.ndarray]:
+            return [numbers[start : start + side] for start in range(0, len(numbers), side)]
+
+        parts = in_parts(np.arange(len(own)))
+        near = np.vstack([is_near(own[part], homes[part], worst[part], cells) for part in parts])
+        # Each asker's matches so far, best first. A free place has a cosine below any true one.
+        matches, cosines = np.full((len(own), count), -1), np.full((len(own), count), -2.0)
+        floor = np.nan_to_num(worst, nan=-2.0)
+        for cell in range(len(cells)):
+            for members in in_parts(np.flatnonzero(cell_of == cell)):
+                for askers in in_parts(np.flatnonzero(near[:, cell])):
+                    products = own[askers] @ others[members].T
+                    least = np.maximum(floor[askers], cosines[askers, -1]) - 2 * 10.0**-COMPARED_DECIMALS
+                    rows, columns = np.divmod(np.flatnonzero(products >= least[:, np.newaxis]), len(members))
+                    gaining = askers[np.unique(rows)]
+                    owner = np.append(np.repeat(gaining, count), askers[rows])
+                    match = np.append(matches[gaining], members[columns])
+                    cosine = np.append(cosines[gaining], products[rows, columns])
+                    order = np.lexsort((match, -cosine.round(COMPARED_DECIMALS), owner))
+                    kept = order[np.searchsorted(owner[order], gaining)[:, np.newaxis] + np.arange(count)]
+                    matches[gaining], cosines[gaining] = match[kept], cosine[kept]
+        rows, places = np.nonzero(matches >= 0)
+        return pa.table(
+            {
+                "asker": asking["id"].take(rows),
+                "other_id": offered["id"].take(matches[rows, places]),
+                "cosine": cosines[rows, places],
+                "closeness": cosines[rows, places].round(COMPARED_DECIMALS),
+            }
+        )
+
+    return best
 
 
 def _fit_centres(vectors: DataFrame, cell_size: int, max_cells: int, seed: int) -> np.ndarray | None:
@@ -121,8 +182,17 @@ def _home(centres: np.ndarray) -> Column:
     return nearest("embedding")
 
 
-def _visits(askers: DataFrame, worst: DataFrame, centres: np.ndarray, reach: float) -> DataFrame:
-    """Each asker once for every other cell that can hold a match better than its ``worst``, if it has one.
+def _districts(centres: np.ndarray) -> np.ndarray:
+    """The district of each cell, by k-means on the centres. They decide what travels together, and no result."""
+    middles = centres[:DISTRICTS]
+    for _ in range(INDEX_ITERATIONS):
+        districts = (centres @ middles.T).argmax(axis=1)
+        middles = unit_rows(np.eye(len(middles))[districts].T @ centres)
+    return districts
+
+
+def _nearness(askers: DataFrame, centres: np.ndarray, reach: float) -> Nearness:
+    """A test of which cells other than its home can hold a match better than a vector's worst, if it has one.
 
     A member of another cell lies beyond the plane halfway between the two centres, and within that
     cell's radius of its centre. Either bounds its angle to the asker from below.
@@ -131,21 +201,34 @@ def _visits(askers: DataFrame, worst: DataFrame, centres: np.ndarray, reach: flo
     radii = np.full(len(centres), -np.inf)
     radii[spreads["cell"].to_numpy()] = spreads["radius"].to_numpy()
 
+    def is_near(units: np.ndarray, homes: np.ndarray, worst: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        to_centres = units @ centres[cells].T
+        gaps = np.sqrt(np.maximum(2 - 2 * centres[homes] @ centres[cells].T, _ROUNDING_ANGLE**2))
+        lead = (units * centres[homes]).sum(axis=1, keepdims=True) - to_centres
+        angles = np.nan_to_num(reach * np.arccos(worst.clip(-1, 1)), nan=np.pi) + _ROUNDING_ANGLE
+        near = lead <= gaps * np.where(angles < np.pi / 2, np.sin(angles), np.inf)[:, np.newaxis]
+        rows, columns = np.nonzero(near)
+        near[rows, columns] = np.arccos(to_centres[rows, columns].clip(-1, 1)) - radii[cells[columns]] <= angles[rows]
+        return near & (homes[:, np.newaxis] != cells)
+
+    return is_near
+
+
+def _visits(askers: DataFrame, worst: DataFrame, is_near: Nearness, districts: np.ndarray) -> DataFrame:
+    """Each asker once for every district with a cell within its reach. The district takes the place of ``cell``."""
+
     @F.arrow_udf("array<int>")
     def within_reach(vectors: pa.Array, cells: pa.Array, cosines: pa.Array) -> pa.Array:
-        lists = []
-        for start in range(0, len(vectors), _VECTORS_AT_ONCE):
+        units, homes, least = unit_rows(to_matrix(vectors)), cells.to_numpy(), cosines.to_numpy(zero_copy_only=False)
+        visited = np.zeros((len(units), districts.max() + 1), bool)
+        for start in range(0, len(units), _VECTORS_AT_ONCE):
             part = slice(start, start + _VECTORS_AT_ONCE)
-            home, to_centres = cells[part].to_numpy(), unit_rows(to_matrix(vectors[part])) @ centres.T
-            gaps = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, _ROUNDING_ANGLE**2))
-            lead = np.take_along_axis(to_centres, home[:, np.newaxis], axis=1) - to_centres
-            bounds = np.maximum(np.arcsin((lead / gaps).clip(0, 1)), np.arccos(to_centres.clip(-1, 1)) - radii)
-            angles = reach * np.arccos(cosines[part].to_numpy(zero_copy_only=False).clip(-1, 1))
-            is_near = bounds <= np.nan_to_num(angles, nan=np.pi)[:, np.newaxis] + _ROUNDING_ANGLE
-            rows, found = np.nonzero(is_near & (home[:, np.newaxis] != np.arange(len(centres))))
-            offsets = np.searchsorted(rows, np.arange(len(home) + 1))
-            lists.append(pa.ListArray.from_arrays(offsets.astype(np.int32), found.astype(np.int32)))
-        return pa.concat_arrays(lists)
-
-    cells = F.explode(within_reach.asNondeterministic()("embedding", "cell", "cosine"))
-    return askers.join(worst, "id", "left").select("id", "embedding", cells.alias("cell"))
+            rows, found = np.nonzero(is_near(units[part], homes[part], least[part], np.arange(len(districts))))
+            visited[start + rows, districts[found]] = True
+        rows, found = np.nonzero(visited)
+        offsets = np.searchsorted(rows, np.arange(len(units) + 1))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), found.astype(np.int32))
+
+    reached = within_reach("embedding", "cell", "cosine").alias("districts")
+    routes = askers.join(worst, "id", "left").select("id", "embedding", F.col("cell").alias("home"), "cosine", reached)
+    return materialize(routes).withColumn("cell", F.explode("districts")).drop("districts")

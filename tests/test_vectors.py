@@ -143,6 +143,14 @@ def test_approximate_neighbors_among_hundreds_of_cells(spark):
     assert recall_of(found, sorted(found.id.unique()), matrix) >= 0.9
 
 
+def test_a_vector_travels_once_per_district_however_many_cells_it_searches(spark, monkeypatch):
+    matrix, asked, best_per_tile = np.random.default_rng(7).normal(size=(900, 30)), [], neighbors._best_per_tile
+    monkeypatch.setattr(neighbors, "_best_per_tile", lambda *given: asked.append(given[0]) or best_per_tile(*given))
+    found = nearest_neighbors(frame_of(spark, matrix), 10, cell_size=3).toArrow().to_pandas()
+    assert recall_of(found, sorted(found.id.unique()), matrix) == 1
+    assert sum(queries.count() for queries in asked) <= 900 * 17
+
+
 def test_similarity_documents_are_whole_across_tiles(spark):
     matrix = np.random.default_rng(5).random((60, 4))
     vectors = frame_of(spark, matrix).withColumnRenamed("id", "story_id")
