@@ -27,6 +27,7 @@ from tokenizers.decoders import Decoder
 from newsdwell.llm.arrays import portions, shard_of
 from newsdwell.llm.blocks import BLOCK_BYTES, Block, Blocks
 from newsdwell.llm.corpus import valid_text
+from newsdwell.llm.memory import release_memory, releasing
 from newsdwell.llm.parcels import Layout, Records, per_shard
 from newsdwell.llm.texts import binary_array, byte_class, flat_bytes, hash_strings, in_class
 
@@ -122,11 +123,13 @@ def _word_table(block: Block) -> tuple[pa.BinaryArray, np.ndarray, np.ndarray]:
     return coded.dictionary.take(order), np.argsort(order).astype(np.int32)[coded.indices.to_numpy()], offsets
 
 
+@releasing
 def _ask_for_ids(block: Block) -> pa.Table:
     words, _, _ = _word_table(block)
     return WORDS.pack(block.number, shard_of(hash_strings(words), block.count), word=words)
 
 
+@releasing
 def _encode_shard(tokenizer: Broadcast, shard: int, inbox: pa.Table) -> pa.Table:
     asked = WORDS.unpack(inbox)
     coded = asked["word"].dictionary_encode()
@@ -134,6 +137,7 @@ def _encode_shard(tokenizer: Broadcast, shard: int, inbox: pa.Table) -> pa.Table
     return WORD_IDS.pack(shard, asked["source"], packed_ids=packed_ids.take(coded.indices))
 
 
+@releasing
 def _join_ids(block: Block, inbox: pa.Table) -> Records:
     words, numbers, word_offsets = _word_table(block)
     answers = WORD_IDS.answers(inbox, shard_of(hash_strings(words), block.count))
@@ -151,6 +155,7 @@ def _join_pieces(decoder: Decoder | None, batches: Iterator[pa.RecordBatch]) ->
         pieces = pa.ListArray.from_arrays(offsets.astype(np.int32), found.drop_null())
         texts = pc.binary_join(pieces, " ") if decoder is None else pa.array(map(decoder.decode, pieces.to_pylist()))
         yield pa.record_batch({"others": tokens["others"].take(starts), "text": texts})
+    release_memory()
 
 
 def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from newsdwell.llm import arrays
 from newsdwell.llm.arrays import Minimizers, owner_at, ranges, run_bounds, shard_of
 from newsdwell.llm.blocks import BLOCK_BYTES, Block, Blocks
+from newsdwell.llm.memory import releasing
 from newsdwell.llm.parcels import Layout, Records, per_shard
 from newsdwell.llm.string_runs import common_prefixes, front_code, merge_runs, substrings
 from newsdwell.llm.texts import eight_bytes, flat_bytes, hash_ranges, without
@@ -100,6 +101,7 @@ def _find_anchors(block: Block, length: int) -> _Anchors:
     return _Anchors(found, found.value[firsts], numbers, several)
 
 
+@releasing
 def _send_anchors(length: int, block: Block) -> pa.Table:
     anchors = _find_anchors(block, length)
     weights = np.where(anchors.in_several_documents, np.bincount(anchors.numbers), 1)
@@ -140,6 +142,7 @@ def _without_copies(block: Block, stretches: Minimizers, length: int) -> tuple[M
     return stretches.take(~is_copy), note
 
 
+@releasing
 def _send_runs(length: int, block: Block, inbox: pa.Table) -> pa.Table:
     data, offsets = flat_bytes(block.texts)
     anchors = _find_anchors(block, length)
@@ -172,6 +175,7 @@ def _send_runs(length: int, block: Block, inbox: pa.Table) -> pa.Table:
     return pa.concat_tables([runs, ordinary_copies, hot_copies, window_copies])
 
 
+@releasing
 def _merge_shard(length: int, shard: int, inbox: pa.Table) -> pa.Table:
     runs = SUFFIXES.unpack(inbox)
     order, ahead = merge_runs(run_bounds(runs["source"]).tolist(), runs["shared"].tolist(), runs["tail"].to_pylist())
@@ -216,6 +220,7 @@ def _repeated_windows(block: Block, inbox: pa.Table) -> np.ndarray:
     return goes
 
 
+@releasing
 def _cut(length: int, whole_characters: bool, block: Block, inbox: pa.Table) -> Records:
     data, offsets = flat_bytes(block.texts)
     edges = np.flatnonzero(np.diff(_repeated_windows(block, inbox), prepend=False, append=False))
