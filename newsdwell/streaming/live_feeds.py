stream_cluster_open_rates: count pairs without Python

Symptom: Keeping open rates current cost far more CPU than parsing and counting the feed needs.
Evidence: At ten times sf0.1, Python took 3,770 of 4,265 CPU seconds a GB, all in the stage that made a pandas call for each device and story pair.
Fix: Spark's streaming aggregation keeps each pair's counts, and a batch's increments are added once, by batch id, to totals per story and cluster stored with the checkpoint. The state layout changes, so the job takes a new checkpoint and recounts the landed files once; callers of start_open_rates need a new checkpoint folder too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 958 -> 427 s, shuffle 0.12 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3891 -> 581 s, shuffle 0.70 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.61 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 980 -> 415 s, shuffle 0.12 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from newsdwell.functions.events import NOTIFICATION_OPENED, is_named_in_any_case
+from newsdwell.functions.events import NOTIFICATION_OPENED, is_named_in_any_case, shown_at_least_opened
 from newsdwell.operators.skew import attach
 from newsdwell.plans.clusters.scores import STORY_CLUSTER, with_open_rate
 from newsdwell.plans.entities import PAIR, served_clusters
@@ -22,6 +18,8 @@ from newsdwell.sources.feeds import BATCH_FEED, FLAT_FEED
 from newsdwell.sources.tables import Tables
 from newsdwell.streaming.runner import FILES_PER_BATCH, Progress, replay_feed, start_updates
 
+_OPEN_TOTALS = ("device_count", "opened", "shown")
+
 
 def longest_views_table(outputs: Outputs) -> KeyedTable:
     schema = "device_id string, story_id string, seconds int"
@@ -47,40 +45,69 @@ def start_notification_counts(flat_lines: DataFrame, outputs: Outputs, progress:
     return start_updates(counts, notification_counts_table(outputs).upsert, progress)
 
 
-def pair_increments(notifications: DataFrame) -> DataFrame:
-    """What each batch adds to the counts of the device and story pairs that it touches.
+def events_and_running_counts(notifications: DataFrame) -> DataFrame:
+    """A row with ``is_open`` per event, and a row with all ``opened`` and ``shown`` so far per touched pair.
 
-    Showings are raised to opens per pair, so an event's effect depends on the pair's earlier ones.
     Those two counts are the pair's state, which is looked up by key and never scanned.
     """
-    names = [*PAIR, "is_new", "opened", "shown"]
-
-    def add(pair: tuple[str, str], events: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        is_new = not state.exists
-        shown, opened = shown_before, opened_before = (0, 0) if is_new else state.get
-        for part in events:
-            opens = int(part["is_open"].sum())
-            shown, opened = shown + len(part) - opens, opened + opens
-        state.update((shown, opened))
-        raised = max(shown, opened) - max(shown_before, opened_before)
-        yield pd.DataFrame([(*pair, is_new, opened - opened_before, raised)], columns=names)
-
     flags = notifications.select(*PAIR, is_named_in_any_case(NOTIFICATION_OPENED).alias("is_open"))
-    schema = "device_id string, story_id string, is_new boolean, opened bigint, shown bigint"
-    increments = flags.groupBy(*PAIR).applyInPandasWithState(
-        add, schema, "shown bigint, opened bigint", "append", GroupStateTimeout.NoTimeout
+    # Both kinds of row read this shuffle, so each line is parsed once. Were it by pair alone, the
+    # partial counts would share their task's memory with those that are merged into the state.
+    events, is_open = flags.repartition(*PAIR, "is_open"), F.col("is_open")
+    running = events.groupBy(*PAIR).agg(F.count_if(is_open).alias("opened"), F.count_if(~is_open).alias("shown"))
+    return running.unionByName(events, allowMissingColumns=True)
+
+
+def pair_increments(batch: DataFrame) -> DataFrame:
+    """What a batch of :func:`events_and_running_counts` adds to the device and story pairs that it touches.
+
+    Showings are raised to opens per pair, so an event's effect depends on the pair's earlier ones.
+    Those are its running counts less the events of the batch.
+    """
+    opened, shown, is_open = F.max("opened"), F.max("shown"), F.col("is_open")
+    opened_before, shown_before = opened - F.count_if(is_open), shown - F.count_if(~is_open)
+    # Shuffling first spares the tasks that hold the state one more table of all their pairs.
+    pairs = batch.repartition(*PAIR).groupBy("batch_id", *PAIR)
+    return pairs.agg(
+        (opened_before + shown_before == 0).cast("long").alias("device_count"),
+        (opened - opened_before).alias("opened"),
+        (shown_at_least_opened(shown, opened) - shown_at_least_opened(shown_before, opened_before)).alias("shown"),
     )
-    return increments.select(*PAIR, F.col("is_new").cast("long").alias("device_count"), "opened", "shown")
+
+
+def _open_totals_table(spark: SparkSession, progress: Progress) -> KeyedTable:
+    """Running totals with the last batch added to them. Batch ids hold for one checkpoint, so they lie in it."""
+    schema = "story_id string, cluster_id bigint, batch_id bigint, device_count bigint, opened bigint, shown bigint"
+    return KeyedTable(spark, f"{progress.checkpoint}/totals", STORY_CLUSTER, schema)
+
+
+def _add_once(increments: DataFrame, totals: DataFrame) -> DataFrame:
+    """The new totals of the touched stories and clusters. A batch that is replayed after a stop adds nothing."""
+    stored = F.col("_stored")
+
+    def total(name: str) -> Column:
+        is_added = stored["batch_id"] == F.col("batch_id")
+        return F.when(is_added, stored[name]).otherwise(F.zeroifnull(stored[name]) + F.col(name))
+
+    earlier = totals.select(*STORY_CLUSTER, F.struct("batch_id", *_OPEN_TOTALS).alias("_stored"))
+    joined = increments.join(earlier, list(STORY_CLUSTER), "left")
+    return joined.withColumns({name: total(name) for name in _OPEN_TOTALS}).drop("_stored")
 
 
 def start_open_rates(
     flat_lines: DataFrame, clusters: DataFrame, outputs: Outputs, progress: Progress
 ) -> StreamingQuery:
     """Add each batch's increments to running totals per story and cluster, and upsert those that changed."""
-    clustered = attach(pair_increments(live_notifications(flat_lines)), clusters, "device_id")
-    sums = (F.sum(name).alias(name) for name in ("device_count", "opened", "shown"))
-    rates = with_open_rate(clustered.groupBy(*STORY_CLUSTER).agg(*sums))
-    return start_updates(rates, open_rates_table(outputs).upsert, progress)
+    totals, rates = _open_totals_table(outputs.spark, progress), open_rates_table(outputs)
+
+    def upsert_rates(batch: DataFrame) -> None:
+        clustered = attach(pair_increments(batch), clusters, "device_id").groupBy("batch_id", *STORY_CLUSTER)
+        increments = clustered.agg(*(F.sum(name).alias(name) for name in _OPEN_TOTALS))
+        changed = totals.upsert(_add_once(increments, totals.read()))
+        rates.upsert(with_open_rate(changed))
+
+    counts = events_and_running_counts(live_notifications(flat_lines))
+    return start_updates(counts, upsert_rates, progress, with_batch_id=True)
 
 
 def stream_raw_views(
@@ -109,6 +136,6 @@ def stream_cluster_open_rates(
     """Bring each story's open rate per device cluster up to date from the flat feed."""
     tables, outputs = Tables(spark, data_dir), Outputs(spark, run)
     lines = replay_feed(tables, outputs, FLAT_FEED, files_per_batch)
-    progress = Progress.under(outputs, "live_open_rates")
+    progress = Progress.under(outputs, "live_open_totals")
     start_open_rates(lines, served_clusters(tables.device_store), outputs, progress).awaitTermination()
     return open_rates_table(outputs).read()

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from newsdwell.session import borrowed_settings
@@ -42,15 +43,18 @@ class Progress:
         return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
 
 
-def start_updates(totals: DataFrame, upsert: Callable[[DataFrame], object], progress: Progress) -> StreamingQuery:
+def start_updates(
+    totals: DataFrame, upsert: Callable[[DataFrame], object], progress: Progress, with_batch_id: bool = False
+) -> StreamingQuery:
     """Hand ``upsert`` the rows of a streaming aggregation that each batch changed.
 
     The rows hold running totals, so a batch that is replayed after a stop does no harm. The state
     lives in RocksDB unless the session names another store, since it can outgrow memory.
+    ``with_batch_id`` adds the column ``batch_id``, by which an ``upsert`` that adds up can tell a replay.
     """
 
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        upsert(changed)
+        upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("long")) if with_batch_id else changed)
 
     with borrowed_settings(totals.sparkSession, _STATE_SETTINGS):
         return progress.start(totals.writeStream.outputMode("update").foreachBatch(apply_batch))

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of arrival, the batch size and the restarts."""
 
+import json
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -14,7 +15,8 @@ from newsdwell.jobs import all_jobs
 from newsdwell.sinks.keyed import KeyedTable
 from newsdwell.sinks.outputs import Outputs
 from newsdwell.streaming.card_views import start_story_windows, story_windows_table
-from newsdwell.streaming.runner import Progress
+from newsdwell.streaming.live_feeds import open_rates_table, start_open_rates
+from newsdwell.streaming.runner import Progress, arriving_lines
 from tests.compare import assert_same_rows, run_spec
 
 
@@ -46,6 +48,72 @@ def test_a_feed_stream_takes_the_lines_that_come_between_two_runs(spark, rough,
     assert_same_rows(result, run_spec(name, rough))
 
 
+def notification(event: str, device: str | None = "a", hash_id: str | None = "s-1") -> str:
+    """A line of the flat feed, made up for the test."""
+    return json.dumps({"event_name": f"Notification {event}", "device_id": device, "hashId": hash_id})
+
+
+@pytest.fixture
+def feed_open_rates(spark, run, tmp_path):
+    """Delivers the lines as one more file, if there are any, and runs the open rate stream until it stops."""
+    landing, outputs = tmp_path / "feed", Outputs(spark, run)
+    landing.mkdir()
+
+    def feed(*lines, clusters=(("a", 1), ("b", 1))):
+        if lines:
+            (landing / f"{len(list(landing.iterdir()))}.txt").write_text("\n".join(lines))
+        served = spark.createDataFrame(list(clusters), "device_id string, cluster_id bigint")
+        query = start_open_rates(arriving_lines(spark, str(landing)), served, outputs, Progress.under(outputs, "rates"))
+        query.awaitTermination()
+        return query
+
+    return feed
+
+
+def stored_open_rates(spark, run) -> list[tuple]:
+    return sorted(map(tuple, open_rates_table(Outputs(spark, run)).read().collect()))
+
+
+def test_open_rates_parse_each_line_once_and_call_no_python(feed_open_rates, capsys):
+    feed_open_rates(notification("Shown")).explain()
+    plan = capsys.readouterr().out
+    assert "Pandas" not in plan and "Python" not in plan
+    assert plan.count("FileScan text") == 1
+
+
+def test_open_rates_over_odd_lines_and_repeated_devices(spark, run, feed_open_rates):
+    clusters = [("a", 1), ("twice", 2), ("twice", 2), (None, 3), ("", 3)]
+    # Broken and incomplete lines, made up for the test.
+    odd = ["", "{broken", notification("Shown", None), notification("Shown", ""), notification("Opened", "a", None)]
+    feed_open_rates(notification("Shown", "unknown"), clusters=[])
+    feed_open_rates(*odd, clusters=clusters)
+    assert stored_open_rates(spark, run) == []
+
+    feed_open_rates(*odd, *[notification("OPENED")] * 2, notification("Shown", "twice"), clusters=clusters)
+    assert stored_open_rates(spark, run) == [("s", 1, 1, 2, 2, 1.0), ("s", 2, 2, 0, 2, 0.0)]
+
+
+@pytest.mark.parametrize("dies_before_publishing", [True, False])
+def test_late_showings_count_once_when_a_batch_is_replayed(
+    spark, run, feed_open_rates, monkeypatch, dies_before_publishing
+):
+    upsert = KeyedTable.upsert
+
+    def die_at_the_rates(table, changes):
+        if "open_rate" not in changes.columns:
+            return upsert(table, changes)
+        if not dies_before_publishing:
+            upsert(table, changes)
+        raise RuntimeError("died before the batch was committed")
+
+    feed_open_rates(*[notification("Opened")] * 2)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="died"):
+        patch.setattr(KeyedTable, "upsert", die_at_the_rates)
+        feed_open_rates(*[notification("Shown")] * 3, notification("Shown", "b"))
+    feed_open_rates()
+    assert stored_open_rates(spark, run) == [("s", 1, 2, 2, 4, 0.5)]
+
+
 @pytest.fixture
 def arrivals(tmp_path) -> Path:
     folder = tmp_path / "arriving" / "front_events.parquet"
