@@ -13,7 +13,7 @@ from newsdwell.operators.skew import by_group_size
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], hot_keys: DataFrame | None = None
 ) -> DataFrame:
     """One row per group that has a non-null value, with a column for each named quantile."""
     return by_group_size(
@@ -21,6 +21,7 @@ def exact_quantiles(
         keys,
         lambda part: _quantiles_in_one_task(part, keys, value, quantiles),
         lambda part: _quantiles_by_range(part, keys, value, quantiles),
+        hot_keys,
     )
 
 

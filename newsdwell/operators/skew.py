@@ -40,24 +40,36 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], max_groups: int = MAX_HOT_GROUPS) -> DataFrame | None:
     """The keys of the largest groups, estimated from a sample; ``None`` if no group is hot."""
     limit = hot_group_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / limit)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_size"))
-    hot = sizes.where(F.col("_size") >= limit * fraction).orderBy(F.desc("_size")).limit(MAX_HOT_GROUPS)
+    hot = sizes.where(F.col("_size") >= limit * fraction).orderBy(F.desc("_size")).limit(max_groups)
     found = hot.drop("_size").toArrow()
     return rows.sparkSession.createDataFrame(found) if found.num_rows else None
 
 
-def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Transform, hot: Transform) -> DataFrame:
+def hot_keys_by_column(rows: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
+    """The hot keys, if any, of each of several columns of one type, from a single pass over the rows."""
+    keys = rows.unpivot([], list(columns), "_column", "_key")
+    found = find_hot_keys(keys, keys.columns, len(columns) * MAX_HOT_GROUPS)
+    hot = keys.limit(0) if found is None else found
+    return {name: hot.where(F.col("_column") == name).select(F.col("_key").alias(name)) for name in columns}
+
+
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], ordinary: Transform, hot: Transform, hot_keys: DataFrame | None = None
+) -> DataFrame:
     """Run ``ordinary`` on the groups that fit one task and ``hot`` on the others.
 
     Both must compute the same thing, so the choice affects only speed. The rows are read up to
-    three times; materialize them first if they are costly.
+    three times; materialize them first if they are costly. Steps over the same groups each save a
+    pass by sharing ``hot_keys`` from :func:`hot_keys_by_column`.
     """
-    hot_keys = find_hot_keys(rows, keys)
     if hot_keys is None:
+        hot_keys = find_hot_keys(rows, keys)
+    if hot_keys is None or hot_keys.isEmpty():
         return ordinary(rows)
     ordinary_rows = attach(rows, F.broadcast(hot_keys), keys, "left_anti")
     hot_rows = attach(rows, F.broadcast(hot_keys), keys, "left_semi")

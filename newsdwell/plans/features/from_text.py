@@ -10,7 +10,7 @@ from newsdwell.plans.features.events import DEVICE, STORY, Side
 from newsdwell.plans.features.grains import DEFAULT_SETTINGS, Settings, parse_grains
 from newsdwell.plans.features.publish import refresh_features
 from newsdwell.plans.features.reads import load_recent_reads
-from newsdwell.plans.serving import current_tables
+from newsdwell.plans.serving import StoryVectorStore, current_tables
 from newsdwell.plans.stories.encoding import (
     WINDOW_TOKENS,
     encoding_backlog,
@@ -19,6 +19,7 @@ from newsdwell.plans.stories.encoding import (
 )
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.sinks.outputs import Outputs, with_output_root
+from newsdwell.sinks.scratch import materialize
 from newsdwell.sources.tables import Tables
 
 
@@ -36,14 +37,20 @@ def encoded_feature_run(
     """
     grains, run = parse_grains(settings), with_output_root(spark, run)
     outputs, given, tables = Outputs(spark, run), Tables(spark, data_dir), current_tables(spark, data_dir, run)
-    before = story_encoding_backlog(spark, data_dir, run).count()
+    backlog = materialize(story_encoding_backlog(spark, data_dir, run).select("story_id"))
+    if StoryVectorStore(outputs).read().isEmpty():
+        new_stories = backlog
+    else:
+        # Stories that earlier runs encoded have left the backlog, but still count as new.
+        new_stories = encoding_backlog(given.articles, given.article_vectors, run.dimensions)
+
+    before = backlog.count()
     story_text_encoding(spark, data_dir, run, model_dir, window_tokens)
     after = story_encoding_backlog(spark, data_dir, run)
     outputs.report("encoding_backlog", after.select(F.lit(before).alias("before"), F.count("*").alias("after")))
 
     reads = load_recent_reads(tables, run)
     written = refresh_features(reads, tables, outputs, run, grains)
-    new_stories = encoding_backlog(given.articles, given.article_vectors, run.dimensions)
 
     def documents(side: Side, with_new_vector: DataFrame) -> DataFrame:
         marks = with_new_vector.select(side.key, F.lit(True).alias("is_marked")).distinct()

@@ -31,11 +31,17 @@ def _mean_or_median(key: str, choices: Mapping[object, str], mean: Column, media
 
 
 def typical_times(
-    reads: DataFrame, entity: str, run: Run, grains: Sequence[Grain] = DEFAULT_GRAINS, all_hot: bool = False
+    reads: DataFrame,
+    entity: str,
+    run: Run,
+    grains: Sequence[Grain] = DEFAULT_GRAINS,
+    all_hot: bool = False,
+    hot_keys: DataFrame | None = None,
 ) -> DataFrame:
     """One row per entity, grain and slot: ``avg_median`` over its ``instances`` that have reads.
 
     ``all_hot`` says that the entities are few and large, which saves looking for the hot ones.
+    So does naming them in ``hot_keys``.
     """
     cuts = list(dict.fromkeys(grain.cut for grain in grains))
     instances = gather("cut", {cuts.index(grain.cut): {"instance": grain.instance(run)} for grain in grains})
@@ -69,6 +75,7 @@ def typical_times(
         # One shuffle by entity, before each read is copied per cut, serves both aggregations.
         ordinary=lambda part: summarize(part.repartition(entity), positions_in_one_task),
         hot=lambda part: summarize(part, positions_by_range),
+        hot_keys=hot_keys,
     )
 
 

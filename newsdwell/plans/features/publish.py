@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdwell.operators.ordering import first_per_group
-from newsdwell.operators.skew import attach
-from newsdwell.plans.entities import keep_stories, story_vectors
+from newsdwell.operators.skew import attach, hot_keys_by_column
+from newsdwell.plans.entities import PAIR, keep_stories, story_vectors
 from newsdwell.plans.features.events import (
     DEVICE,
     STORY,
@@ -27,6 +27,7 @@ from newsdwell.plans.serving import current_tables
 from newsdwell.run import DEFAULT_RUN, Run
 from newsdwell.session import side_by_side
 from newsdwell.sinks.outputs import Outputs
+from newsdwell.sinks.scratch import materialize
 from newsdwell.sources.tables import Tables
 
 
@@ -75,17 +76,20 @@ def refresh_features(
     reads: RecentReads, tables: Tables, outputs: Outputs, run: Run, grains: Sequence[Grain]
 ) -> dict[str, DataFrame]:
     """Replace the four feature tables and both serving collections, and return them by name."""
-    stories = story_vectors(tables.article_vectors, run.dimensions)
+    stories = materialize(story_vectors(tables.article_vectors, run.dimensions))
+    hot_keys = hot_keys_by_column(reads.week, PAIR)
 
     def replace_times(side: Side) -> DataFrame:
-        return outputs.table(f"{side.name}_time_medians", typical_times(reads.week, side.key, run, grains))
+        times = typical_times(reads.week, side.key, run, grains, hot_keys=hot_keys[side.key])
+        return outputs.table(f"{side.name}_time_medians", times)
 
     device_times, story_times, devices, featured = side_by_side(
         outputs.spark,
         partial(replace_times, DEVICE),
         partial(replace_times, STORY),
-        partial(replace_vector_table, reads.week, tables, outputs, run),
-        partial(number_reads, reads.today),
+        partial(replace_vector_table, reads.week, stories, tables, outputs, run, hot_keys[DEVICE.key]),
+        # Today's reads are needed twice, since a single day has hot devices of its own to look for.
+        partial(number_reads, materialize(reads.today)),
     )
     for side, times in ((DEVICE, device_times), (STORY, story_times)):
         featured = with_typical_times(featured, side, times, run, grains)

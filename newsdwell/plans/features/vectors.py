@@ -18,26 +18,37 @@ from newsdwell.sinks.outputs import Outputs
 from newsdwell.sources.tables import Tables
 
 
-def with_deviation(reads: DataFrame) -> DataFrame:
+def with_deviation(reads: DataFrame, hot_devices: DataFrame | None = None) -> DataFrame:
     """Add ``deviation``: the read's seconds minus the exact median of its device's reads."""
-    medians = exact_quantiles(reads, ["device_id"], "seconds", {"usual_seconds": 0.5})
+    medians = exact_quantiles(reads, ["device_id"], "seconds", {"usual_seconds": 0.5}, hot_devices)
     deviation = F.col("seconds") - F.col("usual_seconds")
     return attach(reads, medians, "device_id").select(*reads.columns, deviation.alias("deviation"))
 
 
-def deviation_vectors(reads: DataFrame, vectors: DataFrame, dimensions: int) -> DataFrame:
+def deviation_vectors(
+    reads: DataFrame, vectors: DataFrame, dimensions: int, hot_devices: DataFrame | None = None
+) -> DataFrame:
     """Each device's story vectors averaged by deviation. Deviations that cancel out divide by 1."""
-    sums = sum_vectors(attach(with_deviation(reads), vectors, "story_id"), ["device_id"], dimensions, "deviation")
+    weighted = attach(with_deviation(reads, hot_devices), vectors, "story_id")
+    sums = sum_vectors(weighted, ["device_id"], dimensions, "deviation")
     divisor = F.when(F.abs("total_weight") > NEAR_ZERO, F.col("total_weight")).otherwise(1.0)
     return sums.select("device_id", divided("embedding", divisor).alias("embedding"), "total_weight")
 
 
-def replace_vector_table(reads: DataFrame, tables: Tables, outputs: Outputs, run: Run) -> DataFrame:
-    devices = deviation_vectors(reads, story_vectors(tables.article_vectors, run.dimensions), run.dimensions)
+def replace_vector_table(
+    reads: DataFrame,
+    stories: DataFrame,
+    tables: Tables,
+    outputs: Outputs,
+    run: Run,
+    hot_devices: DataFrame | None = None,
+) -> DataFrame:
+    devices = deviation_vectors(reads, stories, run.dimensions, hot_devices)
     return outputs.table("deviation_device_vectors", with_master_columns(devices, tables.devices, "group_code"))
 
 
 def deviation_device_vectors(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Replace the table of device vectors that lean toward long reads and away from short ones."""
     tables = current_tables(spark, data_dir, run)
-    return replace_vector_table(load_recent_reads(tables, run).week, tables, Outputs(spark, run), run)
+    stories = story_vectors(tables.article_vectors, run.dimensions)
+    return replace_vector_table(load_recent_reads(tables, run).week, stories, tables, Outputs(spark, run), run)
