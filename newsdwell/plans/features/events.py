@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from newsdwell.functions.columns import NEAR_ZERO, flag
 from newsdwell.functions.draws import hash_bucket
-from newsdwell.operators.skew import attach
-from newsdwell.plans.entities import story_vectors, with_both_vectors
+from newsdwell.operators.skew import attach, hot_keys_by_column
+from newsdwell.plans.entities import PAIR, story_vectors, with_both_vectors
 from newsdwell.plans.features.grains import DEFAULT_GRAINS, OVERALL, PER_SLOT, Grain
 from newsdwell.plans.features.medians import typical_times
 from newsdwell.plans.features.reads import RecentReads, load_recent_reads, number_reads
@@ -83,15 +83,16 @@ def with_story_age(reads: DataFrame, articles: DataFrame, run: Run) -> DataFrame
     return attach(reads, story_ages(articles, run).select("story_id", "hr_since_publish"), "story_id", "left")
 
 
-def typical_times_for_today(reads: RecentReads, side: Side, run: Run) -> DataFrame:
+def typical_times_for_today(reads: RecentReads, side: Side, run: Run, hot_keys: DataFrame | None = None) -> DataFrame:
     """The week's typical times of just those devices or stories that have a read today."""
     needed = attach(reads.week, reads.today.select(side.key).distinct(), side.key, "left_semi")
-    return typical_times(needed, side.key, run, FEATURE_GRAINS)
+    return typical_times(needed, side.key, run, FEATURE_GRAINS, hot_keys=hot_keys)
 
 
-def _with_both_sides(today: DataFrame, reads: RecentReads, run: Run) -> DataFrame:
+def _with_both_sides(today: DataFrame, reads: RecentReads, run: Run, hot_keys: Mapping[str, DataFrame]) -> DataFrame:
     device_times, story_times = side_by_side(
-        today.sparkSession, *(partial(typical_times_for_today, reads, side, run) for side in (DEVICE, STORY))
+        today.sparkSession,
+        *(partial(typical_times_for_today, reads, side, run, hot_keys[side.key]) for side in (DEVICE, STORY)),
     )
     return with_typical_times(with_typical_times(today, DEVICE, device_times, run), STORY, story_times, run)
 
@@ -100,7 +101,7 @@ def event_features(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -
     """Replace the table of today's reads with their sixteen typical times and the story's age."""
     tables = current_tables(spark, data_dir, run)
     reads = load_recent_reads(tables, run)
-    featured = _with_both_sides(number_reads(reads.today), reads, run)
+    featured = _with_both_sides(number_reads(reads.today), reads, run, hot_keys_by_column(reads.week, PAIR))
     return Outputs(spark, run).table("event_features", with_story_age(featured, tables.articles, run))
 
 
@@ -108,9 +109,12 @@ def rated_reads(tables: Tables, run: Run) -> DataFrame:
     """Today's reads that have both vectors, with their features and whether they reached the usual time."""
     reads = load_recent_reads(tables, run)
     stories = story_vectors(tables.article_vectors, run.dimensions)
-    devices = deviation_vectors(reads.week, stories, run.dimensions).drop("total_weight")
+    # Three steps need today's reads, and each would pick them out of the whole week again.
+    reads = replace(reads, today=materialize(reads.today))
+    hot_keys = hot_keys_by_column(reads.week, PAIR)
+    devices = deviation_vectors(reads.week, stories, run.dimensions, hot_keys[DEVICE.key]).drop("total_weight")
     deviation = F.col("seconds") - F.col("dev_d")
-    rated = _with_both_sides(reads.today, reads, run).withColumns(
+    rated = _with_both_sides(reads.today, reads, run, hot_keys).withColumns(
         {"deviation": deviation, "rating": flag(deviation >= -NEAR_ZERO).cast("double")}
     )
     return with_both_vectors(rated, devices, stories)

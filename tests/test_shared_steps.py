@@ -6,9 +6,11 @@ from unittest.mock import Mock
 
 import pytest
 
+from newsdwell import Tables
 from newsdwell.functions.events import CARD_VIEW
 from newsdwell.functions.time import epoch_ms
 from newsdwell.operators import skew
+from newsdwell.plans.features.events import rated_reads, rating_training_frame
 from newsdwell.plans.features.from_text import encoded_feature_run
 from newsdwell.sinks.outputs import Outputs
 from tests.compare import assert_same_rows
@@ -124,3 +126,25 @@ def test_documents_of_odd_rows_stay_the_same_on_a_second_run_with_hot_keys(
     configure({skew.HOT_GROUP_SETTING: 3})
     assert_same_rows(encoded_feature_run(spark, odd_tables, run, model_dir), first)
     assert backlog_report() == {"before": 0, "after": 0}
+
+
+def test_rated_reads_search_the_week_once_for_hot_keys_and_for_today(spark, odd_tables, run, hot_key_search, capsys):
+    rated_reads(Tables(spark, odd_tables), run).explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
+    assert hot_key_search.call_count == 1
+    assert sum("week:" in scan or "today:" in scan for scan in scans) == 4
+
+
+@pytest.mark.parametrize("hot_rows", [3, skew.DEFAULT_HOT_GROUP_ROWS], ids=["some hot", "none hot"])
+def test_ratings_of_odd_rows(spark, odd_tables, run, configure, hot_rows):
+    configure({skew.HOT_GROUP_SETTING: hot_rows})
+    frame = rating_training_frame(spark, odd_tables, run)
+    found = frame.select("device_id", "story_id", "seconds", "dev_d", "story_d", "rating", "device_embedding")
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", "old", 2, 7, 3.75, 0, [1, 0]),
+        ("b", "old", 3, 3, 3.75, 1, [0, 0]),
+    ]
+
+
+def test_empty_tables_give_no_ratings(spark, tables_of, run):
+    assert rating_training_frame(spark, tables_of(), run).isEmpty()
